@@ -143,12 +143,14 @@ def parse_invoice_dates(lines: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ the chain
 
-def with_line_features(lines: DataFrame) -> DataFrame:
+def with_line_features(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed clean columns plus line revenue and calendar features.
 
-    Expects the eight columns with ``_ts`` holding the parsed date.
+    Expects the eight columns with ``_ts`` holding the parsed date; the
+    ``keep`` columns are carried in front unchanged.
     """
     return lines.select(
+        *keep,
         invoice_no_text("InvoiceNo").alias("InvoiceNo"),
         "StockCode",
         F.coalesce("Description", F.lit(PLACEHOLDER_DESCRIPTION)).alias("Description"),
@@ -246,11 +248,12 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     """
     typed = typed_lines(lines).withColumn("_row", F.monotonically_increasing_id())
     firsts = (typed.groupBy(*REQUIRED_COLUMNS).agg(F.min("_row").alias("_row"))
-              .withColumn("_first", F.lit(True)))
-    cond = [typed[c].eqNullSafe(firsts[c]) for c in REQUIRED_COLUMNS] + \
-        [typed["_row"] == firsts["_row"]]
+              .select(*[F.col(c).alias(f"_f_{c}") for c in REQUIRED_COLUMNS],
+                      F.col("_row").alias("_f_row"), F.lit(True).alias("_first")))
+    cond = [F.col(c).eqNullSafe(F.col(f"_f_{c}")) for c in REQUIRED_COLUMNS] + \
+        [F.col("_row") == F.col("_f_row")]
     marked = typed.join(firsts, cond, "left").select(
-        *[typed[c] for c in REQUIRED_COLUMNS], F.coalesce(firsts["_first"], F.lit(False)).alias("_first"))
+        *REQUIRED_COLUMNS, F.coalesce(F.col("_first"), F.lit(False)).alias("_first"))
     flagged = _rule_flags(marked)
     reason = (F.when(~F.col("_first"), "duplicate")
               .when(~F.col("_customer"), "missing_customer")
@@ -259,3 +262,111 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
               .when(~F.col("_positive"), "non_positive"))
     return (flagged.withColumn("reason", reason).filter(F.col("reason").isNotNull())
             .select(*REQUIRED_COLUMNS, "reason"))
+
+
+# ------------------------------------------------------- reference SQL
+# DuckDB SQL over a view ``invoice_lines`` stating what the cleaning
+# queries return; the tests compare the Spark jobs against it.
+
+TYPED_LINES_CTE = """typed AS (
+  SELECT CAST(InvoiceNo AS VARCHAR) AS InvoiceNo, CAST(StockCode AS VARCHAR) AS StockCode,
+         CAST(Description AS VARCHAR) AS Description, CAST(Quantity AS BIGINT) AS Quantity,
+         CAST(InvoiceDate AS VARCHAR) AS InvoiceDate,
+         CASE WHEN isnan(UnitPrice) THEN NULL ELSE UnitPrice END AS UnitPrice,
+         CASE WHEN isnan(CustomerID) THEN NULL ELSE CustomerID END AS CustomerID,
+         CAST(Country AS VARCHAR) AS Country
+  FROM invoice_lines)"""
+
+# Invoice-date text to timestamp: year-first with space or T, or month-first with slashes.
+PARSE_DATE_SQL = """(CASE
+  WHEN regexp_full_match({d}, '\\d{{4}}-\\d{{2}}-\\d{{2}}[ T]\\d{{2}}:\\d{{2}}(:\\d{{2}})?')
+    THEN TRY_CAST(replace({d}, 'T', ' ') AS TIMESTAMP)
+  WHEN regexp_full_match({d}, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}} \\d{{1,2}}:\\d{{2}}(:\\d{{2}})?')
+    THEN TRY_CAST(printf('%04d-%02d-%02d %02d:%02d:%02d',
+      CAST(regexp_extract({d}, '^(\\d+)/(\\d+)/(\\d+) (\\d+):(\\d+)', 3) AS INT),
+      CAST(regexp_extract({d}, '^(\\d+)/(\\d+)/(\\d+) (\\d+):(\\d+)', 1) AS INT),
+      CAST(regexp_extract({d}, '^(\\d+)/(\\d+)/(\\d+) (\\d+):(\\d+)', 2) AS INT),
+      CAST(regexp_extract({d}, '^(\\d+)/(\\d+)/(\\d+) (\\d+):(\\d+)', 4) AS INT),
+      CAST(regexp_extract({d}, '^(\\d+)/(\\d+)/(\\d+) (\\d+):(\\d+)', 5) AS INT),
+      COALESCE(TRY_CAST(regexp_extract({d}, ':(\\d+):(\\d+)$', 2) AS INT), 0)) AS TIMESTAMP)
+  END)"""
+
+CLEAN_LINES_CTE = TYPED_LINES_CTE + """,
+parsed AS (SELECT *, """ + PARSE_DATE_SQL.format(d="InvoiceDate") + """ AS _ts FROM typed),
+deduped AS (SELECT DISTINCT * FROM parsed),
+clean AS (
+  SELECT COALESCE(InvoiceNo, 'nan') AS InvoiceNo, StockCode,
+         COALESCE(Description, 'Unknown Product') AS Description, Quantity,
+         _ts AS InvoiceDate, UnitPrice, CAST(trunc(CustomerID) AS BIGINT) AS CustomerID, Country,
+         Quantity * UnitPrice AS LineTotal, CAST(month(_ts) AS INT) AS InvoiceMonth,
+         CAST(hour(_ts) AS INT) AS InvoiceHour,
+         CAST(CASE WHEN isodow(_ts) >= 6 THEN 1 ELSE 0 END AS INT) AS WeekendFlag
+  FROM deduped
+  WHERE CustomerID IS NOT NULL AND _ts IS NOT NULL
+    AND NOT starts_with(COALESCE(InvoiceNo, 'nan'), 'C')
+    AND Quantity > 0 AND UnitPrice > 0)"""
+
+_RAW = "InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country"
+
+CLEAN_TRANSACTIONS_SQL = "WITH " + CLEAN_LINES_CTE + " SELECT * FROM clean"
+DROP_DUPLICATE_LINES_SQL = "WITH " + TYPED_LINES_CTE + f" SELECT DISTINCT {_RAW} FROM typed"
+FILL_DESCRIPTION_SQL = "WITH " + TYPED_LINES_CTE + """
+SELECT InvoiceNo, StockCode, COALESCE(Description, 'Unknown Product') AS Description, Quantity,
+       InvoiceDate, UnitPrice, CustomerID, Country
+FROM (SELECT DISTINCT * FROM typed)"""
+DROP_MISSING_CUSTOMER_SQL = "WITH " + TYPED_LINES_CTE + \
+    f" SELECT {_RAW} FROM typed WHERE CustomerID IS NOT NULL"
+PARSE_INVOICE_DATE_SQL = """
+SELECT InvoiceDate, """ + PARSE_DATE_SQL.format(d="InvoiceDate") + """ AS parsed
+FROM (SELECT DISTINCT CAST(InvoiceDate AS VARCHAR) AS InvoiceDate FROM invoice_lines
+      WHERE InvoiceDate IS NOT NULL)"""
+DROP_INVALID_DATES_SQL = "WITH " + TYPED_LINES_CTE + """
+SELECT * FROM (
+  SELECT InvoiceNo, StockCode, Description, Quantity,
+         """ + PARSE_DATE_SQL.format(d="InvoiceDate") + """ AS InvoiceDate,
+         UnitPrice, CustomerID, Country FROM typed) WHERE InvoiceDate IS NOT NULL"""
+DROP_CANCELLATIONS_SQL = "WITH " + TYPED_LINES_CTE + """
+SELECT * FROM (
+  SELECT COALESCE(InvoiceNo, 'nan') AS InvoiceNo, StockCode, Description, Quantity, InvoiceDate,
+         UnitPrice, CustomerID, Country FROM typed) WHERE NOT starts_with(InvoiceNo, 'C')"""
+KEEP_POSITIVE_LINES_SQL = "WITH " + TYPED_LINES_CTE + \
+    f" SELECT {_RAW} FROM typed WHERE Quantity > 0 AND UnitPrice > 0"
+
+_FLAGS = """CustomerID IS NOT NULL AS c1,
+  """ + PARSE_DATE_SQL.format(d="InvoiceDate") + """ IS NOT NULL AS c2,
+  NOT starts_with(COALESCE(InvoiceNo, 'nan'), 'C') AS c3,
+  COALESCE(Quantity > 0 AND UnitPrice > 0, false) AS c4"""
+
+CLEANING_FUNNEL_SQL = "WITH " + TYPED_LINES_CTE + f""",
+groups AS (SELECT {_RAW}, COUNT(*) AS copies FROM typed GROUP BY ALL),
+flags AS (SELECT *, {_FLAGS} FROM groups),
+totals AS (
+  SELECT SUM(copies) AS s0, COUNT(*) AS s1, COUNT(*) FILTER (WHERE Description IS NULL) AS filled,
+         COUNT(*) FILTER (WHERE c1) AS s3, COUNT(*) FILTER (WHERE c1 AND c2) AS s4,
+         COUNT(*) FILTER (WHERE c1 AND c2 AND c3) AS s5,
+         COUNT(*) FILTER (WHERE c1 AND c2 AND c3 AND c4) AS s6 FROM flags)
+SELECT CAST(step AS INT) AS step, step_name, CAST(rows AS BIGINT) AS rows,
+       CAST(filled AS BIGINT) AS filled FROM (
+  SELECT 0 AS step, 'raw' AS step_name, s0 AS rows, 0 AS filled FROM totals UNION ALL
+  SELECT 1, 'deduplicated', s1, 0 FROM totals UNION ALL
+  SELECT 2, 'description_filled', s1, filled FROM totals UNION ALL
+  SELECT 3, 'customer_present', s3, 0 FROM totals UNION ALL
+  SELECT 4, 'date_valid', s4, 0 FROM totals UNION ALL
+  SELECT 5, 'not_cancelled', s5, 0 FROM totals UNION ALL
+  SELECT 6, 'positive', s6, 0 FROM totals)"""
+
+REJECTED_LINES_SQL = "WITH " + TYPED_LINES_CTE + f""",
+groups AS (SELECT {_RAW}, COUNT(*) AS copies FROM typed GROUP BY ALL),
+flags AS (SELECT *, {_FLAGS} FROM groups),
+judged AS (
+  SELECT *, CASE WHEN NOT c1 THEN 'missing_customer' WHEN NOT c2 THEN 'invalid_date'
+                 WHEN NOT c3 THEN 'cancellation' WHEN NOT c4 THEN 'non_positive' END AS rule
+  FROM flags)
+SELECT {_RAW}, 'duplicate' AS reason FROM judged, generate_series(1, copies - 1) AS g(i)
+UNION ALL
+SELECT {_RAW}, rule AS reason FROM judged WHERE rule IS NOT NULL"""
+
+RAW_SNAPSHOT_CSV_SQL = "WITH " + TYPED_LINES_CTE + """
+SELECT NULLIF(InvoiceNo, '') AS InvoiceNo, NULLIF(StockCode, '') AS StockCode,
+       NULLIF(Description, '') AS Description, Quantity, NULLIF(InvoiceDate, '') AS InvoiceDate,
+       UnitPrice, CustomerID, NULLIF(Country, '') AS Country FROM typed"""

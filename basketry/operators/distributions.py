@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.operators.ranking import SPEND_LABELS
+from basketry.operators.ranking import BANDED_CTE, SPEND_LABELS
+from basketry.operators.rollup import ROLLUP_CTE
 from basketry.operators.summaries import band_order
 
 
@@ -68,3 +69,43 @@ def order_count_outliers(customers: DataFrame, group: str = "spend_segment",
     return (customers.join(F.broadcast(box), group)
             .filter((F.col(value) < F.col("whisker_low")) | (F.col(value) > F.col("whisker_high")))
             .select(group, "CustomerID", value))
+
+
+# ------------------------------------------------------- reference SQL
+# DuckDB SQL stating the distribution queries (view ``invoice_lines``).
+
+SPEND_HISTOGRAM_SQL = "WITH " + ROLLUP_CTE + """,
+bounds AS (
+  SELECT CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+         CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi
+  FROM (SELECT MIN(total_spend) AS lo0, MAX(total_spend) AS hi0 FROM profiles)),
+binned AS (
+  SELECT CAST(LEAST(39, floor((total_spend - lo) / ((hi - lo) / 40.0))) AS INT) AS bin
+  FROM profiles, bounds),
+counts AS (SELECT bin, COUNT(*) AS c FROM binned GROUP BY bin)
+SELECT CAST(g.i AS INT) AS bin, lo + g.i * ((hi - lo) / 40.0) AS lower,
+       lo + (g.i + 1) * ((hi - lo) / 40.0) AS upper, CAST(COALESCE(c, 0) AS BIGINT) AS customers
+FROM range(40) AS g(i) CROSS JOIN bounds LEFT JOIN counts ON counts.bin = g.i"""
+
+BOX_CTE = BANDED_CTE + """,
+quart AS (
+  SELECT spend_segment, quantile_cont(order_count, 0.25) AS q1,
+         quantile_cont(order_count, 0.5) AS median, quantile_cont(order_count, 0.75) AS q3
+  FROM banded GROUP BY spend_segment),
+box AS (
+  SELECT q.spend_segment, q1, median, q3,
+         LEAST(q1, MIN(order_count) FILTER (WHERE order_count >= q1 - 1.5 * (q3 - q1)))
+           AS whisker_low,
+         GREATEST(q3, MAX(order_count) FILTER (WHERE order_count <= q3 + 1.5 * (q3 - q1)))
+           AS whisker_high
+  FROM quart q JOIN banded b ON b.spend_segment = q.spend_segment
+  GROUP BY q.spend_segment, q1, median, q3)"""
+
+ORDER_COUNT_BOX_SQL = "WITH " + BOX_CTE + """
+SELECT CAST(list_position(['Low', 'Medium', 'High'], spend_segment) AS INT) AS pos,
+       spend_segment, q1, median, q3, CAST(whisker_low AS DOUBLE) AS whisker_low,
+       CAST(whisker_high AS DOUBLE) AS whisker_high FROM box"""
+ORDER_COUNT_OUTLIERS_SQL = "WITH " + BOX_CTE + """
+SELECT b.spend_segment, CustomerID, order_count FROM banded b JOIN box x
+  ON b.spend_segment = x.spend_segment
+WHERE order_count < whisker_low OR order_count > whisker_high"""

@@ -29,6 +29,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.operators.rollup import ROLLUP_CTE
 from basketry.session import checkpoint_dir
 
 POSITION_BITS = 33
@@ -99,3 +100,28 @@ def with_segments(customers: DataFrame) -> DataFrame:
 def spend_rank(customers: DataFrame) -> DataFrame:
     return with_global_rank(customers.select("CustomerID", "total_spend"),
                             "total_spend", "spend_rank").drop("_n")
+
+
+# ------------------------------------------------------- reference SQL
+# DuckDB SQL stating the global rank and the bands (view ``invoice_lines``).
+
+_BAND = ("{labels}[GREATEST(1, ((row_number() OVER (ORDER BY {v}, CustomerID) - 1) * 3 + n - 2)"
+         " // (n - 1))]")
+
+BANDED_CTE = ROLLUP_CTE + """,
+banded AS (
+  SELECT *, """ + _BAND.format(labels="['Low', 'Medium', 'High']", v="total_spend") + """
+           AS spend_segment,
+         """ + _BAND.format(labels="['Rare', 'Regular', 'Frequent']", v="order_count") + """
+           AS frequency_segment,
+         """ + _BAND.format(labels="['Fresh', 'Active', 'Dormant']", v="recency_days") + """
+           AS recency_segment
+  FROM (SELECT *, COUNT(*) OVER () AS n FROM profiles))"""
+
+SPEND_RANK_SQL = "WITH " + ROLLUP_CTE + """
+SELECT CustomerID, total_spend,
+       row_number() OVER (ORDER BY total_spend, CustomerID) AS spend_rank FROM profiles"""
+SPEND_SEGMENT_SQL = "WITH " + BANDED_CTE + " SELECT CustomerID, spend_segment FROM banded"
+FREQUENCY_SEGMENT_SQL = "WITH " + BANDED_CTE + \
+    " SELECT CustomerID, frequency_segment FROM banded"
+RECENCY_SEGMENT_SQL = "WITH " + BANDED_CTE + " SELECT CustomerID, recency_segment FROM banded"

@@ -21,6 +21,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.operators.rollup import ROLLUP_CTE
+
 # The ten behavioural features that are scaled and projected, in order.
 MODEL_FEATURES = (
     "order_count", "total_quantity", "total_spend", "avg_unit_price", "avg_basket_size",
@@ -113,3 +115,15 @@ def explained_variance_frame(spark: SparkSession, model: FeatureModel) -> DataFr
     ratios = model.explained_variance_ratio[: len(model.axes)]
     rows = [(i, float(r)) for i, r in enumerate(ratios, start=1)]
     return spark.createDataFrame(rows, "component int, ratio double")
+
+
+# ------------------------------------------------------- reference SQL
+# DuckDB SQL stating the z-scores (view ``invoice_lines``).
+
+def _z(f: str) -> str:
+    return (f"CASE WHEN stddev_pop({f}) OVER () = 0 THEN 0.0 ELSE "
+            f"({f} - AVG({f}) OVER ()) / stddev_pop({f}) OVER () END AS scaled_{f}")
+
+
+STANDARDIZE_FEATURES_SQL = "WITH " + ROLLUP_CTE + " SELECT CustomerID, " + \
+    ", ".join(_z(f) for f in MODEL_FEATURES) + " FROM profiles"

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions import exact_line_total, whole_days_between
+from basketry.operators.cleaning import CLEAN_LINES_CTE
 
 ROLLUP_COLUMNS = (
     "CustomerID", "order_count", "total_quantity", "total_spend", "avg_unit_price",
@@ -120,3 +121,50 @@ def with_lifecycle(customers: DataFrame) -> DataFrame:
 def customer_lifecycle(customers: DataFrame) -> DataFrame:
     return with_lifecycle(customers).select(
         "CustomerID", "customer_lifespan_days", "recency_days")
+
+
+# ------------------------------------------------------- reference SQL
+# DuckDB SQL stating what the roll-up queries return (view ``invoice_lines``).
+
+ROLLUP_CTE = CLEAN_LINES_CTE + """,
+country_counts AS (
+  SELECT CustomerID, Country, COUNT(*) AS k FROM clean WHERE Country IS NOT NULL
+  GROUP BY CustomerID, Country),
+dominant AS (
+  SELECT CustomerID, Country AS dominant_country FROM (
+    SELECT *, row_number() OVER (PARTITION BY CustomerID ORDER BY k DESC, Country) AS rn
+    FROM country_counts) WHERE rn = 1),
+rollup AS (
+  SELECT c.CustomerID, COUNT(DISTINCT InvoiceNo) AS order_count,
+         CAST(SUM(Quantity) AS BIGINT) AS total_quantity,
+         CAST(SUM(CAST(Quantity AS DECIMAL(20,0)) * CAST(UnitPrice AS DECIMAL(18,6))) AS DOUBLE)
+           AS total_spend,
+         AVG(UnitPrice) AS avg_unit_price, AVG(Quantity) AS avg_basket_size,
+         COUNT(DISTINCT InvoiceMonth) AS active_months,
+         AVG(InvoiceHour) AS shopping_hour_mean, AVG(WeekendFlag) AS weekend_purchase_ratio,
+         ANY_VALUE(d.dominant_country) AS dominant_country,
+         MIN(InvoiceDate) AS first_purchase, MAX(InvoiceDate) AS last_purchase
+  FROM clean c LEFT JOIN dominant d ON c.CustomerID = d.CustomerID
+  GROUP BY c.CustomerID),
+profiles AS (
+  SELECT *,
+    CAST((epoch_us(last_purchase) - epoch_us(first_purchase)) // 86400000000 AS BIGINT)
+      AS customer_lifespan_days,
+    CAST((epoch_us(MAX(last_purchase) OVER ()) - epoch_us(last_purchase)) // 86400000000
+      AS BIGINT) AS recency_days
+  FROM rollup)"""
+
+CUSTOMER_ROLLUP_SQL = "WITH " + ROLLUP_CTE + " SELECT * FROM rollup"
+CUSTOMER_DISTINCT_COUNTS_SQL = "WITH " + ROLLUP_CTE + \
+    " SELECT CustomerID, order_count, active_months FROM rollup"
+CUSTOMER_TOTALS_SQL = "WITH " + ROLLUP_CTE + \
+    " SELECT CustomerID, total_quantity, total_spend FROM rollup"
+CUSTOMER_MEANS_SQL = "WITH " + ROLLUP_CTE + """ SELECT CustomerID, avg_unit_price,
+  avg_basket_size, shopping_hour_mean, weekend_purchase_ratio FROM rollup"""
+DOMINANT_COUNTRY_SQL = "WITH " + ROLLUP_CTE + " SELECT CustomerID, dominant_country FROM rollup"
+PURCHASE_BOUNDS_SQL = "WITH " + ROLLUP_CTE + \
+    " SELECT CustomerID, first_purchase, last_purchase FROM rollup"
+REFERENCE_DATE_SQL = "WITH " + CLEAN_LINES_CTE + \
+    " SELECT MAX(InvoiceDate) AS reference_date FROM clean"
+CUSTOMER_LIFECYCLE_SQL = "WITH " + ROLLUP_CTE + \
+    " SELECT CustomerID, customer_lifespan_days, recency_days FROM profiles"

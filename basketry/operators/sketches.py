@@ -25,11 +25,12 @@ def approx_median(customers: DataFrame, value: str = "order_count",
 
 def approx_deciles(customers: DataFrame, value: str = "total_spend",
                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    ps = [round(0.1 * i, 1) for i in range(1, 10)]
-    q = F.percentile_approx(value, F.array(*[F.lit(p) for p in ps]), accuracy)
+    ps = F.array(*[F.lit(round(0.1 * i, 1)) for i in range(1, 10)])
+    q = F.percentile_approx(value, ps, accuracy)
     return (customers.agg(q.alias("_q"))
-            .select(F.inline(F.arrays_zip(F.array(*[F.lit(p) for p in ps]).alias("p"),
-                                          F.col("_q").cast("array<double>").alias("spend")))))
+            .select(F.posexplode("_q").alias("_i", "_v"))
+            .select(F.element_at(ps, F.col("_i") + 1).alias("p"),
+                    F.col("_v").cast("double").alias("spend")))
 
 
 def approx_distinct_by(clean: DataFrame, group: str = "Country", value: str = "CustomerID",

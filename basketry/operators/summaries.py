@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions import exact_line_total, round_half_even
-from basketry.operators.ranking import FREQUENCY_LABELS, RECENCY_LABELS, SPEND_LABELS
+from basketry.operators.ranking import BANDED_CTE, FREQUENCY_LABELS, RECENCY_LABELS, SPEND_LABELS
+from basketry.operators.cleaning import CLEAN_LINES_CTE
+from basketry.operators.rollup import ROLLUP_CTE
 
 MONEY = "decimal(38,6)"
 
@@ -165,3 +167,71 @@ def cluster_profiles(clustered: DataFrame) -> DataFrame:
         F.avg("total_spend").alias("avg_spend"), F.avg("order_count").alias("avg_orders"),
         F.avg("recency_days").alias("avg_recency"))
         .orderBy("cluster"))
+
+
+# ------------------------------------------------------- reference SQL
+# DuckDB SQL stating what the summary queries return (view ``invoice_lines``).
+
+_MONEY_SUM = "CAST(SUM(CAST({c} AS DECIMAL(38,6))) AS DOUBLE)"
+
+CUSTOMER_BASE_SUMMARY_SQL = "WITH " + ROLLUP_CTE + """
+SELECT COUNT(*) AS customers, AVG(total_spend) AS avg_spend,
+       CAST(median(order_count) AS DOUBLE) AS median_orders FROM rollup"""
+
+COUNTRY_SUMMARY_CTE = ROLLUP_CTE + """,
+country_summary AS (
+  SELECT dominant_country, COUNT(*) AS customers, """ + _MONEY_SUM.format(c="total_spend") + """
+         AS revenue
+  FROM rollup WHERE dominant_country IS NOT NULL GROUP BY dominant_country)"""
+
+COUNTRY_SUMMARY_SQL = "WITH " + COUNTRY_SUMMARY_CTE + " SELECT * FROM country_summary"
+TOP_COUNTRIES_SQL = "WITH " + COUNTRY_SUMMARY_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY customers DESC, revenue DESC, dominant_country) AS INT)
+         AS pos, dominant_country, customers, revenue
+FROM country_summary ORDER BY pos LIMIT 5"""
+LEADING_COUNTRY_SQL = "WITH " + COUNTRY_SUMMARY_CTE + """
+SELECT dominant_country, customers, revenue FROM country_summary
+ORDER BY customers DESC, revenue DESC, dominant_country LIMIT 1"""
+TOP_COUNTRIES_BY_CUSTOMERS_SQL = "WITH " + ROLLUP_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY customers DESC, dominant_country) AS INT) AS pos,
+       dominant_country, customers, dominant_country = 'United Kingdom' AS highlighted
+FROM (SELECT dominant_country, COUNT(*) AS customers FROM rollup
+      WHERE dominant_country IS NOT NULL GROUP BY dominant_country)
+ORDER BY pos LIMIT 10"""
+TOP_CUSTOMER_SHARE_SQL = "WITH " + ROLLUP_CTE + """
+SELECT CASE WHEN t = 0 THEN NULL ELSE CAST(top AS DOUBLE) * 100.0 / CAST(t AS DOUBLE) END
+         AS top_share
+FROM (SELECT SUM(CAST(total_spend AS DECIMAL(38,6))) AS t FROM rollup),
+     (SELECT SUM(CAST(total_spend AS DECIMAL(38,6))) AS top FROM
+        (SELECT total_spend FROM rollup ORDER BY total_spend DESC, CustomerID LIMIT 10))"""
+
+MONTHLY_REVENUE_SQL = "WITH " + CLEAN_LINES_CTE + """
+SELECT strftime(InvoiceDate, '%Y-%m') AS month, COUNT(*) AS lines,
+       COUNT(DISTINCT InvoiceNo) AS invoices, COUNT(DISTINCT CustomerID) AS customers,
+       CAST(SUM(CAST(Quantity AS DECIMAL(20,0)) * CAST(UnitPrice AS DECIMAL(18,6))) AS DOUBLE)
+         AS revenue
+FROM clean GROUP BY 1"""
+HOUR_WEEKEND_PROFILE_SQL = "WITH " + CLEAN_LINES_CTE + """
+SELECT WeekendFlag, InvoiceHour, COUNT(*) AS lines,
+       CAST(SUM(CAST(Quantity AS DECIMAL(20,0)) * CAST(UnitPrice AS DECIMAL(18,6))) AS DOUBLE)
+         AS revenue
+FROM clean GROUP BY 1, 2"""
+
+SPEND_SEGMENT_SUMMARY_SQL = "WITH " + BANDED_CTE + """
+SELECT spend_segment, COUNT(*) AS customers, AVG(total_spend) AS avg_spend
+FROM banded GROUP BY spend_segment"""
+HIGHEST_SPEND_SEGMENT_SQL = "WITH " + BANDED_CTE + """
+SELECT spend_segment, AVG(total_spend) AS avg_spend FROM banded GROUP BY spend_segment
+ORDER BY avg_spend DESC, spend_segment LIMIT 1"""
+FREQUENCY_BEHAVIOR_SQL = "WITH " + BANDED_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY frequency_segment) AS INT) AS pos, frequency_segment,
+       round_even(AVG(order_count), 2) AS avg_orders, round_even(AVG(recency_days), 2)
+         AS avg_recency
+FROM banded GROUP BY frequency_segment"""
+RFM_CELL_COUNTS_SQL = "WITH " + BANDED_CTE + """
+SELECT spend_segment, frequency_segment, recency_segment, COUNT(*) AS customers,
+       AVG(total_spend) AS avg_spend FROM banded GROUP BY ALL"""
+SEGMENT_COUNTRY_MIX_SQL = "WITH " + BANDED_CTE + """
+SELECT dominant_country, spend_segment, COUNT(*) AS customers,
+       """ + _MONEY_SUM.format(c="total_spend") + """ AS revenue
+FROM banded WHERE dominant_country IS NOT NULL GROUP BY ALL"""
