@@ -51,8 +51,12 @@ class FeatureModel:
 
 
 def fit_feature_model(customers: DataFrame, features=MODEL_FEATURES, components: int = 3,
-                      min_rows: int = 3) -> FeatureModel:
-    """Fits z-scores and the leading principal axes in one aggregation."""
+                      min_rows: int = 3, standardize: bool = True) -> FeatureModel:
+    """Fits z-scores and the leading principal axes in one aggregation.
+
+    With ``standardize=False`` the axes are those of the centred, unscaled
+    features (scale 1 for every feature).
+    """
     feats = tuple(features)
     pairs = list(combinations(range(len(feats)), 2))
     aggs = [F.count(F.lit(1)).alias("n")]
@@ -66,13 +70,17 @@ def fit_feature_model(customers: DataFrame, features=MODEL_FEATURES, components:
     means = tuple(float(row[f"m{i}"]) for i in range(len(feats)))
     sds = [float(row[f"s{i}"]) for i in range(len(feats))]
     constant = [sd == 0.0 for sd in sds]
-    scales = tuple(1.0 if c else sd for sd, c in zip(sds, constant))
+    if standardize:
+        scales = tuple(1.0 if c else sd for sd, c in zip(sds, constant))
+    else:
+        scales = tuple(1.0 for _ in sds)
     k = len(feats)
     cov = np.zeros((k, k))
     for i in range(k):
-        cov[i, i] = 0.0 if constant[i] else 1.0
+        cov[i, i] = 0.0 if constant[i] else (sds[i] / scales[i]) ** 2
     for i, j in pairs:
-        v = 0.0 if (constant[i] or constant[j]) else float(row[f"c{i}_{j}"]) / (sds[i] * sds[j])
+        v = 0.0 if (constant[i] or constant[j]) else \
+            float(row[f"c{i}_{j}"]) / (scales[i] * scales[j])
         cov[i, j] = cov[j, i] = v
     values, vectors = np.linalg.eigh(cov)
     order = np.argsort(values)[::-1]
