@@ -86,17 +86,30 @@ def typed_lines(df: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- rules
+# Written against the columns as read (cast by name, a no-op for typed
+# input), so Catalyst can push the comparisons down to the Parquet scan.
+
+def _as_read(name: str) -> Column:
+    return F.col(name).cast(RAW_TYPES[name])
+
 
 def has_customer() -> Column:
-    return F.col("CustomerID").isNotNull()
+    c = _as_read("CustomerID")
+    return c.isNotNull() & ~F.isnan(c)
 
 
 def not_cancelled() -> Column:
-    return ~invoice_no_text("InvoiceNo").startswith("C")
+    return ~invoice_no_text(_as_read("InvoiceNo")).startswith("C")
 
 
 def is_positive() -> Column:
-    return F.coalesce((F.col("Quantity") > 0) & (F.col("UnitPrice") > 0), F.lit(False))
+    q, p = _as_read("Quantity"), _as_read("UnitPrice")
+    return (q > 0) & (p > 0) & ~F.isnan(p)
+
+
+def passes(rule: Column) -> Column:
+    """A rule as a definite true / false (a null input fails)."""
+    return F.coalesce(rule, F.lit(False))
 
 
 # ------------------------------------------------------ single-rule steps
@@ -113,7 +126,7 @@ def fill_description(lines: DataFrame) -> DataFrame:
 
 def drop_missing_customer(lines: DataFrame) -> DataFrame:
     """Lines that carry a customer number; repeats are kept."""
-    return typed_lines(lines).filter(has_customer())
+    return typed_lines(require_columns(lines).filter(has_customer()))
 
 
 def drop_invalid_dates(lines: DataFrame) -> DataFrame:
@@ -131,7 +144,7 @@ def drop_cancellations(lines: DataFrame) -> DataFrame:
 
 def keep_positive_lines(lines: DataFrame) -> DataFrame:
     """Lines with positive quantity and price; null or NaN fails."""
-    return typed_lines(lines).filter(is_positive())
+    return typed_lines(require_columns(lines).filter(is_positive()))
 
 
 def parse_invoice_dates(lines: DataFrame) -> DataFrame:
@@ -168,9 +181,10 @@ def with_line_features(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
 
 def passing_lines(lines: DataFrame) -> DataFrame:
     """Typed lines that pass rules 3 to 6, with the parsed date as ``_ts``."""
-    return (typed_lines(lines)
+    kept = require_columns(lines).filter(has_customer() & not_cancelled() & is_positive())
+    return (typed_lines(kept)
             .withColumn("_ts", parse_invoice_date("InvoiceDate"))
-            .filter(has_customer() & F.col("_ts").isNotNull() & not_cancelled() & is_positive()))
+            .filter(F.col("_ts").isNotNull()))
 
 
 def clean_transactions(lines: DataFrame) -> DataFrame:
@@ -197,10 +211,10 @@ def _rule_flags(typed: DataFrame) -> DataFrame:
     ts = parse_invoice_date("InvoiceDate")
     return typed.select(
         "*",
-        has_customer().alias("_customer"),
+        passes(has_customer()).alias("_customer"),
         ts.isNotNull().alias("_date"),
-        not_cancelled().alias("_not_cancelled"),
-        is_positive().alias("_positive"),
+        passes(not_cancelled()).alias("_not_cancelled"),
+        passes(is_positive()).alias("_positive"),
     )
 
 
