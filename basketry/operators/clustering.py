@@ -43,17 +43,25 @@ def _prepared(points: DataFrame, features, id_col: str, partitions: int) -> Data
     return (assembled.repartition(partitions, id_col).sortWithinPartitions(id_col))
 
 
+def partitions_for(rows: int, rows_per_partition: int = 1_000_000, most: int = 4096) -> int:
+    """A partition count that depends only on the number of points."""
+    return max(1, min(most, -(-rows // rows_per_partition)))
+
+
 def fit_kmeans(points: DataFrame, k: int = 3, seeds=range(42, 52), max_iter: int = 300,
                tol: float = 0.0, features=SCORE_COLUMNS, id_col: str = "CustomerID",
-               partitions: int | None = None, parallelism: int = 4) -> ClusterFit:
+               partitions: int | None = None, parallelism: int | None = None) -> ClusterFit:
     """Best of one K-Means fit per seed, by within-cluster sum of squares.
 
     ``tol=0`` runs Lloyd iterations until the centres stop moving, so each
-    point's centre is the mean of its cluster (within ``max_iter``).
+    point's centre is the mean of its cluster (within ``max_iter``).  The
+    partition count follows from the number of points alone, so the fit
+    does not depend on how the input happened to be partitioned.
     """
-    spark = points.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    data = _prepared(points.select(id_col, *features), features, id_col, parts).cache()
+    seeds = list(seeds)
+    selected = points.select(id_col, *features)
+    parts = partitions or partitions_for(selected.count())
+    data = _prepared(selected, features, id_col, parts).cache()
     try:
         data.count()
 
@@ -63,8 +71,8 @@ def fit_kmeans(points: DataFrame, k: int = 3, seeds=range(42, 52), max_iter: int
             model = km.fit(data)
             return float(model.summary.trainingCost), seed, model
 
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            results = list(pool.map(one, list(seeds)))
+        with ThreadPoolExecutor(max_workers=parallelism or len(seeds)) as pool:
+            results = list(pool.map(one, seeds))
     finally:
         data.unpersist()
     cost, seed, model = min(results, key=lambda r: (r[0], r[1]))

@@ -7,6 +7,7 @@ The roll-up is checkpointed once: every later statistic (reference date,
 means, covariances, three global ranks) reads it again, and the
 checkpoint both avoids recomputing the line aggregation and cuts lineage,
 so a lost executor only costs the customer table, not the line scan.
+Everything after the checkpoint reads one row per customer.
 """
 
 from __future__ import annotations
@@ -37,9 +38,14 @@ class CustomerFeatures:
 
 
 def customer_profiles(lines: DataFrame) -> DataFrame:
-    """Roll-up plus lifecycle days, checkpointed (one row per customer)."""
+    """Roll-up plus lifecycle days (one row per customer).
+
+    The roll-up is checkpointed before the lifecycle step: the reference
+    date is a maximum over all customers, and without the checkpoint that
+    second branch would recompute the line aggregation from the scan.
+    """
     require_columns(lines)
-    return with_lifecycle(customer_rollup(clean_transactions(lines))).checkpoint(eager=True)
+    return with_lifecycle(customer_rollup(clean_transactions(lines)).checkpoint(eager=True))
 
 
 def build_customer_features(lines: DataFrame, components: int = 3) -> CustomerFeatures:

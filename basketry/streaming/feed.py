@@ -123,10 +123,16 @@ class FeedHandler:
         spark = touched.sparkSession
         feed_hwm, arrival_hwm = self.marks_before(spark, batch_id)
         touched = touched.persist()
+        t = self.tables
         try:
+            seen = touched.agg(F.max("_last_feed").alias("f"), F.max("_last_arrival").alias("a")) \
+                .first()
+            new_feed_hwm = max(x for x in (feed_hwm, seen["f"]) if x is not None) \
+                if (feed_hwm is not None or seen["f"] is not None) else None
+            new_arrival_hwm = max(x for x in (arrival_hwm, seen["a"]) if x is not None) \
+                if (arrival_hwm is not None or seen["a"] is not None) else None
             firsts = touched if feed_hwm is None else touched.filter(F.col("feed_id") > feed_hwm)
             firsts = firsts.select("feed_id", "arrived_at", *REQUIRED_COLUMNS)
-            t = self.tables
             firsts.write.mode("overwrite").parquet(t.batch("deduplicated", batch_id))
             firsts = spark.read.parquet(t.batch("deduplicated", batch_id))
             clean = clean_feed_lines(firsts)
@@ -139,22 +145,37 @@ class FeedHandler:
                  .write.mode("overwrite").parquet(t.batch("country_parts", batch_id)))
             if "hourly" in self.outputs:
                 hourly_parts(clean).write.mode("overwrite").parquet(t.batch("hourly_parts", batch_id))
+                self.emit_closed_windows(spark, batch_id, arrival_hwm, new_arrival_hwm)
             if "rollup" in self.outputs:
                 ids = clean.select("CustomerID").distinct()
                 history = spark.read.parquet(t.path("clean_lines"))
                 lines = history.join(ids, "CustomerID", "left_semi")
                 (customer_rollup(lines).withColumn("_batch", F.lit(batch_id))
                  .write.mode("overwrite").parquet(t.batch("rollup_log", batch_id)))
-            marks = touched.agg(F.max("_last_feed").alias("feed_hwm"),
-                                F.max("_last_arrival").alias("arrival_hwm"))
-            prev = spark.createDataFrame([(feed_hwm, arrival_hwm)],
-                                         "feed_hwm bigint, arrival_hwm timestamp_ntz")
-            (marks.unionByName(prev).agg(F.max("feed_hwm").alias("feed_hwm"),
-                                         F.max("arrival_hwm").alias("arrival_hwm"))
+            (spark.createDataFrame([(new_feed_hwm, new_arrival_hwm)],
+                                   "feed_hwm bigint, arrival_hwm timestamp_ntz")
              .write.mode("overwrite").parquet(t.batch("_marks", batch_id)))
         finally:
             touched.unpersist()
 
+    def emit_closed_windows(self, spark: SparkSession, batch_id: int, before, after) -> None:
+        """Appends the hour windows that closed during this batch.
+
+        A window is closed once arrivals have passed its end plus the
+        lateness allowance; after that no line can be counted in it.
+        """
+        if after is None:
+            return
+        t = self.tables
+        close = F.col("window_end") + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
+        closing = close < F.lit(after).cast("timestamp_ntz")
+        if before is not None:
+            closing = closing & (close >= F.lit(before).cast("timestamp_ntz"))
+        parts = spark.read.parquet(t.path("hourly_parts")).filter(F.col("batch_id") <= batch_id)
+        (parts.filter(closing).groupBy("window_start", "window_end")
+         .agg(F.sum("lines").alias("lines"), F.sum("revenue").cast("double").alias("revenue"))
+         .write.mode("overwrite").parquet(t.batch("hourly_closed", batch_id)))
+
 
 def clean_feed_lines(firsts: DataFrame) -> DataFrame:
     """Cleaning rules and line features, keeping the delivery columns.
@@ -250,6 +271,11 @@ def customer_rollup_table(spark: SparkSession, tables: FeedTables) -> DataFrame:
     return latest.select("CustomerID", *[F.col(f"_r.{c}").alias(c) for c in ROLLUP_COLUMNS[1:]])
 
 
+def closed_hourly_windows(spark: SparkSession, tables: FeedTables) -> DataFrame:
+    """Hour windows emitted once final (arrivals past end plus 48 hours)."""
+    return spark.read.parquet(tables.path("hourly_closed")).drop("batch_id")
+
+
 def late_lines(spark: SparkSession, tables: FeedTables) -> DataFrame:
     return spark.read.parquet(tables.path("late_lines"))
 

@@ -87,3 +87,13 @@ def test_landing_stream_loads_each_file_once(spark, small_dir, tmp_path_factory)
     assert rows.count() == rows.select("source", "row_no").distinct().count()
     assert sorted(map(tuple, rows.collect())) == \
         sorted(map(tuple, jobs.ingest_landing_files(spark, small_dir).collect()))
+
+
+def test_closed_windows_are_final(spark, feed_run):
+    store, _ = feed_run
+    closed = feed.closed_hourly_windows(spark, store)
+    running = feed.hourly_revenue(spark, store)
+    assert closed.count() == closed.select("window_start").distinct().count()
+    joined = closed.alias("c").join(running.alias("r"), "window_start")
+    assert joined.filter("c.lines != r.lines OR abs(c.revenue - r.revenue) > 1e-6").count() == 0
+    assert closed.count() > 0
