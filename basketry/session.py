@@ -27,6 +27,9 @@ def build_session(master: str = "local[*]", app_name: str = "basketry",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Landed files travel to the decoders in Arrow batches; bound a batch
+        # by bytes as well as rows, since one file can be large.
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 * 1024 * 1024))
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
