@@ -25,6 +25,7 @@ key, so no partition holds more than its share.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,12 +90,35 @@ def with_quantile_band(df: DataFrame, value: str, out_col: str, labels: Sequence
     return ranked.withColumn(out_col, checked).drop("_rank", "_n")
 
 
-def with_segments(customers: DataFrame) -> DataFrame:
-    """Adds spend, frequency and recency segments."""
-    return (customers
-            .transform(with_quantile_band, "total_spend", "spend_segment", SPEND_LABELS)
-            .transform(with_quantile_band, "order_count", "frequency_segment", FREQUENCY_LABELS)
-            .transform(with_quantile_band, "recency_days", "recency_segment", RECENCY_LABELS))
+SEGMENTS = (
+    ("total_spend", "spend_segment", SPEND_LABELS),
+    ("order_count", "frequency_segment", FREQUENCY_LABELS),
+    ("recency_days", "recency_segment", RECENCY_LABELS),
+)
+
+
+def segment_labels(customers: DataFrame, value: str, out_col: str, labels,
+                   id_col: str = "CustomerID") -> DataFrame:
+    """``(id, out_col)``: one band per customer, ranked on two columns only."""
+    return with_quantile_band(customers.select(id_col, value), value, out_col, labels,
+                              id_col).select(id_col, out_col)
+
+
+def with_segments(customers: DataFrame, id_col: str = "CustomerID") -> DataFrame:
+    """Adds spend, frequency and recency segments.
+
+    Each band is ranked on a narrow ``(id, value)`` table, so only two
+    columns go through each range shuffle and checkpoint; the three
+    rankings are independent and run concurrently, and the labels are
+    joined back to the customers by id.
+    """
+    with ThreadPoolExecutor(max_workers=len(SEGMENTS)) as pool:
+        parts = list(pool.map(lambda seg: segment_labels(customers, *seg, id_col=id_col),
+                              SEGMENTS))
+    out = customers
+    for part in parts:
+        out = out.join(part, id_col)
+    return out
 
 
 def spend_rank(customers: DataFrame) -> DataFrame:
