@@ -196,6 +196,14 @@ def monthly_revenue(spark, tables_dir):
     return summaries.monthly_revenue(_clean(spark, tables_dir))
 
 
+def customer_cohorts(spark, tables_dir):
+    return summaries.customer_cohorts(_clean(spark, tables_dir))
+
+
+def country_month_revenue(spark, tables_dir):
+    return summaries.country_month_revenue(_clean(spark, tables_dir))
+
+
 def hour_weekend_profile(spark, tables_dir):
     return summaries.hour_weekend_profile(_clean(spark, tables_dir))
 

@@ -146,6 +146,37 @@ def monthly_revenue(clean: DataFrame) -> DataFrame:
         F.sum("_revenue").cast("double").alias("revenue"))
 
 
+def customer_cohorts(clean: DataFrame) -> DataFrame:
+    """Retention by acquisition month.
+
+    ``cohort`` is the month of a customer's first clean purchase;
+    ``month_offset`` counts calendar months from it to the month of
+    activity.  ``customers`` are the cohort's customers buying in that
+    month and ``revenue`` their spend then.  Lines are first reduced to
+    one row per (customer, month), so the per-customer window only ever
+    holds one row per month of activity.
+    """
+    monthly = (clean.withColumn("_month", F.date_trunc("month", "InvoiceDate"))
+               .groupBy("CustomerID", "_month")
+               .agg(F.sum(exact_line_total("Quantity", "UnitPrice")).alias("_revenue")))
+    first = F.min("_month").over(Window.partitionBy("CustomerID"))
+    tagged = monthly.withColumn("_cohort", first)
+    offset = (F.year("_month") - F.year("_cohort")) * 12 + F.month("_month") - F.month("_cohort")
+    return (tagged.groupBy(F.date_format("_cohort", "yyyy-MM").alias("cohort"),
+                           offset.cast("int").alias("month_offset"))
+            .agg(F.count(F.lit(1)).alias("customers"),
+                 F.sum("_revenue").cast("double").alias("revenue")))
+
+
+def country_month_revenue(clean: DataFrame) -> DataFrame:
+    """Lines, customers and revenue per country and calendar month."""
+    return (clean.filter(F.col("Country").isNotNull())
+            .groupBy("Country", F.date_format("InvoiceDate", "yyyy-MM").alias("month"))
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.count_distinct("CustomerID").alias("customers"),
+                 F.sum(exact_line_total("Quantity", "UnitPrice")).cast("double").alias("revenue")))
+
+
 def hour_weekend_profile(clean: DataFrame) -> DataFrame:
     return clean.groupBy("WeekendFlag", "InvoiceHour").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -211,6 +242,22 @@ SELECT strftime(InvoiceDate, '%Y-%m') AS month, COUNT(*) AS lines,
        CAST(SUM(CAST(Quantity AS DECIMAL(20,0)) * CAST(UnitPrice AS DECIMAL(18,6))) AS DOUBLE)
          AS revenue
 FROM clean GROUP BY 1"""
+CUSTOMER_COHORTS_SQL = "WITH " + CLEAN_LINES_CTE + """,
+monthly AS (
+  SELECT CustomerID, date_trunc('month', InvoiceDate) AS m,
+         SUM(CAST(Quantity AS DECIMAL(20,0)) * CAST(UnitPrice AS DECIMAL(18,6))) AS rev
+  FROM clean GROUP BY 1, 2),
+tagged AS (SELECT *, MIN(m) OVER (PARTITION BY CustomerID) AS c FROM monthly)
+SELECT strftime(c, '%Y-%m') AS cohort,
+       CAST((year(m) - year(c)) * 12 + month(m) - month(c) AS INT) AS month_offset,
+       COUNT(*) AS customers, CAST(SUM(rev) AS DOUBLE) AS revenue
+FROM tagged GROUP BY 1, 2"""
+COUNTRY_MONTH_REVENUE_SQL = "WITH " + CLEAN_LINES_CTE + """
+SELECT Country, strftime(InvoiceDate, '%Y-%m') AS month, COUNT(*) AS lines,
+       COUNT(DISTINCT CustomerID) AS customers,
+       CAST(SUM(CAST(Quantity AS DECIMAL(20,0)) * CAST(UnitPrice AS DECIMAL(18,6))) AS DOUBLE)
+         AS revenue
+FROM clean WHERE Country IS NOT NULL GROUP BY 1, 2"""
 HOUR_WEEKEND_PROFILE_SQL = "WITH " + CLEAN_LINES_CTE + """
 SELECT WeekendFlag, InvoiceHour, COUNT(*) AS lines,
        CAST(SUM(CAST(Quantity AS DECIMAL(20,0)) * CAST(UnitPrice AS DECIMAL(18,6))) AS DOUBLE)
