@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions import (
-    exact_line_total, invoice_hour, invoice_month, invoice_no_text, nan_to_null,
+    invoice_hour, invoice_month, invoice_no_text, nan_to_null,
     parse_invoice_date, to_customer_id, weekend_flag,
 )
 
@@ -44,11 +44,6 @@ RAW_TYPES = {
     "CustomerID": "double", "Country": "string",
 }
 
-CLEAN_COLUMNS = (
-    "InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice",
-    "CustomerID", "Country", "LineTotal", "InvoiceMonth", "InvoiceHour", "WeekendFlag",
-)
-
 # Names of the cleaning steps, as reported by the funnel and the quarantine.
 FUNNEL_STEPS = (
     "raw", "deduplicated", "description_filled", "customer_present",
@@ -200,11 +195,6 @@ def clean_transactions(lines: DataFrame) -> DataFrame:
     return with_line_features(kept)
 
 
-def with_exact_total(clean: DataFrame) -> DataFrame:
-    """Adds ``_exact_total``: the line revenue as an exact decimal."""
-    return clean.withColumn("_exact_total", exact_line_total("Quantity", "UnitPrice"))
-
-
 # ----------------------------------------------------------- audits
 
 def _rule_flags(typed: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions import exact_line_total, round_half_even
-from basketry.operators.ranking import BANDED_CTE, FREQUENCY_LABELS, RECENCY_LABELS, SPEND_LABELS
+from basketry.operators.ranking import BANDED_CTE
 from basketry.operators.cleaning import CLEAN_LINES_CTE
 from basketry.operators.rollup import ROLLUP_CTE
 
@@ -123,9 +123,6 @@ def band_order(col: str, labels) -> F.Column:
     return F.array_position(F.array(*[F.lit(x) for x in labels]), F.col(col)).cast("int")
 
 
-BAND_LABELS = {"spend_segment": SPEND_LABELS, "frequency_segment": FREQUENCY_LABELS,
-               "recency_segment": RECENCY_LABELS}
-
 
 # -------------------------------------------------------------- clean lines
 

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from basketry.functions import round_half_even
 from basketry.operators import summaries
 
-REPORT_COLUMNS = "report int, line_no int, line string"
-
-
 def _money(c: Column | str) -> Column:
     return F.format_string("%.2f", round_half_even(c, 2))
 

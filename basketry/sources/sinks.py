@@ -7,7 +7,6 @@ half-written result under the target name and a rerun simply overwrites.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CSV_WRITE_OPTIONS = {
     "header": "true", "sep": ",", "quote": '"', "escape": '"',
@@ -45,11 +44,3 @@ def write_text_lines(lines: DataFrame, path: str, order=("line_no",), text_col:
     """A small report as one UTF-8 text file (one partition), in line order."""
     (lines.repartition(1).sortWithinPartitions(*order).select(text_col)
      .write.mode("overwrite").option("lineSep", "\n").text(path))
-
-
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).withColumnRenamed("value", "line")
-
-
-def numbered(lines: DataFrame, order_col: str = "line_no") -> DataFrame:
-    return lines.orderBy(F.col(order_col))

@@ -30,6 +30,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -97,12 +98,19 @@ class FeedTables:
 # ------------------------------------------------------------ the handler
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was written there."""
     try:
         return spark.read.parquet(path)
-    except Exception:  # a missing folder means "nothing written yet"
+    except AnalysisException:
         return None
 
 
+def _larger(a, b):
+    """The larger of two optional values."""
+    present = [x for x in (a, b) if x is not None]
+    return max(present) if present else None
+
+
 class FeedHandler:
     """The ``foreachBatch`` body; see the module documentation."""
 
@@ -127,10 +135,8 @@ class FeedHandler:
         try:
             seen = touched.agg(F.max("_last_feed").alias("f"), F.max("_last_arrival").alias("a")) \
                 .first()
-            new_feed_hwm = max(x for x in (feed_hwm, seen["f"]) if x is not None) \
-                if (feed_hwm is not None or seen["f"] is not None) else None
-            new_arrival_hwm = max(x for x in (arrival_hwm, seen["a"]) if x is not None) \
-                if (arrival_hwm is not None or seen["a"] is not None) else None
+            new_feed_hwm = _larger(feed_hwm, seen["f"])
+            new_arrival_hwm = _larger(arrival_hwm, seen["a"])
             firsts = touched if feed_hwm is None else touched.filter(F.col("feed_id") > feed_hwm)
             firsts = firsts.select("feed_id", "arrived_at", *REQUIRED_COLUMNS)
             firsts.write.mode("overwrite").parquet(t.batch("deduplicated", batch_id))
