@@ -22,19 +22,20 @@ from basketry.operators.summaries import band_order
 
 def spend_histogram(customers: DataFrame, bins: int = 40, value: str = "total_spend") -> DataFrame:
     spark = customers.sparkSession
-    bounds = customers.agg(F.min(value).alias("_lo0"), F.max(value).alias("_hi0")).select(
-        F.when(F.col("_lo0") == F.col("_hi0"), F.col("_lo0") - 0.5).otherwise(F.col("_lo0")).alias("_lo"),
-        F.when(F.col("_lo0") == F.col("_hi0"), F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"))
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    counts = (customers.select(value).crossJoin(F.broadcast(bounds))
-              .select(F.least(F.lit(bins - 1),
-                              F.floor((F.col(value) - F.col("_lo")) / width)).cast("int").alias("bin"))
-              .groupBy("bin").agg(F.count(F.lit(1)).alias("customers")))
-    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(bounds))
+    lo0 = customers.agg(F.min(value)).scalar()
+    hi0 = customers.agg(F.max(value)).scalar()
+    lo = F.when(lo0 == hi0, lo0 - 0.5).otherwise(lo0)
+    hi = F.when(lo0 == hi0, hi0 + 0.5).otherwise(hi0)
+    width = (hi - lo) / F.lit(float(bins))
+    counts = (customers.select(
+        F.least(F.lit(bins - 1), F.floor((F.col(value) - lo) / width)).cast("int").alias("bin"))
+        .groupBy("bin").agg(F.count(F.lit(1)).alias("customers")))
+    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    # Both sides have at most ``bins`` rows.
     return (grid.join(F.broadcast(counts), "bin", "left")
             .select("bin",
-                    (F.col("_lo") + F.col("bin") * width).alias("lower"),
-                    (F.col("_lo") + (F.col("bin") + 1) * width).alias("upper"),
+                    (lo + F.col("bin") * width).alias("lower"),
+                    (lo + (F.col("bin") + 1) * width).alias("upper"),
                     F.coalesce("customers", F.lit(0)).cast("bigint").alias("customers"))
             .orderBy("bin"))
 

@@ -106,16 +106,14 @@ def reference_date(clean: DataFrame) -> DataFrame:
 def with_lifecycle(customers: DataFrame) -> DataFrame:
     """Adds lifespan and recency in whole days.
 
-    The reference time is the latest ``last_purchase`` over all customers.
-    It is a one-row aggregate joined to every customer; a one-row side is
-    always safe to broadcast.
+    The reference time is the latest ``last_purchase`` over all customers,
+    attached as a scalar subquery (one value, computed once).
     """
-    ref = customers.agg(F.max("last_purchase").alias("_reference_date"))
-    return (customers.crossJoin(F.broadcast(ref))
+    ref = customers.agg(F.max("last_purchase")).scalar()
+    return (customers
             .withColumn("customer_lifespan_days",
                         whole_days_between("first_purchase", "last_purchase"))
-            .withColumn("recency_days", whole_days_between("last_purchase", "_reference_date"))
-            .drop("_reference_date"))
+            .withColumn("recency_days", whole_days_between("last_purchase", ref)))
 
 
 def customer_lifecycle(customers: DataFrame) -> DataFrame:

@@ -48,10 +48,10 @@ def top_customer_share(customers: DataFrame, k: int = 10) -> DataFrame:
     """Percentage of all spend made by the ``k`` biggest spenders."""
     top = (customers.orderBy(F.desc("total_spend"), F.asc("CustomerID")).limit(k)
            .agg(F.sum(F.col("total_spend").cast(MONEY)).alias("_top")))
-    total = customers.agg(F.sum(F.col("total_spend").cast(MONEY)).alias("_total"))
-    return top.crossJoin(total).select(
+    total = customers.agg(F.sum(F.col("total_spend").cast(MONEY))).scalar()
+    return top.select(
         F.try_divide(F.col("_top").cast("double") * 100.0,
-                     F.when(F.col("_total") != 0, F.col("_total").cast("double")))
+                     F.when(total != 0, total.cast("double")))
         .alias("top_share"))
 
 

@@ -26,8 +26,8 @@ def _fixed_lines(df: DataFrame, report: int, lines: list[tuple[int, Column]]) ->
 
 def insight_report_lines(customers: DataFrame, top_k: int = 10, countries_k: int = 5) -> DataFrame:
     """All lines of the three insight reports: ``(report, line_no, line)``."""
-    base = summaries.customer_base_summary(customers).crossJoin(
-        summaries.top_customer_share(customers, top_k))
+    share = summaries.top_customer_share(customers, top_k).scalar()
+    base = summaries.customer_base_summary(customers).withColumn("top_share", share)
     report1 = _fixed_lines(base, 1, [
         (1, F.lit("Customer base summary")),
         (2, F.format_string("- Total customers after preprocessing: %d", "customers")),
