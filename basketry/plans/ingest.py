@@ -5,7 +5,8 @@ outputs), then:
 
 * loadable rows go to the raw line table with their provenance;
 * files that load nothing go to the quarantine with the reason;
-* each decoded source gets a profile row (rows, columns).
+* each decoded source gets a profile row (rows, columns);
+* sources lacking required columns are listed with the missing names.
 
 Outputs are overwritten as a whole, so a rerun loads each file once.
 """
@@ -31,6 +32,7 @@ class IngestOutputs:
     lines: DataFrame
     rejected: DataFrame
     profile: DataFrame
+    missing: DataFrame
 
 
 def run_ingest(files: DataFrame, out_dir: str) -> IngestOutputs:
@@ -38,12 +40,13 @@ def run_ingest(files: DataFrame, out_dir: str) -> IngestOutputs:
     decoded = landing.decode_landing_files(files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         paths = {name: _join(out_dir, f"{name}.parquet")
-                 for name in ("raw_lines", "rejected_files", "dataset_profile")}
+                 for name in ("raw_lines", "rejected_files", "dataset_profile",
+                              "missing_columns")}
         write_parquet(landing.loaded_lines(decoded), paths["raw_lines"])
         write_parquet(landing.rejected_files(decoded), paths["rejected_files"])
         write_parquet(landing.dataset_profile(decoded), paths["dataset_profile"])
+        write_parquet(landing.require_columns_report(decoded), paths["missing_columns"])
     finally:
         decoded.unpersist()
-    return IngestOutputs(spark.read.parquet(paths["raw_lines"]),
-                         spark.read.parquet(paths["rejected_files"]),
-                         spark.read.parquet(paths["dataset_profile"]))
+    return IngestOutputs(*(spark.read.parquet(paths[name]) for name in (
+        "raw_lines", "rejected_files", "dataset_profile", "missing_columns")))

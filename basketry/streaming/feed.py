@@ -149,8 +149,11 @@ class FeedHandler:
                     F.count(F.lit(1)).alias("lines"),
                     F.sum(exact_line_total("Quantity", "UnitPrice")).alias("revenue"))
                  .write.mode("overwrite").parquet(t.batch("country_parts", batch_id)))
+                self.snapshot(spark, "country_parts", "country_totals", batch_id, ["Country"])
             if "hourly" in self.outputs:
                 hourly_parts(clean).write.mode("overwrite").parquet(t.batch("hourly_parts", batch_id))
+                self.snapshot(spark, "hourly_parts", "hourly_totals", batch_id,
+                              ["window_start", "window_end"])
                 self.emit_closed_windows(spark, batch_id, arrival_hwm, new_arrival_hwm)
             if "rollup" in self.outputs:
                 ids = clean.select("CustomerID").distinct()
@@ -164,6 +167,19 @@ class FeedHandler:
         finally:
             touched.unpersist()
 
+    def snapshot(self, spark: SparkSession, parts: str, table: str, batch_id: int,
+                 keys: list[str]) -> None:
+        """Writes the running totals as of this batch (one row per key).
+
+        The per-batch partial sums are the source of truth; this snapshot
+        is the "current table" view, replaced batch by batch.
+        """
+        t = self.tables
+        totals = (spark.read.parquet(t.path(parts)).filter(F.col("batch_id") <= batch_id)
+                  .groupBy(*keys).agg(F.sum("lines").alias("lines"),
+                                      F.sum("revenue").cast("double").alias("revenue")))
+        totals.write.mode("overwrite").parquet(t.batch(table, batch_id))
+
     def emit_closed_windows(self, spark: SparkSession, batch_id: int, before, after) -> None:
         """Appends the hour windows that closed during this batch.
 

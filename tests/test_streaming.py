@@ -97,3 +97,10 @@ def test_closed_windows_are_final(spark, feed_run):
     joined = closed.alias("c").join(running.alias("r"), "window_start")
     assert joined.filter("c.lines != r.lines OR abs(c.revenue - r.revenue) > 1e-6").count() == 0
     assert closed.count() > 0
+
+
+def test_latest_snapshot_equals_running_totals(spark, feed_run):
+    store, _ = feed_run
+    latest = spark.read.parquet(store.path("country_totals")).filter("batch_id = 4").drop("batch_id")
+    assert sorted(map(tuple, latest.collect()), key=str) == \
+        sorted(map(tuple, feed.country_revenue(spark, store).collect()), key=str)
