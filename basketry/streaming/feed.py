@@ -105,6 +105,11 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _wall_clock(value) -> F.Column:
+    """A naive datetime as a ``timestamp_ntz`` literal, free of any time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _larger(a, b):
     """The larger of two optional values."""
     present = [x for x in (a, b) if x is not None]
@@ -190,9 +195,9 @@ class FeedHandler:
             return
         t = self.tables
         close = F.col("window_end") + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
-        closing = close < F.lit(after).cast("timestamp_ntz")
+        closing = close < _wall_clock(after)
         if before is not None:
-            closing = closing & (close >= F.lit(before).cast("timestamp_ntz"))
+            closing = closing & (close >= _wall_clock(before))
         parts = spark.read.parquet(t.path("hourly_parts")).filter(F.col("batch_id") <= batch_id)
         (parts.filter(closing).groupBy("window_start", "window_end")
          .agg(F.sum("lines").alias("lines"), F.sum("revenue").cast("double").alias("revenue"))
@@ -254,9 +259,8 @@ def start_late_quarantine(feed: DataFrame, tables: FeedTables,
               + F.expr(f"INTERVAL {late_after_hours + 1} HOURS"))
     late = (typed.filter(F.col("event_time").isNotNull() & (F.col("arrived_at") > closes))
             .select("feed_id", "InvoiceNo", "CustomerID", "event_time", "arrived_at",
-                    F.floor((F.unix_micros(F.col("arrived_at").cast("timestamp"))
-                             - F.unix_micros(F.col("event_time").cast("timestamp")))
-                            / 1_000_000).cast("bigint").alias("lateness_seconds")))
+                    F.timestamp_diff("SECOND", "event_time", "arrived_at")
+                    .cast("bigint").alias("lateness_seconds")))
     writer = (late.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", tables.late_checkpoint)
               .option("path", tables.path("late_lines")))

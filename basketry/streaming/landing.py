@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketry.sources import landing
 
-LANDING_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
+LANDING_SCHEMA = "path string, modification_time timestamp_ntz, length bigint, content binary"
 
 
 def _join(base: str, *names: str) -> str:
