@@ -401,7 +401,10 @@ def stream_hourly_revenue(spark, tables_dir):
 
 
 def stream_customer_rollup(spark, tables_dir):
-    return feed_stream.customer_rollup_table(spark, _run_feed(spark, tables_dir, ("rollup",)))
+    store = feed_stream.FeedTables(scratch_path(spark, "feed-rollup"))
+    stream = feed_stream.read_feed_stream(spark, tables_dir, "line_feed.parquet")
+    feed_stream.start_rollup_job(stream, store).awaitTermination()
+    return feed_stream.customer_rollup_table(spark, store)
 
 
 def late_line_quarantine(spark, tables_dir):

@@ -60,19 +60,31 @@ def _dominant_country():
     return F.mode("Country", deterministic=True).alias("dominant_country")
 
 
-def customer_rollup(clean: DataFrame) -> DataFrame:
-    """One row per customer with the eleven behavioural measures."""
-    return clean.groupBy("CustomerID").agg(
-        _order_count(),
+def rollup_measures(order_count) -> list:
+    """The eleven roll-up aggregates, in column order, for a given order count.
+
+    Batch jobs count distinct invoices directly; the streaming roll-up
+    passes a sum over first-seen invoices instead, since streaming
+    aggregations cannot count distinct values.
+    """
+    means = _means()
+    return [
+        order_count.alias("order_count"),
         F.sum("Quantity").alias("total_quantity"),
         _total_spend(),
-        *_means()[:2],
+        means[0], means[1],
         _active_months(),
-        *_means()[2:],
+        means[2], means[3],
         _dominant_country(),
         F.min("InvoiceDate").alias("first_purchase"),
         F.max("InvoiceDate").alias("last_purchase"),
-    ).select(*ROLLUP_COLUMNS)
+    ]
+
+
+def customer_rollup(clean: DataFrame) -> DataFrame:
+    """One row per customer with the eleven behavioural measures."""
+    return clean.groupBy("CustomerID").agg(
+        *rollup_measures(F.count_distinct("InvoiceNo"))).select(*ROLLUP_COLUMNS)
 
 
 def customer_distinct_counts(clean: DataFrame) -> DataFrame:

@@ -13,9 +13,12 @@ with arrival, and a line may be delivered again later with a new
    in this batch.  Those first deliveries are appended to the deduplicated
    table and, cleaned, to the clean-lines table.
 3. From the new clean lines the same handler appends partial aggregates
-   per country and per invoice hour (summed when read), and recomputes the
-   roll-up of every customer they touch from all of that customer's clean
-   lines (appended as a change log, latest row per customer wins).
+   per country and per invoice hour (summed when read) and a snapshot of
+   the running totals.
+
+The per-customer roll-up is a second query (:func:`rollup_stream`) whose
+state lives entirely in the state store; each micro-batch appends the
+customers it changed to a change log (latest row per customer wins).
 
 Every write goes to a folder named by the batch id and overwrites it, so
 a batch replayed after a failure rewrites the same files: with the
@@ -40,7 +43,7 @@ from basketry.operators.cleaning import (
     REQUIRED_COLUMNS, RAW_TYPES, has_customer, is_positive, not_cancelled, with_line_features,
 )
 from basketry.operators.cleaning import PARSE_DATE_SQL
-from basketry.operators.rollup import ROLLUP_COLUMNS, ROLLUP_CTE, customer_rollup
+from basketry.operators.rollup import ROLLUP_COLUMNS, ROLLUP_CTE, rollup_measures
 
 FEED_SCHEMA = ("feed_id bigint, arrived_at timestamp_ntz, " +
                ", ".join(f"{c} {t}" for c, t in RAW_TYPES.items()))
@@ -160,12 +163,6 @@ class FeedHandler:
                 self.snapshot(spark, "hourly_parts", "hourly_totals", batch_id,
                               ["window_start", "window_end"])
                 self.emit_closed_windows(spark, batch_id, arrival_hwm, new_arrival_hwm)
-            if "rollup" in self.outputs:
-                ids = clean.select("CustomerID").distinct()
-                history = spark.read.parquet(t.path("clean_lines"))
-                lines = history.join(ids, "CustomerID", "left_semi")
-                (customer_rollup(lines).withColumn("_batch", F.lit(batch_id))
-                 .write.mode("overwrite").parquet(t.batch("rollup_log", batch_id)))
             (spark.createDataFrame([(new_feed_hwm, new_arrival_hwm)],
                                    "feed_hwm bigint, arrival_hwm timestamp_ntz")
              .write.mode("overwrite").parquet(t.batch("_marks", batch_id)))
@@ -237,7 +234,7 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
 
 
 def start_feed_job(feed: DataFrame, tables: FeedTables,
-                   outputs=("country", "hourly", "rollup"), available_now: bool = True,
+                   outputs=("country", "hourly"), available_now: bool = True,
                    query_name: str | None = None) -> StreamingQuery:
     spark = feed.sparkSession
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
@@ -250,6 +247,52 @@ def start_feed_job(feed: DataFrame, tables: FeedTables,
     return writer.start()
 
 
+def rollup_stream(feed: DataFrame) -> DataFrame:
+    """Streaming per-customer roll-up with all state in the state store.
+
+    Lines are deduplicated on the eight columns (first delivery wins; the
+    copies are equal, so which one does not matter), cleaned, and fed twice
+    into one aggregation per customer: every line for the sums, means,
+    months, country counts and dates, and each first-seen (customer,
+    invoice) pair once for the order count.  A micro-batch only touches
+    the state of its own lines, invoices and customers.
+    """
+    typed = normalized(feed).drop("feed_id", "arrived_at")
+    lines = typed.dropDuplicates(list(REQUIRED_COLUMNS))
+    passing = (lines.withColumn("_ts", parse_invoice_date("InvoiceDate"))
+               .filter(has_customer() & F.col("_ts").isNotNull() & not_cancelled()
+                       & is_positive()))
+    clean = with_line_features(passing).withColumn("_invoice", F.lit(0))
+    invoices = clean.dropDuplicates(["CustomerID", "InvoiceNo"]).select(
+        "CustomerID", "InvoiceNo",
+        *[F.lit(None).cast(clean.schema[c].dataType).alias(c)
+          for c in clean.columns if c not in ("CustomerID", "InvoiceNo", "_invoice")],
+        F.lit(1).alias("_invoice"))
+    return (clean.unionByName(invoices).groupBy("CustomerID")
+            .agg(*rollup_measures(F.sum("_invoice").cast("bigint"))))
+
+
+class RollupHandler:
+    """Appends the updated customers of each micro-batch to the roll-up log."""
+
+    def __init__(self, tables: FeedTables):
+        self.tables = tables
+
+    def __call__(self, updated: DataFrame, batch_id: int) -> None:
+        (updated.select(*ROLLUP_COLUMNS).withColumn("_batch", F.lit(batch_id))
+         .write.mode("overwrite").parquet(self.tables.batch("rollup_log", batch_id)))
+
+
+def start_rollup_job(feed: DataFrame, tables: FeedTables,
+                     available_now: bool = True) -> StreamingQuery:
+    feed.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    writer = (rollup_stream(feed).writeStream.outputMode("update")
+              .foreachBatch(RollupHandler(tables))
+              .option("checkpointLocation", tables.path("_checkpoints", "rollup")))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
 def start_late_quarantine(feed: DataFrame, tables: FeedTables,
                           late_after_hours: int = LATE_AFTER_HOURS,
                           available_now: bool = True) -> StreamingQuery:

@@ -38,6 +38,8 @@ def feed_run(spark, small_dir, tmp_path_factory):
             os.link(p, os.path.join(incoming, os.path.basename(p)))
         stream = feed.read_feed_stream(spark, incoming, max_files_per_trigger=1)
         feed.start_feed_job(stream, store).awaitTermination()
+        feed.start_rollup_job(feed.read_feed_stream(spark, incoming, max_files_per_trigger=1),
+                              store).awaitTermination()
         feed.start_late_quarantine(feed.read_feed_stream(spark, incoming), late).awaitTermination()
     return store, late
 
