@@ -173,13 +173,18 @@ class FeedHandler:
                  keys: list[str]) -> None:
         """Writes the running totals as of this batch (one row per key).
 
-        The per-batch partial sums are the source of truth; this snapshot
-        is the "current table" view, replaced batch by batch.
+        The totals of batch ``N`` are those of batch ``N - 1`` plus this
+        batch's partial sums, so each batch reads one snapshot, not the
+        whole history.  The per-batch partial sums remain the source of
+        truth the tables are read from.
         """
         t = self.tables
-        totals = (spark.read.parquet(t.path(parts)).filter(F.col("batch_id") <= batch_id)
-                  .groupBy(*keys).agg(F.sum("lines").alias("lines"),
-                                      F.sum("revenue").cast("double").alias("revenue")))
+        current = spark.read.parquet(t.batch(parts, batch_id))
+        if batch_id > 0:
+            current = current.unionByName(spark.read.parquet(t.batch(table, batch_id - 1))
+                                          .select(*current.columns))
+        totals = current.groupBy(*keys).agg(F.sum("lines").alias("lines"),
+                                            F.sum("revenue").alias("revenue"))
         totals.write.mode("overwrite").parquet(t.batch(table, batch_id))
 
     def emit_closed_windows(self, spark: SparkSession, batch_id: int, before, after) -> None:
@@ -190,15 +195,13 @@ class FeedHandler:
         """
         if after is None:
             return
-        t = self.tables
         close = F.col("window_end") + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
         closing = close < _wall_clock(after)
         if before is not None:
             closing = closing & (close >= _wall_clock(before))
-        parts = spark.read.parquet(t.path("hourly_parts")).filter(F.col("batch_id") <= batch_id)
-        (parts.filter(closing).groupBy("window_start", "window_end")
-         .agg(F.sum("lines").alias("lines"), F.sum("revenue").cast("double").alias("revenue"))
-         .write.mode("overwrite").parquet(t.batch("hourly_closed", batch_id)))
+        totals = spark.read.parquet(self.tables.batch("hourly_totals", batch_id))
+        (totals.filter(closing).withColumn("revenue", F.col("revenue").cast("double"))
+         .write.mode("overwrite").parquet(self.tables.batch("hourly_closed", batch_id)))
 
 
 def clean_feed_lines(firsts: DataFrame) -> DataFrame:

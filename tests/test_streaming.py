@@ -103,6 +103,7 @@ def test_closed_windows_are_final(spark, feed_run):
 
 def test_latest_snapshot_equals_running_totals(spark, feed_run):
     store, _ = feed_run
-    latest = spark.read.parquet(store.path("country_totals")).filter("batch_id = 4").drop("batch_id")
+    latest = (spark.read.parquet(store.path("country_totals")).filter("batch_id = 4")
+              .selectExpr("Country", "lines", "CAST(revenue AS DOUBLE) AS revenue"))
     assert sorted(map(tuple, latest.collect()), key=str) == \
         sorted(map(tuple, feed.country_revenue(spark, store).collect()), key=str)
