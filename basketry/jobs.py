@@ -316,11 +316,10 @@ def insight_reports(spark, tables_dir):
 
 
 def cluster_report(spark, tables_dir):
+    """The chain's cluster report (written as ``clusters.txt``), as lines."""
     out = scratch_path(spark, "cluster-report")
     clustered = segmentation.run_segmentation(_lines(spark, tables_dir), out).clustered
-    lines = reports.cluster_report_lines(clustered)
-    sinks.write_text_lines(lines, f"{out}/clusters.txt")
-    return lines
+    return reports.cluster_report_lines(clustered)
 
 
 # ------------------------------------------------------------ landed files

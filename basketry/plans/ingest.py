@@ -13,20 +13,16 @@ Outputs are overwritten as a whole, so a rerun loads each file once.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+from basketry.paths import join_path
 from basketry.sources import landing
 from basketry.sources.sinks import write_parquet
 
 
-def _join(base: str, name: str) -> str:
-    return f"{base.rstrip('/')}/{name}" if "://" in base else os.path.join(base, name)
-
-
 @dataclass(frozen=True)
 class IngestOutputs:
     lines: DataFrame
@@ -39,7 +35,7 @@ def run_ingest(files: DataFrame, out_dir: str) -> IngestOutputs:
     spark = files.sparkSession
     decoded = landing.decode_landing_files(files).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        paths = {name: _join(out_dir, f"{name}.parquet")
+        paths = {name: join_path(out_dir, f"{name}.parquet")
                  for name in ("raw_lines", "rejected_files", "dataset_profile",
                               "missing_columns")}
         write_parquet(landing.loaded_lines(decoded), paths["raw_lines"])

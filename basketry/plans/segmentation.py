@@ -15,7 +15,6 @@ every output.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,15 +23,12 @@ from pyspark.sql import functions as F
 from basketry.operators.cleaning import require_columns
 from basketry.operators.clustering import ClusterFit, fit_kmeans, with_clusters
 from basketry.operators.reduction import FeatureModel, explained_variance_frame
+from basketry.paths import join_path
 from basketry.plans.features import CUSTOMER_COLUMNS, build_customer_features
 from basketry.plans.reports import cluster_report_lines, insight_report_lines
 from basketry.sources.sinks import write_csv, write_parquet, write_text_lines
 
 
-def _join(base: str, name: str) -> str:
-    return f"{base.rstrip('/')}/{name}" if "://" in base else os.path.join(base, name)
-
-
 @dataclass(frozen=True)
 class FeatureOutputs:
     customers: DataFrame
@@ -45,12 +41,12 @@ def run_customer_features(lines: DataFrame, out_dir: str) -> FeatureOutputs:
     spark = lines.sparkSession
     require_columns(lines)
     features = build_customer_features(lines)
-    table_path = _join(out_dir, "customer_features.parquet")
+    table_path = join_path(out_dir, "customer_features.parquet")
     write_parquet(features.table, table_path)
     customers = spark.read.parquet(table_path).select(*CUSTOMER_COLUMNS)
-    write_csv(customers, _join(out_dir, "data_preprocessed.csv"))
+    write_csv(customers, join_path(out_dir, "data_preprocessed.csv"))
     ratios = explained_variance_frame(spark, features.model)
-    write_parquet(ratios, _join(out_dir, "explained_variance.parquet"))
+    write_parquet(ratios, join_path(out_dir, "explained_variance.parquet"))
     return FeatureOutputs(customers, features.model, ratios)
 
 
@@ -67,22 +63,22 @@ def run_segmentation(lines: DataFrame, out_dir: str, k: int = 3) -> Segmentation
     prepared = run_customer_features(lines, out_dir)
     customers = prepared.customers
     fit = fit_kmeans(customers, k=k)
-    clustered_path = _join(out_dir, "clustered_customers.parquet")
+    clustered_path = join_path(out_dir, "clustered_customers.parquet")
     write_parquet(with_clusters(customers, fit), clustered_path)
     clustered = spark.read.parquet(clustered_path).select(*CUSTOMER_COLUMNS, "cluster")
-    write_csv(clustered, _join(out_dir, "clustered_customers.csv"))
+    write_csv(clustered, join_path(out_dir, "clustered_customers.csv"))
     write_insight_reports(customers, out_dir)
-    write_text_lines(cluster_report_lines(clustered, k), _join(out_dir, "clusters.txt"))
+    write_text_lines(cluster_report_lines(clustered, k), join_path(out_dir, "clusters.txt"))
     return SegmentationOutputs(customers, clustered, fit, prepared.explained_variance)
 
 
 def write_insight_reports(customers: DataFrame, out_dir: str) -> DataFrame:
     """Writes ``insight1.txt`` .. ``insight3.txt``; returns all report lines."""
     spark = customers.sparkSession
-    lines_path = _join(out_dir, "insight_lines.parquet")
+    lines_path = join_path(out_dir, "insight_lines.parquet")
     write_parquet(insight_report_lines(customers), lines_path)
     lines = spark.read.parquet(lines_path)
     for report in (1, 2, 3):
         write_text_lines(lines.filter(F.col("report") == report),
-                         _join(out_dir, f"insight{report}.txt"))
+                         join_path(out_dir, f"insight{report}.txt"))
     return lines

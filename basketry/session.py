@@ -8,12 +8,13 @@ sets one itself when the session runs in local mode and none is configured.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+from basketry.paths import join_path
+
 
 def build_session(master: str = "local[*]", app_name: str = "basketry",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
@@ -63,6 +64,4 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder."""
-    base = checkpoint_dir(spark)
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex}") if "://" not in base \
-        else f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return join_path(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")

@@ -30,7 +30,6 @@ listed by a second, stateless query appending to a file sink.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -38,11 +37,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from basketry.paths import join_path
 from basketry.functions import exact_line_total, nan_to_null, parse_invoice_date
 from basketry.operators.cleaning import (
-    REQUIRED_COLUMNS, RAW_TYPES, has_customer, is_positive, not_cancelled, with_line_features,
+    PARSE_DATE_SQL, RAW_TYPES, REQUIRED_COLUMNS, has_customer, is_positive, not_cancelled,
+    with_line_features,
 )
-from basketry.operators.cleaning import PARSE_DATE_SQL
 from basketry.operators.rollup import ROLLUP_COLUMNS, ROLLUP_CTE, rollup_measures
 
 FEED_SCHEMA = ("feed_id bigint, arrived_at timestamp_ntz, " +
@@ -52,12 +52,6 @@ LATE_AFTER_HOURS = 48
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _join(base: str, *names: str) -> str:
-    if "://" in base:
-        return "/".join([base.rstrip("/"), *names])
-    return os.path.join(base, *names)
-
-
 def read_feed_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """The feed folder as a stream of Parquet files, oldest first."""
@@ -84,7 +78,7 @@ class FeedTables:
     root: str
 
     def path(self, *names: str) -> str:
-        return _join(self.root, *names)
+        return join_path(self.root, *names)
 
     @property
     def checkpoint(self) -> str:

@@ -10,21 +10,17 @@ after a restart every file is still loaded exactly once.
 
 from __future__ import annotations
 
-import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from basketry.paths import join_path
 from basketry.sources import landing
 
 LANDING_SCHEMA = "path string, modification_time timestamp_ntz, length bigint, content binary"
 
 
-def _join(base: str, *names: str) -> str:
-    return "/".join([base.rstrip("/"), *names]) if "://" in base else os.path.join(base, *names)
-
-
 def read_landing_table_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                               max_files_per_trigger: int | None = None) -> DataFrame:
     reader = (spark.readStream.schema(LANDING_SCHEMA).option("pathGlobFilter", file_glob)
@@ -52,23 +48,23 @@ class LandingHandler:
         decoded = landing.decode_landing_files(files).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             (landing.loaded_lines(decoded).write.mode("overwrite")
-             .parquet(_join(self.root, "raw_lines", f"batch_id={batch_id}")))
+             .parquet(join_path(self.root, "raw_lines", f"batch_id={batch_id}")))
             (landing.rejected_files(decoded).write.mode("overwrite")
-             .parquet(_join(self.root, "rejected_files", f"batch_id={batch_id}")))
+             .parquet(join_path(self.root, "rejected_files", f"batch_id={batch_id}")))
         finally:
             decoded.unpersist()
 
 
 def start_landing_ingest(files: DataFrame, root: str, available_now: bool = True) -> StreamingQuery:
     writer = (files.writeStream.foreachBatch(LandingHandler(root))
-              .option("checkpointLocation", _join(root, "_checkpoints", "landing")))
+              .option("checkpointLocation", join_path(root, "_checkpoints", "landing")))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def raw_lines(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(_join(root, "raw_lines")).drop("batch_id")
+    return spark.read.parquet(join_path(root, "raw_lines")).drop("batch_id")
 
 
 def rejected(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(_join(root, "rejected_files")).drop("batch_id")
+    return spark.read.parquet(join_path(root, "rejected_files")).drop("batch_id")

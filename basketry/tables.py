@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
+from basketry.paths import join_path
+
 
 def table_path(folder: str, name: str) -> str:
-    return os.path.join(folder, f"{name}.parquet") if "://" not in folder \
-        else f"{folder.rstrip('/')}/{name}.parquet"
+    return join_path(folder, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
