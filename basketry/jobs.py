@@ -16,7 +16,8 @@ from basketry import tables
 from basketry.operators import cleaning, distributions, ranking, rollup, sketches, summaries
 from basketry.operators.clustering import fit_kmeans, with_clusters
 from basketry.operators.reduction import (
-    SCALED_FEATURES, explained_variance_frame, fit_feature_model, loadings_frame,
+    SCALED_FEATURES, explained_variance_frame, fit_feature_model, loadings_frame, with_scaled,
+    with_scores,
 )
 from basketry.plans import features as feature_plan
 from basketry.plans import refresh, reports, segmentation
@@ -46,12 +47,15 @@ def _banded(spark: SparkSession, d: str) -> DataFrame:
     return ranking.with_segments(_profiles(spark, d))
 
 
-def _features(spark: SparkSession, d: str) -> feature_plan.CustomerFeatures:
-    return feature_plan.build_customer_features(_lines(spark, d))
+def _scored(spark: SparkSession, d: str) -> DataFrame:
+    """Profiles with z-scores and principal scores (no bands)."""
+    profiles = _profiles(spark, d)
+    model = fit_feature_model(profiles)
+    return profiles.transform(with_scaled, model).transform(with_scores, model)
 
 
 def _clustered(spark: SparkSession, d: str) -> DataFrame:
-    table = _features(spark, d).table.checkpoint(eager=True)
+    table = _scored(spark, d).checkpoint(eager=True)
     return with_clusters(table, fit_kmeans(table))
 
 
@@ -266,7 +270,7 @@ def order_count_outliers(spark, tables_dir):
 # ---------------------------------------------------------------- reduction
 
 def standardize_features(spark, tables_dir):
-    return _features(spark, tables_dir).table.select("CustomerID", *SCALED_FEATURES)
+    return _scored(spark, tables_dir).select("CustomerID", *SCALED_FEATURES)
 
 
 def pca_loadings(spark, tables_dir):
@@ -275,7 +279,7 @@ def pca_loadings(spark, tables_dir):
 
 
 def pca_scores(spark, tables_dir):
-    return _features(spark, tables_dir).table.select("CustomerID", "pca_1", "pca_2", "pca_3")
+    return _scored(spark, tables_dir).select("CustomerID", "pca_1", "pca_2", "pca_3")
 
 
 def pca_explained_variance(spark, tables_dir):
