@@ -118,10 +118,14 @@ def reference_date(clean: DataFrame) -> DataFrame:
 def with_lifecycle(customers: DataFrame) -> DataFrame:
     """Adds lifespan and recency in whole days.
 
-    The reference time is the latest ``last_purchase`` over all customers,
-    attached as a scalar subquery (one value, computed once).
+    The reference time is the latest ``last_purchase`` over all customers.
+    It is computed once (one small aggregation) and attached as a
+    wall-clock literal, so the many jobs that read the customer table do
+    not each evaluate it again.
     """
-    ref = customers.agg(F.max("last_purchase")).scalar()
+    latest = customers.agg(F.max("last_purchase").alias("r")).first()["r"]
+    ref = (F.lit(latest.isoformat(sep=" ")).cast("timestamp_ntz") if latest is not None
+           else F.lit(None).cast("timestamp_ntz"))
     return (customers
             .withColumn("customer_lifespan_days",
                         whole_days_between("first_purchase", "last_purchase"))
