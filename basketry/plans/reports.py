@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions import round_half_even
 from basketry.operators import summaries
+from basketry.operators.ranking import BANDED_CTE
 
 def _money(c: Column | str) -> Column:
     return F.format_string("%.2f", round_half_even(c, 2))
@@ -84,3 +85,58 @@ def cluster_report_lines(clustered: DataFrame, k: int = 3) -> DataFrame:
                         F.format_string("Cluster %d: %d customers", "cluster", "customers")
                         .alias("line"))
     return title.unionByName(rows).select(F.col("line_no").cast("int"), "line")
+
+
+# ------------------------------------------------------- reference SQL
+# DuckDB SQL stating the report lines (view ``invoice_lines``).
+
+INSIGHT_REPORTS_SQL = "WITH " + BANDED_CTE + """,
+base AS (
+  SELECT COUNT(*) AS n, AVG(total_spend) AS avg_spend, median(order_count) AS med,
+         SUM(CAST(total_spend AS DECIMAL(38,6))) AS total FROM banded),
+top10 AS (
+  SELECT SUM(CAST(total_spend AS DECIMAL(38,6))) AS top FROM
+    (SELECT total_spend FROM banded ORDER BY total_spend DESC, CustomerID LIMIT 10)),
+countries AS (
+  SELECT dominant_country, COUNT(*) AS customers,
+         CAST(SUM(CAST(total_spend AS DECIMAL(38,6))) AS DOUBLE) AS revenue
+  FROM banded WHERE dominant_country IS NOT NULL GROUP BY 1),
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY customers DESC, revenue DESC, dominant_country) AS pos
+  FROM countries),
+segments AS (
+  SELECT spend_segment, AVG(total_spend) AS avg_spend FROM banded GROUP BY 1
+  ORDER BY avg_spend DESC, spend_segment LIMIT 1),
+behaviour AS (
+  SELECT row_number() OVER (ORDER BY frequency_segment) AS pos, frequency_segment,
+         round_even(AVG(order_count), 2) AS o, round_even(AVG(recency_days), 2) AS r
+  FROM banded GROUP BY frequency_segment),
+lines AS (
+  SELECT 1 AS report, 1 AS line_no, 'Customer base summary' AS line
+  UNION ALL SELECT 1, 2, printf('- Total customers after preprocessing: %d', n) FROM base
+  UNION ALL SELECT 1, 3, printf('- Average customer spend: %.2f', round_even(avg_spend, 2))
+    FROM base
+  UNION ALL SELECT 1, 4, printf('- Median number of orders per customer: %.0f',
+                                round_even(med, 0)) FROM base
+  UNION ALL SELECT 1, 5, printf('- Top 10 customers contribute %.2f%% of total spend.',
+    round_even(CAST(top AS DOUBLE) * 100.0 / CAST(total AS DOUBLE), 2)) FROM base, top10
+  UNION ALL SELECT 2, 1, 'Country concentration'
+  UNION ALL SELECT 2, 2, printf('- The largest customer base comes from %s.', dominant_country)
+    FROM ranked WHERE pos = 1
+  UNION ALL SELECT 2, 3, printf('- Customers in this country: %d', customers)
+    FROM ranked WHERE pos = 1
+  UNION ALL SELECT 2, 4, printf('- Revenue generated by this country: %.2f',
+                                round_even(revenue, 2)) FROM ranked WHERE pos = 1
+  UNION ALL SELECT 2, 5, ''
+  UNION ALL SELECT 2, 6, 'Top 5 countries by customer count and revenue:'
+  UNION ALL SELECT 2, 6 + pos, printf('%s: %d customers, revenue %.2f', dominant_country,
+                                      customers, round_even(revenue, 2))
+    FROM ranked WHERE pos <= 5
+  UNION ALL SELECT 3, 1, 'Segment behavior'
+  UNION ALL SELECT 3, 2, printf('- The highest-value spend segment is: %s.', spend_segment)
+    FROM segments
+  UNION ALL SELECT 3, 3, ''
+  UNION ALL SELECT 3, 4, 'Average order behavior by frequency segment:'
+  UNION ALL SELECT 3, 4 + pos, printf('%s: avg_orders %.2f, avg_recency %.2f',
+                                      frequency_segment, o, r) FROM behaviour)
+SELECT CAST(report AS INT) AS report, CAST(line_no AS INT) AS line_no, line FROM lines"""
