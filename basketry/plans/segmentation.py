@@ -15,6 +15,7 @@ every output.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -59,16 +60,23 @@ class SegmentationOutputs:
 
 
 def run_segmentation(lines: DataFrame, out_dir: str, k: int = 3) -> SegmentationOutputs:
+    """The whole chain with every output written under ``out_dir``.
+
+    The insight reports depend only on the customer table, so they are
+    written by a concurrent job while K-Means fits.
+    """
     spark = lines.sparkSession
     prepared = run_customer_features(lines, out_dir)
     customers = prepared.customers
-    fit = fit_kmeans(customers, k=k)
-    clustered_path = join_path(out_dir, "clustered_customers.parquet")
-    write_parquet(with_clusters(customers, fit), clustered_path)
-    clustered = spark.read.parquet(clustered_path).select(*CUSTOMER_COLUMNS, "cluster")
-    write_csv(clustered, join_path(out_dir, "clustered_customers.csv"))
-    write_insight_reports(customers, out_dir)
-    write_text_lines(cluster_report_lines(clustered, k), join_path(out_dir, "clusters.txt"))
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        reports_done = pool.submit(write_insight_reports, customers, out_dir)
+        fit = fit_kmeans(customers, k=k)
+        clustered_path = join_path(out_dir, "clustered_customers.parquet")
+        write_parquet(with_clusters(customers, fit), clustered_path)
+        clustered = spark.read.parquet(clustered_path).select(*CUSTOMER_COLUMNS, "cluster")
+        write_csv(clustered, join_path(out_dir, "clustered_customers.csv"))
+        write_text_lines(cluster_report_lines(clustered, k), join_path(out_dir, "clusters.txt"))
+        reports_done.result()
     return SegmentationOutputs(customers, clustered, fit, prepared.explained_variance)
 
 
