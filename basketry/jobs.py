@@ -62,48 +62,59 @@ def _clustered(spark: SparkSession, d: str) -> DataFrame:
 # ---------------------------------------------------------------- cleaning
 
 def drop_duplicate_lines(spark, tables_dir):
+    """Raw lines with exact repeats (all eight columns, NaN as null) removed."""
     return cleaning.drop_duplicate_lines(_lines(spark, tables_dir))
 
 
 def fill_description(spark, tables_dir):
+    """De-duplicated raw lines with a missing description set to the placeholder."""
     return cleaning.fill_description(_lines(spark, tables_dir))
 
 
 def drop_missing_customer(spark, tables_dir):
+    """Raw lines that carry a customer number, repeats kept."""
     return cleaning.drop_missing_customer(_lines(spark, tables_dir))
 
 
 def parse_invoice_date(spark, tables_dir):
+    """Every distinct invoice-date text with the wall-clock time it reads as, or null."""
     return cleaning.parse_invoice_dates(_lines(spark, tables_dir))
 
 
 def drop_invalid_dates(spark, tables_dir):
+    """Raw lines whose invoice date can be read, with the parsed time."""
     return cleaning.drop_invalid_dates(_lines(spark, tables_dir))
 
 
 def drop_cancellations(spark, tables_dir):
+    """Raw lines that are not cancellations (no upper-case C prefix)."""
     return cleaning.drop_cancellations(_lines(spark, tables_dir))
 
 
 def keep_positive_lines(spark, tables_dir):
+    """Raw lines with a positive quantity and a positive unit price."""
     return cleaning.keep_positive_lines(_lines(spark, tables_dir))
 
 
 def clean_transactions(spark, tables_dir):
+    """Fully cleaned lines with line revenue, month, hour and weekend flag."""
     return _clean(spark, tables_dir)
 
 
 def cleaning_funnel(spark, tables_dir):
+    """How many raw lines remain after each cleaning step."""
     return cleaning.cleaning_funnel(_lines(spark, tables_dir))
 
 
 def rejected_lines(spark, tables_dir):
+    """Every raw line cleaning removes, with the first rule it fails (written)."""
     out = scratch_path(spark, "rejected-lines")
     sinks.write_parquet(cleaning.rejected_lines(_lines(spark, tables_dir)), out)
     return spark.read.parquet(out)
 
 
 def raw_snapshot_csv(spark, tables_dir):
+    """The raw lines after a round trip through a headed CSV snapshot."""
     out = scratch_path(spark, "raw-snapshot")
     sinks.write_csv(_lines(spark, tables_dir).select(*cleaning.REQUIRED_COLUMNS), out)
     back = sinks.read_csv_strings(spark, out, cleaning.REQUIRED_COLUMNS)
@@ -115,34 +126,42 @@ def raw_snapshot_csv(spark, tables_dir):
 # ------------------------------------------------------------------ roll-up
 
 def customer_rollup(spark, tables_dir):
+    """One behavioural row per customer: the eleven roll-up measures."""
     return rollup.customer_rollup(_clean(spark, tables_dir))
 
 
 def customer_distinct_counts(spark, tables_dir):
+    """Distinct invoices and distinct months of the year per customer."""
     return rollup.customer_distinct_counts(_clean(spark, tables_dir))
 
 
 def customer_totals(spark, tables_dir):
+    """Units and exact spend per customer."""
     return rollup.customer_totals(_clean(spark, tables_dir))
 
 
 def customer_means(spark, tables_dir):
+    """Per-line means of price, quantity, hour and weekend flag per customer."""
     return rollup.customer_means(_clean(spark, tables_dir))
 
 
 def dominant_country(spark, tables_dir):
+    """The country on most of each customer's lines."""
     return rollup.dominant_country(_clean(spark, tables_dir))
 
 
 def purchase_bounds(spark, tables_dir):
+    """First and last purchase time per customer."""
     return rollup.purchase_bounds(_clean(spark, tables_dir))
 
 
 def reference_date(spark, tables_dir):
+    """The latest clean purchase, the point recency is measured from."""
     return rollup.reference_date(_clean(spark, tables_dir))
 
 
 def customer_lifecycle(spark, tables_dir):
+    """Lifespan and recency of each customer in whole days."""
     return _profiles(spark, tables_dir).select(
         "CustomerID", "customer_lifespan_days", "recency_days")
 
@@ -150,38 +169,47 @@ def customer_lifecycle(spark, tables_dir):
 # --------------------------------------------------------------- summaries
 
 def customer_base_summary(spark, tables_dir):
+    """Customer count, mean spend and median order count."""
     return summaries.customer_base_summary(_profiles(spark, tables_dir))
 
 
 def country_summary(spark, tables_dir):
+    """Customers and revenue per dominant country."""
     return summaries.country_summary(_profiles(spark, tables_dir))
 
 
 def top_countries(spark, tables_dir):
+    """The five countries with most customers, revenue breaking ties."""
     return summaries.top_countries(_profiles(spark, tables_dir))
 
 
 def leading_country(spark, tables_dir):
+    """The country with the largest customer base, with its revenue."""
     return summaries.leading_country(_profiles(spark, tables_dir))
 
 
 def top_countries_by_customers(spark, tables_dir):
+    """The ten countries with most customers, the home market flagged."""
     return summaries.top_countries_by_customers(_profiles(spark, tables_dir))
 
 
 def top_customer_share(spark, tables_dir):
+    """Percentage of all spend made by the ten biggest spenders."""
     return summaries.top_customer_share(_profiles(spark, tables_dir))
 
 
 def spend_segment_summary(spark, tables_dir):
+    """Customers and mean spend per spend band."""
     return summaries.spend_segment_summary(_spend_banded(spark, tables_dir))
 
 
 def highest_spend_segment(spark, tables_dir):
+    """The spend band with the highest mean spend."""
     return summaries.highest_spend_segment(_spend_banded(spark, tables_dir))
 
 
 def frequency_behavior(spark, tables_dir):
+    """Rounded mean orders and recency per frequency band."""
     profiles = _profiles(spark, tables_dir)
     banded = ranking.with_quantile_band(profiles, "order_count", "frequency_segment",
                                         ranking.FREQUENCY_LABELS)
@@ -189,26 +217,32 @@ def frequency_behavior(spark, tables_dir):
 
 
 def rfm_cell_counts(spark, tables_dir):
+    """Customers and mean spend per spend / frequency / recency combination."""
     return summaries.rfm_cell_counts(_banded(spark, tables_dir))
 
 
 def segment_country_mix(spark, tables_dir):
+    """Customers and revenue per dominant country and spend band."""
     return summaries.segment_country_mix(_spend_banded(spark, tables_dir))
 
 
 def monthly_revenue(spark, tables_dir):
+    """Lines, invoices, customers and revenue per calendar month."""
     return summaries.monthly_revenue(_clean(spark, tables_dir))
 
 
 def customer_cohorts(spark, tables_dir):
+    """Customers and revenue by month of first purchase and months since."""
     return summaries.customer_cohorts(_clean(spark, tables_dir))
 
 
 def country_month_revenue(spark, tables_dir):
+    """Lines, customers and revenue per country and calendar month."""
     return summaries.country_month_revenue(_clean(spark, tables_dir))
 
 
 def hour_weekend_profile(spark, tables_dir):
+    """Lines and revenue per hour of day, weekdays and weekends apart."""
     return summaries.hour_weekend_profile(_clean(spark, tables_dir))
 
 
@@ -220,20 +254,24 @@ def _spend_banded(spark, d):
 
 
 def spend_rank(spark, tables_dir):
+    """Each customer's unique rank by total spend."""
     return ranking.spend_rank(_profiles(spark, tables_dir))
 
 
 def spend_segment(spark, tables_dir):
+    """Each customer's spend band (Low, Medium, High)."""
     return _spend_banded(spark, tables_dir).select("CustomerID", "spend_segment")
 
 
 def frequency_segment(spark, tables_dir):
+    """Each customer's order-frequency band (Rare, Regular, Frequent)."""
     return ranking.with_quantile_band(
         _profiles(spark, tables_dir), "order_count", "frequency_segment",
         ranking.FREQUENCY_LABELS).select("CustomerID", "frequency_segment")
 
 
 def recency_segment(spark, tables_dir):
+    """Each customer's recency band (Fresh, Active, Dormant)."""
     return ranking.with_quantile_band(
         _profiles(spark, tables_dir), "recency_days", "recency_segment",
         ranking.RECENCY_LABELS).select("CustomerID", "recency_segment")
@@ -242,47 +280,57 @@ def recency_segment(spark, tables_dir):
 # ----------------------------------------------------------- approximations
 
 def approx_median_orders(spark, tables_dir):
+    """Median order count from a mergeable quantile summary."""
     return sketches.approx_median(_profiles(spark, tables_dir))
 
 
 def approx_spend_deciles(spark, tables_dir):
+    """Spend deciles from a mergeable quantile summary."""
     return sketches.approx_deciles(_profiles(spark, tables_dir))
 
 
 def approx_customers_by_country(spark, tables_dir):
+    """Distinct customers per country from HyperLogLog sketches."""
     return sketches.approx_distinct_by(_clean(spark, tables_dir))
 
 
 # ------------------------------------------------------------ distributions
 
 def spend_histogram(spark, tables_dir):
+    """Customers in forty equal-width spend bins, empty bins included."""
     return distributions.spend_histogram(_profiles(spark, tables_dir))
 
 
 def order_count_box(spark, tables_dir):
+    """Box-plot statistics of order count per spend band."""
     return distributions.order_count_box(_spend_banded(spark, tables_dir))
 
 
 def order_count_outliers(spark, tables_dir):
+    """Customers beyond the box-plot whiskers of their spend band."""
     return distributions.order_count_outliers(_spend_banded(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- reduction
 
 def standardize_features(spark, tables_dir):
+    """Population z-scores of the ten behavioural features."""
     return _scored(spark, tables_dir).select("CustomerID", *SCALED_FEATURES)
 
 
 def pca_loadings(spark, tables_dir):
+    """The three leading principal axes of the z-scores, sign-fixed."""
     model = fit_feature_model(_profiles(spark, tables_dir))
     return loadings_frame(spark, model)
 
 
 def pca_scores(spark, tables_dir):
+    """Each customer's three principal scores."""
     return _scored(spark, tables_dir).select("CustomerID", "pca_1", "pca_2", "pca_3")
 
 
 def pca_explained_variance(spark, tables_dir):
+    """Share of variance carried by each of the three components."""
     model = fit_feature_model(_profiles(spark, tables_dir))
     return explained_variance_frame(spark, model)
 
@@ -290,30 +338,36 @@ def pca_explained_variance(spark, tables_dir):
 # --------------------------------------------------------------- clustering
 
 def kmeans_clusters(spark, tables_dir):
+    """Each customer's K-Means cluster (best of ten seeds, 0 is largest)."""
     return _clustered(spark, tables_dir).select("CustomerID", "cluster")
 
 
 def cluster_sizes(spark, tables_dir):
+    """Customers per cluster."""
     return summaries.cluster_sizes(_clustered(spark, tables_dir))
 
 
 def cluster_profiles(spark, tables_dir):
+    """Size, centre and mean spend, orders and recency per cluster."""
     return summaries.cluster_profiles(_clustered(spark, tables_dir))
 
 
 # --------------------------------------------------------- end-to-end jobs
 
 def customer_features(spark, tables_dir):
+    """The 28-column customer table (written as CSV with the model figures)."""
     out = scratch_path(spark, "customer-features")
     return segmentation.run_customer_features(_lines(spark, tables_dir), out).customers
 
 
 def segment_customers(spark, tables_dir):
+    """The clustered customer table, with every output of the chain written."""
     out = scratch_path(spark, "segmentation")
     return segmentation.run_segmentation(_lines(spark, tables_dir), out).clustered
 
 
 def insight_reports(spark, tables_dir):
+    """The three insight reports as numbered lines (also written as text)."""
     out = scratch_path(spark, "insights")
     customers = segmentation.run_customer_features(_lines(spark, tables_dir), out).customers
     return segmentation.write_insight_reports(customers, out)
@@ -333,47 +387,58 @@ def _landing(spark, d):
 
 
 def read_dataset(spark, tables_dir):
+    """The reader each landed file's extension selects, or an error."""
     return landing.read_dataset(_landing(spark, tables_dir))
 
 
 def scan_csv(spark, tables_dir):
+    """Typed rows of every landed CSV file."""
     return landing.scan_reader(_landing(spark, tables_dir), "csv")
 
 
 def scan_tsv(spark, tables_dir):
+    """Typed rows of every landed TSV file."""
     return landing.scan_reader(_landing(spark, tables_dir), "tsv")
 
 
 def scan_json(spark, tables_dir):
+    """Typed rows of every landed JSON file, either layout."""
     return landing.scan_reader(_landing(spark, tables_dir), "json")
 
 
 def scan_xlsx(spark, tables_dir):
+    """Typed rows of the first sheet of every landed workbook."""
     return landing.scan_reader(_landing(spark, tables_dir), "excel")
 
 
 def zip_select_member(spark, tables_dir):
+    """The member each landed archive would load, and how many qualified."""
     return landing.zip_select_member(_landing(spark, tables_dir))
 
 
 def scan_zip(spark, tables_dir):
+    """Typed rows of each archive's chosen member."""
     return landing.scan_zip(_landing(spark, tables_dir))
 
 
 def dataset_profile(spark, tables_dir):
+    """Rows and header width of every source that decodes."""
     return landing.dataset_profile(landing.decode_landing_files(_landing(spark, tables_dir)))
 
 
 def require_columns(spark, tables_dir):
+    """Sources lacking required column names, with the names missing."""
     return landing.require_columns_report(
         landing.decode_landing_files(_landing(spark, tables_dir)))
 
 
 def rejected_files(spark, tables_dir):
+    """Landed files that load nothing, with the reason."""
     return landing.rejected_files(landing.decode_landing_files(_landing(spark, tables_dir)))
 
 
 def ingest_landing_files(spark, tables_dir):
+    """All loadable landed rows with provenance (outputs written)."""
     out = scratch_path(spark, "ingest")
     return run_ingest(_landing(spark, tables_dir), out).lines
 
@@ -388,22 +453,27 @@ def _run_feed(spark, tables_dir, outputs=()) -> feed_stream.FeedTables:
 
 
 def stream_dedup_deliveries(spark, tables_dir):
+    """First delivery of each distinct feed line, from the stream."""
     return feed_stream.deduplicated(spark, _run_feed(spark, tables_dir))
 
 
 def stream_clean_lines(spark, tables_dir):
+    """Cleaned first deliveries of the feed, from the stream."""
     return feed_stream.clean_lines(spark, _run_feed(spark, tables_dir))
 
 
 def stream_country_revenue(spark, tables_dir):
+    """Running lines and revenue per country over the clean feed."""
     return feed_stream.country_revenue(spark, _run_feed(spark, tables_dir, ("country",)))
 
 
 def stream_hourly_revenue(spark, tables_dir):
+    """Revenue per invoice hour, lines at most 48 hours late."""
     return feed_stream.hourly_revenue(spark, _run_feed(spark, tables_dir, ("hourly",)))
 
 
 def stream_customer_rollup(spark, tables_dir):
+    """The live per-customer roll-up kept by the stream."""
     store = feed_stream.FeedTables(scratch_path(spark, "feed-rollup"))
     stream = feed_stream.read_feed_stream(spark, tables_dir, "line_feed.parquet")
     feed_stream.start_rollup_job(stream, store).awaitTermination()
@@ -411,6 +481,7 @@ def stream_customer_rollup(spark, tables_dir):
 
 
 def late_line_quarantine(spark, tables_dir):
+    """Feed deliveries arriving more than 48 hours after their hour closed."""
     store = feed_stream.FeedTables(scratch_path(spark, "late"))
     stream = feed_stream.read_feed_stream(spark, tables_dir, "line_feed.parquet")
     feed_stream.start_late_quarantine(stream, store).awaitTermination()
@@ -418,6 +489,7 @@ def late_line_quarantine(spark, tables_dir):
 
 
 def stream_landing_ingest(spark, tables_dir):
+    """Landed rows loaded file by file as files arrive, each once."""
     root = scratch_path(spark, "landing-stream")
     stream = landing_stream.read_landing_table_stream(spark, tables_dir, "landing_files.parquet")
     landing_stream.start_landing_ingest(stream, root).awaitTermination()
@@ -427,6 +499,7 @@ def stream_landing_ingest(spark, tables_dir):
 # ------------------------------------------------------------------ merges
 
 def upsert_customer_rollup(spark, tables_dir):
+    """The stored roll-up after merging the feed's lines by customer."""
     out = scratch_path(spark, "rollup-store")
     lines = _lines(spark, tables_dir)
     stored = f"{out}/v=0"
@@ -438,6 +511,7 @@ def upsert_customer_rollup(spark, tables_dir):
 
 
 def refresh_customer_features(spark, tables_dir):
+    """The customer table rebuilt over stored and feed lines together."""
     out = scratch_path(spark, "refreshed-features")
     table = refresh.refresh_features(_lines(spark, tables_dir), tables.line_feed(spark, tables_dir))
     sinks.write_parquet(table, out)
