@@ -210,9 +210,8 @@ def highest_spend_segment(spark, tables_dir):
 
 def frequency_behavior(spark, tables_dir):
     """Rounded mean orders and recency per frequency band."""
-    profiles = _profiles(spark, tables_dir)
-    banded = ranking.with_quantile_band(profiles, "order_count", "frequency_segment",
-                                        ranking.FREQUENCY_LABELS)
+    banded = ranking.with_segment(_profiles(spark, tables_dir), "order_count",
+                                  "frequency_segment", ranking.FREQUENCY_LABELS)
     return summaries.frequency_behavior(banded)
 
 
@@ -249,8 +248,8 @@ def hour_weekend_profile(spark, tables_dir):
 # ------------------------------------------------------------------- bands
 
 def _spend_banded(spark, d):
-    return ranking.with_quantile_band(_profiles(spark, d), "total_spend", "spend_segment",
-                                      ranking.SPEND_LABELS)
+    return ranking.with_segment(_profiles(spark, d), "total_spend", "spend_segment",
+                                ranking.SPEND_LABELS)
 
 
 def spend_rank(spark, tables_dir):
@@ -260,21 +259,20 @@ def spend_rank(spark, tables_dir):
 
 def spend_segment(spark, tables_dir):
     """Each customer's spend band (Low, Medium, High)."""
-    return _spend_banded(spark, tables_dir).select("CustomerID", "spend_segment")
+    return ranking.segment_labels(_profiles(spark, tables_dir), "total_spend", "spend_segment",
+                                  ranking.SPEND_LABELS)
 
 
 def frequency_segment(spark, tables_dir):
     """Each customer's order-frequency band (Rare, Regular, Frequent)."""
-    return ranking.with_quantile_band(
-        _profiles(spark, tables_dir), "order_count", "frequency_segment",
-        ranking.FREQUENCY_LABELS).select("CustomerID", "frequency_segment")
+    return ranking.segment_labels(_profiles(spark, tables_dir), "order_count",
+                                  "frequency_segment", ranking.FREQUENCY_LABELS)
 
 
 def recency_segment(spark, tables_dir):
     """Each customer's recency band (Fresh, Active, Dormant)."""
-    return ranking.with_quantile_band(
-        _profiles(spark, tables_dir), "recency_days", "recency_segment",
-        ranking.RECENCY_LABELS).select("CustomerID", "recency_segment")
+    return ranking.segment_labels(_profiles(spark, tables_dir), "recency_days",
+                                  "recency_segment", ranking.RECENCY_LABELS)
 
 
 # ----------------------------------------------------------- approximations

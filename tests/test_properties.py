@@ -119,3 +119,14 @@ def test_funnel_is_consistent(spark, small_dir):
     assert funnel[-1] == jobs.clean_transactions(spark, small_dir).count()
     raw = tables.invoice_lines(spark, small_dir).count()
     assert jobs.rejected_lines(spark, small_dir).count() + funnel[-1] == raw
+
+
+def test_only_small_windows_are_unpartitioned(spark, small_dir):
+    """The one window without partitions runs over per-partition counts."""
+    df = jobs.spend_segment(spark, small_dir)
+    jvm = df.sparkSession.sparkContext._jvm
+    plan = jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows
+    for line in windows:
+        assert "sum(_rows" in line, line
