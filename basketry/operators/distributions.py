@@ -5,9 +5,10 @@
   furthest observed value within 1.5 IQR of the box (never inside it);
 * the customers beyond those whiskers.
 
-Scalars (min, max, quartiles) come from one aggregation; the histogram
-grid is ``spark.range(bins)`` and the per-band statistics have one row per
-band, so every join here has a side whose size is fixed by a parameter.
+Scalars (min, max) are scalar subqueries; the histogram grid is
+``spark.range(bins)`` and its counts have at most ``bins`` rows, so that
+join is broadcast explicitly.  The per-band statistics have one row per
+band; those joins are left to AQE, which broadcasts after measuring.
 """
 
 from __future__ import annotations
@@ -51,7 +52,8 @@ def order_count_box(customers: DataFrame, group: str = "spend_segment",
                     value: str = "order_count", labels=SPEND_LABELS) -> DataFrame:
     quart = _quartiles(customers, group, value).withColumn(
         "_iqr", F.col("q3") - F.col("q1"))
-    reach = (customers.select(group, value).join(F.broadcast(quart), group)
+    # One row per group: AQE broadcasts it after measuring its size.
+    reach = (customers.select(group, value).join(quart, group)
              .groupBy(group).agg(
                  F.min(F.when(F.col(value) >= F.col("q1") - 1.5 * F.col("_iqr"), F.col(value)))
                  .alias("_lo"),
@@ -67,7 +69,7 @@ def order_count_box(customers: DataFrame, group: str = "spend_segment",
 def order_count_outliers(customers: DataFrame, group: str = "spend_segment",
                          value: str = "order_count") -> DataFrame:
     box = order_count_box(customers, group, value).select(group, "whisker_low", "whisker_high")
-    return (customers.join(F.broadcast(box), group)
+    return (customers.join(box, group)
             .filter((F.col(value) < F.col("whisker_low")) | (F.col(value) > F.col("whisker_high")))
             .select(group, "CustomerID", value))
 
