@@ -256,7 +256,9 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
                       F.col("_row").alias("_f_row"), F.lit(True).alias("_first")))
     cond = [F.col(c).eqNullSafe(F.col(f"_f_{c}")) for c in REQUIRED_COLUMNS] + \
         [F.col("_row") == F.col("_f_row")]
-    marked = typed.join(firsts, cond, "left").select(
+    # Both sides hold one row per line; a sort-merge join keeps them
+    # partitioned instead of broadcasting a side as large as the input.
+    marked = typed.join(firsts.hint("merge"), cond, "left").select(
         *REQUIRED_COLUMNS, F.coalesce(F.col("_first"), F.lit(False)).alias("_first"))
     flagged = _rule_flags(marked)
     reason = (F.when(~F.col("_first"), "duplicate")
