@@ -23,8 +23,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted layouts: year-first with space or T, and month-first with slashes.
-ISO_LAYOUT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2})?$"
-US_LAYOUT = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(:\d{2})?$"
+# ``\z`` anchors at the very end (``$`` would also match before a final newline).
+ISO_LAYOUT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2})?\z"
+US_LAYOUT = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(:\d{2})?\z"
 
 
 def parse_invoice_date(text: Column | str) -> Column:

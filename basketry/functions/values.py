@@ -11,8 +11,8 @@ MISSING_TOKENS = (
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-WHOLE_NUMBER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+WHOLE_NUMBER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Prices are held to six decimals when money is summed exactly.
 PRICE_TYPE = "decimal(18,6)"
