@@ -30,6 +30,7 @@ def _query_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parses the command line and runs one job; returns the exit code."""
     parser = argparse.ArgumentParser(prog="basketry", description=__doc__.splitlines()[0])
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--checkpoint", default=None)

@@ -37,10 +37,12 @@ def parse_invoice_date(text: Column | str) -> Column:
 
 
 def invoice_month(ts: Column | str) -> Column:
+    """Month of the year, 1 to 12."""
     return F.month(ts)
 
 
 def invoice_hour(ts: Column | str) -> Column:
+    """Hour of the day, 0 to 23, wall-clock."""
     return F.hour(ts)
 
 

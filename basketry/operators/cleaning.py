@@ -89,15 +89,18 @@ def _as_read(name: str) -> Column:
 
 
 def has_customer() -> Column:
+    """The line carries a customer number (NaN counts as missing)."""
     c = _as_read("CustomerID")
     return c.isNotNull() & ~F.isnan(c)
 
 
 def not_cancelled() -> Column:
+    """The invoice number, as text, does not start with upper-case ``C``."""
     return ~invoice_no_text(_as_read("InvoiceNo")).startswith("C")
 
 
 def is_positive() -> Column:
+    """Quantity and unit price are both positive (null or NaN fails)."""
     q, p = _as_read("Quantity"), _as_read("UnitPrice")
     return (q > 0) & (p > 0) & ~F.isnan(p)
 

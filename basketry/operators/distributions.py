@@ -22,6 +22,7 @@ from basketry.operators.summaries import band_order
 
 
 def spend_histogram(customers: DataFrame, bins: int = 40, value: str = "total_spend") -> DataFrame:
+    """Customers per equal-width spend bin, ``bins`` rows, empty bins included."""
     spark = customers.sparkSession
     lo0 = customers.agg(F.min(value)).scalar()
     hi0 = customers.agg(F.max(value)).scalar()
@@ -50,6 +51,7 @@ def _quartiles(customers: DataFrame, group: str, value: str) -> DataFrame:
 
 def order_count_box(customers: DataFrame, group: str = "spend_segment",
                     value: str = "order_count", labels=SPEND_LABELS) -> DataFrame:
+    """Quartiles and 1.5 IQR whiskers of ``value`` per group, in band order."""
     quart = _quartiles(customers, group, value).withColumn(
         "_iqr", F.col("q3") - F.col("q1"))
     # One row per group: AQE broadcasts it after measuring its size.
@@ -68,6 +70,7 @@ def order_count_box(customers: DataFrame, group: str = "spend_segment",
 
 def order_count_outliers(customers: DataFrame, group: str = "spend_segment",
                          value: str = "order_count") -> DataFrame:
+    """Rows of ``customers`` beyond their group's whiskers."""
     box = order_count_box(customers, group, value).select(group, "whisker_low", "whisker_high")
     return (customers.join(box, group)
             .filter((F.col(value) < F.col("whisker_low")) | (F.col(value) > F.col("whisker_high")))

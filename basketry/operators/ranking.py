@@ -128,6 +128,7 @@ def with_segments(customers: DataFrame, id_col: str = "CustomerID") -> DataFrame
 
 
 def spend_rank(customers: DataFrame) -> DataFrame:
+    """``(CustomerID, total_spend, spend_rank)`` with ranks 1..n."""
     return with_global_rank(customers.select("CustomerID", "total_spend"),
                             "total_spend", "spend_rank").drop("_n")
 

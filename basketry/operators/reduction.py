@@ -46,6 +46,7 @@ class FeatureModel:
 
     @property
     def explained_variance_ratio(self) -> np.ndarray:
+        """Every eigenvalue over their sum (the trace)."""
         total = float(self.eigenvalues.sum())
         return self.eigenvalues / total if total > 0 else np.zeros_like(self.eigenvalues)
 
@@ -114,12 +115,14 @@ def with_scores(scaled: DataFrame, model: FeatureModel) -> DataFrame:
 
 
 def loadings_frame(spark: SparkSession, model: FeatureModel) -> DataFrame:
+    """The principal axes as ``(component, feature, loading)`` rows."""
     rows = [(c, f, float(w)) for c, axis in enumerate(model.axes, start=1)
             for f, w in zip(model.features, axis)]
     return spark.createDataFrame(rows, "component int, feature string, loading double")
 
 
 def explained_variance_frame(spark: SparkSession, model: FeatureModel) -> DataFrame:
+    """Each kept component's share of the total variance."""
     ratios = model.explained_variance_ratio[: len(model.axes)]
     rows = [(i, float(r)) for i, r in enumerate(ratios, start=1)]
     return spark.createDataFrame(rows, "component int, ratio double")

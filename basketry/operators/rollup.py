@@ -88,23 +88,28 @@ def customer_rollup(clean: DataFrame) -> DataFrame:
 
 
 def customer_distinct_counts(clean: DataFrame) -> DataFrame:
+    """Distinct invoices and distinct months of the year per customer."""
     return clean.groupBy("CustomerID").agg(_order_count(), _active_months())
 
 
 def customer_totals(clean: DataFrame) -> DataFrame:
+    """Units and exact spend per customer."""
     return clean.groupBy("CustomerID").agg(
         F.sum("Quantity").alias("total_quantity"), _total_spend())
 
 
 def customer_means(clean: DataFrame) -> DataFrame:
+    """Per-line means of price, quantity, hour and weekend flag per customer."""
     return clean.groupBy("CustomerID").agg(*_means())
 
 
 def dominant_country(clean: DataFrame) -> DataFrame:
+    """The most frequent non-null country per customer, ties to the smallest."""
     return clean.groupBy("CustomerID").agg(_dominant_country())
 
 
 def purchase_bounds(clean: DataFrame) -> DataFrame:
+    """First and last purchase time per customer."""
     return clean.groupBy("CustomerID").agg(
         F.min("InvoiceDate").alias("first_purchase"),
         F.max("InvoiceDate").alias("last_purchase"))
@@ -133,6 +138,7 @@ def with_lifecycle(customers: DataFrame) -> DataFrame:
 
 
 def customer_lifecycle(customers: DataFrame) -> DataFrame:
+    """``(CustomerID, customer_lifespan_days, recency_days)``."""
     return with_lifecycle(customers).select(
         "CustomerID", "customer_lifespan_days", "recency_days")
 

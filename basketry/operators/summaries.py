@@ -37,6 +37,7 @@ def with_position(df: DataFrame, *order) -> DataFrame:
 # ------------------------------------------------------------ customer base
 
 def customer_base_summary(customers: DataFrame) -> DataFrame:
+    """One row: customers, mean spend, interpolated median order count."""
     return customers.agg(
         F.count(F.lit(1)).alias("customers"),
         F.avg("total_spend").alias("avg_spend"),
@@ -65,17 +66,20 @@ def country_summary(customers: DataFrame) -> DataFrame:
 
 
 def top_countries(customers: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` countries with most customers, revenue breaking ties."""
     order = (F.desc("customers"), F.desc("revenue"), F.asc("dominant_country"))
     top = country_summary(customers).orderBy(*order).limit(k)
     return with_position(top, *order).select("pos", "dominant_country", "customers", "revenue")
 
 
 def leading_country(customers: DataFrame) -> DataFrame:
+    """The first row of :func:`top_countries`."""
     return top_countries(customers, 1).select("dominant_country", "customers", "revenue")
 
 
 def top_countries_by_customers(customers: DataFrame, k: int = 10,
                                highlight: str = "United Kingdom") -> DataFrame:
+    """The ``k`` countries with most customers, ``highlight`` flagged."""
     order = (F.desc("customers"), F.asc("dominant_country"))
     top = (customers.filter(F.col("dominant_country").isNotNull())
            .groupBy("dominant_country").agg(F.count(F.lit(1)).alias("customers"))
@@ -86,6 +90,7 @@ def top_countries_by_customers(customers: DataFrame, k: int = 10,
 
 
 def segment_country_mix(customers: DataFrame) -> DataFrame:
+    """Customers and revenue per dominant country and spend band."""
     return (customers.filter(F.col("dominant_country").isNotNull())
             .groupBy("dominant_country", "spend_segment")
             .agg(F.count(F.lit(1)).alias("customers"), exact_sum("total_spend").alias("revenue")))
@@ -94,11 +99,13 @@ def segment_country_mix(customers: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ segments
 
 def spend_segment_summary(customers: DataFrame) -> DataFrame:
+    """Customers and mean spend per spend band."""
     return customers.groupBy("spend_segment").agg(
         F.count(F.lit(1)).alias("customers"), F.avg("total_spend").alias("avg_spend"))
 
 
 def highest_spend_segment(customers: DataFrame) -> DataFrame:
+    """The band with the highest mean spend, ties to the smaller label."""
     return (spend_segment_summary(customers)
             .orderBy(F.desc("avg_spend"), F.asc("spend_segment")).limit(1)
             .select("spend_segment", "avg_spend"))
@@ -114,6 +121,7 @@ def frequency_behavior(customers: DataFrame, digits: int = 2) -> DataFrame:
 
 
 def rfm_cell_counts(customers: DataFrame) -> DataFrame:
+    """Customers and mean spend per held band combination."""
     return customers.groupBy("spend_segment", "frequency_segment", "recency_segment").agg(
         F.count(F.lit(1)).alias("customers"), F.avg("total_spend").alias("avg_spend"))
 
@@ -175,6 +183,7 @@ def country_month_revenue(clean: DataFrame) -> DataFrame:
 
 
 def hour_weekend_profile(clean: DataFrame) -> DataFrame:
+    """Lines and exact revenue per weekend flag and hour."""
     return clean.groupBy("WeekendFlag", "InvoiceHour").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(exact_line_total("Quantity", "UnitPrice")).cast("double").alias("revenue"))
@@ -183,11 +192,13 @@ def hour_weekend_profile(clean: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ clusters
 
 def cluster_sizes(clustered: DataFrame) -> DataFrame:
+    """Customers per cluster label, ascending."""
     return (clustered.groupBy("cluster").agg(F.count(F.lit(1)).alias("customers"))
             .orderBy("cluster"))
 
 
 def cluster_profiles(clustered: DataFrame) -> DataFrame:
+    """Size, centre and mean spend, orders and recency per cluster."""
     return (clustered.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("customers"),
         F.avg("pca_1").alias("centre_1"), F.avg("pca_2").alias("centre_2"),

@@ -58,4 +58,5 @@ def build_customer_features(lines: DataFrame, components: int = 3) -> CustomerFe
 
 
 def customer_features(lines: DataFrame) -> DataFrame:
+    """The 28-column customer table of ``lines``."""
     return build_customer_features(lines).table

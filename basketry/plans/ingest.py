@@ -32,6 +32,7 @@ class IngestOutputs:
 
 
 def run_ingest(files: DataFrame, out_dir: str) -> IngestOutputs:
+    """Decodes every landed file once and writes the four ingest outputs."""
     spark = files.sparkSession
     decoded = landing.decode_landing_files(files).persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -37,6 +37,7 @@ def read_csv_strings(spark: SparkSession, path: str, columns) -> DataFrame:
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
+    """Parquet at ``path``, replacing what the job wrote there before."""
     df.write.mode("overwrite").parquet(path)
 
 

@@ -210,6 +210,7 @@ def clean_feed_lines(firsts: DataFrame) -> DataFrame:
 
 
 def hourly_parts(clean: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
+    """Lines and exact revenue per invoice hour, late lines left out."""
     start = F.date_trunc("hour", "InvoiceDate").cast("timestamp_ntz")
     end = start + F.expr("INTERVAL 1 HOUR")
     on_time = F.col("arrived_at") <= end + F.expr(f"INTERVAL {late_after_hours} HOURS")
@@ -233,6 +234,7 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
 def start_feed_job(feed: DataFrame, tables: FeedTables,
                    outputs=("country", "hourly"), available_now: bool = True,
                    query_name: str | None = None) -> StreamingQuery:
+    """Starts the feed query (dedup, clean lines, country and hourly tables)."""
     spark = feed.sparkSession
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     writer = (first_deliveries(feed).writeStream.outputMode("update")
@@ -282,6 +284,7 @@ class RollupHandler:
 
 def start_rollup_job(feed: DataFrame, tables: FeedTables,
                      available_now: bool = True) -> StreamingQuery:
+    """Starts the state-store customer roll-up query."""
     feed.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     writer = (rollup_stream(feed).writeStream.outputMode("update")
               .foreachBatch(RollupHandler(tables))
@@ -311,20 +314,24 @@ def start_late_quarantine(feed: DataFrame, tables: FeedTables,
 # ----------------------------------------------------------- table views
 
 def deduplicated(spark: SparkSession, tables: FeedTables) -> DataFrame:
+    """The first delivery of each distinct line so far."""
     return spark.read.parquet(tables.path("deduplicated")).drop("batch_id")
 
 
 def clean_lines(spark: SparkSession, tables: FeedTables) -> DataFrame:
+    """The cleaned first deliveries so far."""
     return spark.read.parquet(tables.path("clean_lines")).drop("batch_id")
 
 
 def country_revenue(spark: SparkSession, tables: FeedTables) -> DataFrame:
+    """Lines and revenue per country so far (partial sums added up)."""
     parts = spark.read.parquet(tables.path("country_parts"))
     return parts.groupBy("Country").agg(F.sum("lines").alias("lines"),
                                         F.sum("revenue").cast("double").alias("revenue"))
 
 
 def hourly_revenue(spark: SparkSession, tables: FeedTables) -> DataFrame:
+    """Counted lines and revenue per hour window so far."""
     parts = spark.read.parquet(tables.path("hourly_parts"))
     return parts.groupBy("window_start", "window_end").agg(
         F.sum("lines").alias("lines"), F.sum("revenue").cast("double").alias("revenue")
@@ -332,6 +339,7 @@ def hourly_revenue(spark: SparkSession, tables: FeedTables) -> DataFrame:
 
 
 def customer_rollup_table(spark: SparkSession, tables: FeedTables) -> DataFrame:
+    """The latest roll-up row of every customer in the change log."""
     log = spark.read.parquet(tables.path("rollup_log"))
     latest = log.groupBy("CustomerID").agg(F.max_by(F.struct(*ROLLUP_COLUMNS[1:]), "_batch").alias("_r"))
     return latest.select("CustomerID", *[F.col(f"_r.{c}").alias(c) for c in ROLLUP_COLUMNS[1:]])
@@ -343,6 +351,7 @@ def closed_hourly_windows(spark: SparkSession, tables: FeedTables) -> DataFrame:
 
 
 def late_lines(spark: SparkSession, tables: FeedTables) -> DataFrame:
+    """Deliveries quarantined as too late."""
     return spark.read.parquet(tables.path("late_lines"))
 
 
