@@ -6,12 +6,12 @@ with arrival, and a line may be delivered again later with a new
 
 1. A streaming aggregation keyed by the eight line columns (state in the
    state store, one entry per distinct line) keeps each line's smallest
-   ``feed_id`` and its ``arrived_at``; in update mode each micro-batch
+   ``feed_id`` with its ``arrived_at``, and the timestamps of the batches
+   that first saw and last touched it; in update mode each micro-batch
    emits the lines it touched.
-2. ``foreachBatch`` keeps a line only if its smallest ``feed_id`` is above
-   the high-water mark of all earlier batches, i.e. its first delivery is
-   in this batch.  Those first deliveries are appended to the deduplicated
-   table and, cleaned, to the clean-lines table.
+2. ``foreachBatch`` keeps the lines first seen in this batch (first seen
+   equals last touched).  Those first deliveries are appended to the
+   deduplicated table and, cleaned, to the clean-lines table.
 3. From the new clean lines the same handler appends partial aggregates
    per country and per invoice hour (summed when read) and a snapshot of
    the running totals.
@@ -120,27 +120,25 @@ class FeedHandler:
         self.tables = tables
         self.outputs = outputs
 
-    def marks_before(self, spark: SparkSession, batch_id: int):
+    def arrivals_before(self, spark: SparkSession, batch_id: int):
+        """The latest arrival time seen before this batch, or None."""
         if batch_id == 0:
-            return None, None
+            return None
         prev = _read_or_none(spark, self.tables.batch("_marks", batch_id - 1))
         if prev is None:
-            raise RuntimeError(f"high-water mark of batch {batch_id - 1} is missing")
-        row = prev.first()
-        return row["feed_hwm"], row["arrival_hwm"]
+            raise RuntimeError(f"arrival mark of batch {batch_id - 1} is missing")
+        return prev.first()["arrival_hwm"]
 
     def __call__(self, touched: DataFrame, batch_id: int) -> None:
         spark = touched.sparkSession
-        feed_hwm, arrival_hwm = self.marks_before(spark, batch_id)
+        arrival_hwm = self.arrivals_before(spark, batch_id)
         touched = touched.persist()
         t = self.tables
         try:
-            seen = touched.agg(F.max("_last_feed").alias("f"), F.max("_last_arrival").alias("a")) \
-                .first()
-            new_feed_hwm = _larger(feed_hwm, seen["f"])
+            seen = touched.agg(F.max("_last_arrival").alias("a")).first()
             new_arrival_hwm = _larger(arrival_hwm, seen["a"])
-            firsts = touched if feed_hwm is None else touched.filter(F.col("feed_id") > feed_hwm)
-            firsts = firsts.select("feed_id", "arrived_at", *REQUIRED_COLUMNS)
+            firsts = (touched.filter(F.col("_first_seen") == F.col("_touched_at"))
+                      .select("feed_id", "arrived_at", *REQUIRED_COLUMNS))
             firsts.write.mode("overwrite").parquet(t.batch("deduplicated", batch_id))
             firsts = spark.read.parquet(t.batch("deduplicated", batch_id))
             clean = clean_feed_lines(firsts)
@@ -157,8 +155,7 @@ class FeedHandler:
                 self.snapshot(spark, "hourly_parts", "hourly_totals", batch_id,
                               ["window_start", "window_end"])
                 self.emit_closed_windows(spark, batch_id, arrival_hwm, new_arrival_hwm)
-            (spark.createDataFrame([(new_feed_hwm, new_arrival_hwm)],
-                                   "feed_hwm bigint, arrival_hwm timestamp_ntz")
+            (spark.createDataFrame([(new_arrival_hwm,)], "arrival_hwm timestamp_ntz")
              .write.mode("overwrite").parquet(t.batch("_marks", batch_id)))
         finally:
             touched.unpersist()
@@ -224,10 +221,14 @@ def hourly_parts(clean: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) ->
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """Stateful step: per distinct line, its first delivery so far."""
     typed = normalized(feed)
-    return typed.groupBy(*REQUIRED_COLUMNS).agg(
+    # In a micro-batch, current_timestamp() is that batch's fixed timestamp,
+    # so a line is new in a batch exactly when it was first seen in it.
+    stamped = typed.withColumn("_batch_time", F.current_timestamp())
+    return stamped.groupBy(*REQUIRED_COLUMNS).agg(
         F.min("feed_id").alias("feed_id"),
         F.min_by("arrived_at", "feed_id").alias("arrived_at"),
-        F.max("feed_id").alias("_last_feed"),
+        F.min("_batch_time").alias("_first_seen"),
+        F.max("_batch_time").alias("_touched_at"),
         F.max("arrived_at").alias("_last_arrival"))
 
 

@@ -107,3 +107,23 @@ def test_latest_snapshot_equals_running_totals(spark, feed_run):
               .selectExpr("Country", "lines", "CAST(revenue AS DOUBLE) AS revenue"))
     assert sorted(map(tuple, latest.collect()), key=str) == \
         sorted(map(tuple, feed.country_revenue(spark, store).collect()), key=str)
+
+
+def test_dedup_does_not_depend_on_batch_order(spark, small_dir, tmp_path_factory):
+    """Files processed out of arrival order still give each line exactly once."""
+    base = tmp_path_factory.mktemp("shuffled")
+    staged, incoming = str(base / "staged"), str(base / "incoming")
+    parts = split_feed(os.path.join(small_dir, "line_feed.parquet"), staged, 4)
+    os.makedirs(incoming)
+    for rank, src in enumerate(reversed(parts)):
+        dst = os.path.join(incoming, f"late-first-{rank}.parquet")
+        os.link(src, dst)
+        stamp = time.time() - 500 + rank
+        os.utime(dst, (stamp, stamp))
+    store = feed.FeedTables(str(base / "store"))
+    feed.start_feed_job(feed.read_feed_stream(spark, incoming, max_files_per_trigger=1),
+                        store, outputs=()).awaitTermination()
+    lines = feed.deduplicated(spark, store).drop("feed_id", "arrived_at")
+    want = duckdb_frame(small_dir, feed.STREAM_DEDUP_DELIVERIES_SQL)
+    assert lines.count() == len(want)
+    assert lines.distinct().count() == len(want)
