@@ -298,7 +298,12 @@ def start_late_quarantine(feed: DataFrame, tables: FeedTables,
                           late_after_hours: int = LATE_AFTER_HOURS,
                           available_now: bool = True) -> StreamingQuery:
     """Stateless: every delivery arriving too long after its hour closed."""
-    typed = normalized(feed).withColumn("event_time", parse_invoice_date("InvoiceDate"))
+    # Identifiers are reported as delivered (no NaN-to-null normalization).
+    typed = feed.select(
+        "feed_id", F.col("arrived_at").cast("timestamp_ntz").alias("arrived_at"),
+        F.col("InvoiceNo").cast("string").alias("InvoiceNo"),
+        F.col("CustomerID").cast("double").alias("CustomerID"),
+        parse_invoice_date(F.col("InvoiceDate").cast("string")).alias("event_time"))
     closes = (F.date_trunc("hour", "event_time").cast("timestamp_ntz")
               + F.expr(f"INTERVAL {late_after_hours + 1} HOURS"))
     late = (typed.filter(F.col("event_time").isNotNull() & (F.col("arrived_at") > closes))
@@ -403,7 +408,10 @@ LATE_LINE_QUARANTINE_SQL = "WITH " + FEED_CTE + """
 SELECT feed_id, InvoiceNo, CustomerID, event_time, arrived_at,
        CAST((epoch_us(arrived_at) - epoch_us(event_time)) // 1000000 AS BIGINT)
          AS lateness_seconds
-FROM (SELECT *, """ + PARSE_DATE_SQL.format(d="InvoiceDate") + """ AS event_time FROM ftyped)
+FROM (SELECT feed_id, CAST(arrived_at AS TIMESTAMP) AS arrived_at,
+             CAST(InvoiceNo AS VARCHAR) AS InvoiceNo, CustomerID,
+             """ + PARSE_DATE_SQL.format(d="CAST(InvoiceDate AS VARCHAR)") + """ AS event_time
+      FROM line_feed)
 WHERE event_time IS NOT NULL AND arrived_at > date_trunc('hour', event_time) + INTERVAL 49 HOUR"""
 STREAM_CUSTOMER_ROLLUP_SQL = "WITH " + ROLLUP_CTE.replace(
     "FROM invoice_lines)",
