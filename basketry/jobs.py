@@ -415,8 +415,15 @@ def zip_select_member(spark, tables_dir):
 
 
 def scan_zip(spark, tables_dir):
-    """Typed rows of each archive's chosen member."""
-    return landing.scan_zip(_landing(spark, tables_dir))
+    """Typed rows of each archive's chosen member.
+
+    Archives that load nothing (no supported member, an unreadable member)
+    are written to a report with the reason.
+    """
+    decoded = landing.decode_archives(_landing(spark, tables_dir)).persist()
+    sinks.write_parquet(landing.rejected_files(decoded),
+                        scratch_path(spark, "archives-without-rows"))
+    return landing.archive_rows(decoded)
 
 
 def dataset_profile(spark, tables_dir):
