@@ -15,6 +15,7 @@ every output.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -29,6 +30,8 @@ from basketry.plans.features import CUSTOMER_COLUMNS, build_customer_features
 from basketry.plans.reports import cluster_report_lines, insight_report_lines
 from basketry.sources.sinks import write_csv, write_parquet, write_text_lines
 
+LOG = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class FeatureOutputs:
@@ -48,6 +51,8 @@ def run_customer_features(lines: DataFrame, out_dir: str) -> FeatureOutputs:
     write_csv(customers, join_path(out_dir, "data_preprocessed.csv"))
     ratios = explained_variance_frame(spark, features.model)
     write_parquet(ratios, join_path(out_dir, "explained_variance.parquet"))
+    shares = [round(float(r), 4) for r in features.model.explained_variance_ratio[:3]]
+    LOG.info("customers: %d; explained variance by component: %s", features.model.count, shares)
     return FeatureOutputs(customers, features.model, ratios)
 
 
