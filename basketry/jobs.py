@@ -240,6 +240,16 @@ def country_month_revenue(spark, tables_dir):
     return summaries.country_month_revenue(_clean(spark, tables_dir))
 
 
+def segment_transitions(spark, tables_dir):
+    """Customers per spend band before and after merging the feed's lines."""
+    before = ranking.segment_labels(_profiles(spark, tables_dir), "total_spend",
+                                    "spend_segment", ranking.SPEND_LABELS)
+    merged = refresh.all_lines(_lines(spark, tables_dir), tables.line_feed(spark, tables_dir))
+    after = ranking.segment_labels(feature_plan.customer_profiles(merged), "total_spend",
+                                   "spend_segment", ranking.SPEND_LABELS)
+    return summaries.segment_transitions(before, after)
+
+
 def hour_weekend_profile(spark, tables_dir):
     """Lines and revenue per hour of day, weekdays and weekends apart."""
     return summaries.hour_weekend_profile(_clean(spark, tables_dir))

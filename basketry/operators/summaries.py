@@ -191,6 +191,20 @@ def hour_weekend_profile(clean: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ clusters
 
+def segment_transitions(before: DataFrame, after: DataFrame,
+                        segment: str = "spend_segment") -> DataFrame:
+    """Customers per (band before, band after) pair of two customer tables.
+
+    A full outer join by customer number (one row per customer on each
+    side), so customers present on one side only show a null band.
+    """
+    b = before.select("CustomerID", F.col(segment).alias("before_segment"))
+    a = after.select("CustomerID", F.col(segment).alias("after_segment"))
+    return (b.join(a, "CustomerID", "full")
+            .groupBy("before_segment", "after_segment")
+            .agg(F.count(F.lit(1)).alias("customers")))
+
+
 def cluster_sizes(clustered: DataFrame) -> DataFrame:
     """Customers per cluster label, ascending."""
     return (clustered.groupBy("cluster").agg(F.count(F.lit(1)).alias("customers"))
@@ -290,3 +304,19 @@ SEGMENT_COUNTRY_MIX_SQL = "WITH " + BANDED_CTE + """
 SELECT dominant_country, spend_segment, COUNT(*) AS customers,
        """ + _MONEY_SUM.format(c="total_spend") + """ AS revenue
 FROM banded WHERE dominant_country IS NOT NULL GROUP BY ALL"""
+
+_BANDED_WITH_FEED = BANDED_CTE.replace(
+    "FROM invoice_lines)",
+    """FROM (SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice,
+             CustomerID, Country FROM invoice_lines
+             UNION ALL
+             SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice,
+             CustomerID, Country FROM line_feed))""")
+SEGMENT_TRANSITIONS_SQL = """
+SELECT before_segment, after_segment, COUNT(*) AS customers
+FROM (WITH """ + BANDED_CTE + """ SELECT CustomerID, spend_segment AS before_segment FROM banded) b
+FULL OUTER JOIN
+     (WITH """ + _BANDED_WITH_FEED + """
+      SELECT CustomerID, spend_segment AS after_segment FROM banded) a
+USING (CustomerID)
+GROUP BY ALL"""
