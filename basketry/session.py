@@ -31,6 +31,9 @@ def build_session(master: str = "local[*]", app_name: str = "basketry",
         # Landed files travel to the decoders in Arrow batches; bound a batch
         # by bytes as well as rows, since one file can be large.
         .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 * 1024 * 1024))
+        # Checkpoint files of a job are removed by Spark once nothing refers
+        # to them, so long sessions do not accumulate them.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
