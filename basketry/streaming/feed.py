@@ -234,12 +234,13 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
 
 def start_feed_job(feed: DataFrame, tables: FeedTables,
                    outputs=("country", "hourly"), available_now: bool = True,
-                   query_name: str | None = None) -> StreamingQuery:
+                   query_name: str | None = None,
+                   handler: FeedHandler | None = None) -> StreamingQuery:
     """Starts the feed query (dedup, clean lines, country and hourly tables)."""
     spark = feed.sparkSession
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     writer = (first_deliveries(feed).writeStream.outputMode("update")
-              .foreachBatch(FeedHandler(tables, frozenset(outputs)))
+              .foreachBatch(handler or FeedHandler(tables, frozenset(outputs)))
               .option("checkpointLocation", tables.checkpoint))
     if query_name:
         writer = writer.queryName(query_name)

@@ -127,3 +127,32 @@ def test_dedup_does_not_depend_on_batch_order(spark, small_dir, tmp_path_factory
     want = duckdb_frame(small_dir, feed.STREAM_DEDUP_DELIVERIES_SQL)
     assert lines.count() == len(want)
     assert lines.distinct().count() == len(want)
+
+
+class FailingOnce(feed.FeedHandler):
+    """Fails after writing one batch's outputs, before the batch commits."""
+
+    def __init__(self, tables, fail_at):
+        super().__init__(tables, frozenset(("country", "hourly")))
+        self.fail_at = fail_at
+
+    def __call__(self, touched, batch_id):
+        super().__call__(touched, batch_id)
+        if batch_id == self.fail_at:
+            raise RuntimeError("simulated failure after the writes")
+
+
+def test_replayed_batch_is_counted_once(spark, small_dir, tmp_path_factory):
+    base = tmp_path_factory.mktemp("replay")
+    incoming = str(base / "incoming")
+    split_feed(os.path.join(small_dir, "line_feed.parquet"), incoming, 4)
+    store = feed.FeedTables(str(base / "store"))
+    stream = feed.read_feed_stream(spark, incoming, max_files_per_trigger=1)
+    with pytest.raises(Exception):
+        feed.start_feed_job(stream, store, handler=FailingOnce(store, 2)).awaitTermination()
+    feed.start_feed_job(feed.read_feed_stream(spark, incoming, max_files_per_trigger=1),
+                        store).awaitTermination()
+    for reader, sql in ((feed.country_revenue, feed.STREAM_COUNTRY_REVENUE_SQL),
+                        (feed.clean_lines, feed.STREAM_CLEAN_LINES_SQL),
+                        (feed.hourly_revenue, feed.STREAM_HOURLY_REVENUE_SQL)):
+        assert differences(reader(spark, store), duckdb_frame(small_dir, sql)) == []
