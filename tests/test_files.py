@@ -1,5 +1,6 @@
 """File round trips for every supported format, and the error cases."""
 
+import csv
 import io
 import json
 import os
@@ -8,8 +9,8 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.sources import files, landing, sinks
 from basketry.operators.cleaning import REQUIRED_COLUMNS, typed_lines
+from basketry.sources import files, landing, sinks
 
 # Made-up lines: a quoted comma and doubled quote, a missing-value token,
 # a number written without decimals, non-ASCII text and a trailing space.
@@ -27,7 +28,6 @@ EXPECTED = [
 
 def delimited(sep: str, header=REQUIRED_COLUMNS, rows=ROWS, bom=False, crlf=False) -> bytes:
     out = io.StringIO()
-    import csv
     w = csv.writer(out, delimiter=sep, lineterminator="\r\n" if crlf else "\n")
     w.writerow(header)
     w.writerows(rows)
