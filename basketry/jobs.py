@@ -495,6 +495,14 @@ def stream_customer_rollup(spark, tables_dir):
     return feed_stream.customer_rollup_table(spark, store)
 
 
+def stream_monthly_revenue(spark, tables_dir):
+    """Lines, invoices, customers and revenue per month, kept by the stream."""
+    store = feed_stream.FeedTables(scratch_path(spark, "feed-monthly"))
+    stream = feed_stream.read_feed_stream(spark, tables_dir, "line_feed.parquet")
+    feed_stream.start_monthly_job(stream, store).awaitTermination()
+    return feed_stream.monthly_revenue_table(spark, store)
+
+
 def late_line_quarantine(spark, tables_dir):
     """Feed deliveries arriving more than 48 hours after their hour closed."""
     store = feed_stream.FeedTables(scratch_path(spark, "late"))

@@ -295,6 +295,69 @@ def start_rollup_job(feed: DataFrame, tables: FeedTables,
     return writer.start()
 
 
+def monthly_stream(feed: DataFrame) -> DataFrame:
+    """Streaming lines, invoices, customers and revenue per calendar month.
+
+    Distinct invoices and customers per month are counted as first-seen
+    (month, invoice) and (month, customer) pairs from streaming dedups,
+    unioned with the lines into one aggregation keyed by month.
+    """
+    typed = normalized(feed).drop("feed_id", "arrived_at")
+    lines = typed.dropDuplicates(list(REQUIRED_COLUMNS))
+    passing = (lines.withColumn("_ts", parse_invoice_date("InvoiceDate"))
+               .filter(has_customer() & F.col("_ts").isNotNull() & not_cancelled()
+                       & is_positive()))
+    clean = (with_line_features(passing)
+             .select(F.date_format("InvoiceDate", "yyyy-MM").alias("month"), "InvoiceNo",
+                     "CustomerID", exact_line_total("Quantity", "UnitPrice").alias("_revenue")))
+
+    def flagged(df, line, invoice, customer):
+        return df.select("month", F.lit(line).alias("_line"), F.lit(invoice).alias("_invoice"),
+                         F.lit(customer).alias("_customer"),
+                         (F.col("_revenue") if line else F.lit(None).cast("decimal(38,6)"))
+                         .alias("_revenue"))
+
+    parts = (flagged(clean, 1, 0, 0)
+             .unionByName(flagged(clean.dropDuplicates(["month", "InvoiceNo"]), 0, 1, 0))
+             .unionByName(flagged(clean.dropDuplicates(["month", "CustomerID"]), 0, 0, 1)))
+    return parts.groupBy("month").agg(
+        F.sum("_line").cast("bigint").alias("lines"),
+        F.sum("_invoice").cast("bigint").alias("invoices"),
+        F.sum("_customer").cast("bigint").alias("customers"),
+        F.sum("_revenue").alias("revenue"))
+
+
+class MonthlyHandler:
+    """Writes the months updated by each micro-batch (latest row per month wins)."""
+
+    def __init__(self, tables: FeedTables):
+        self.tables = tables
+
+    def __call__(self, updated: DataFrame, batch_id: int) -> None:
+        (updated.withColumn("_batch", F.lit(batch_id))
+         .write.mode("overwrite").parquet(self.tables.batch("monthly_log", batch_id)))
+
+
+def start_monthly_job(feed: DataFrame, tables: FeedTables,
+                      available_now: bool = True) -> StreamingQuery:
+    """Starts the state-store monthly revenue query."""
+    feed.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    writer = (monthly_stream(feed).writeStream.outputMode("update")
+              .foreachBatch(MonthlyHandler(tables))
+              .option("checkpointLocation", tables.path("_checkpoints", "monthly")))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def monthly_revenue_table(spark: SparkSession, tables: FeedTables) -> DataFrame:
+    """The latest row of every month in the monthly change log."""
+    log = spark.read.parquet(tables.path("monthly_log"))
+    cols = ["lines", "invoices", "customers", "revenue"]
+    latest = log.groupBy("month").agg(F.max_by(F.struct(*cols), "_batch").alias("_r"))
+    return latest.select("month", *[F.col(f"_r.{c}").alias(c) for c in cols]) \
+        .withColumn("revenue", F.col("revenue").cast("double"))
+
+
 def start_late_quarantine(feed: DataFrame, tables: FeedTables,
                           late_after_hours: int = LATE_AFTER_HOURS,
                           available_now: bool = True) -> StreamingQuery:
@@ -425,3 +488,8 @@ UPSERT_CUSTOMER_ROLLUP_SQL = "WITH " + ROLLUP_CTE.replace(
              UNION ALL
              SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice,
              CustomerID, Country FROM line_feed))""") + " SELECT * FROM rollup"
+STREAM_MONTHLY_REVENUE_SQL = "WITH " + FEED_CTE + """
+SELECT strftime(InvoiceDate, '%Y-%m') AS month, COUNT(*) AS lines,
+       COUNT(DISTINCT InvoiceNo) AS invoices, COUNT(DISTINCT CustomerID) AS customers,
+       """ + _EXACT + """ AS revenue
+FROM fclean GROUP BY 1"""

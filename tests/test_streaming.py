@@ -40,6 +40,8 @@ def feed_run(spark, small_dir, tmp_path_factory):
         feed.start_feed_job(stream, store).awaitTermination()
         feed.start_rollup_job(feed.read_feed_stream(spark, incoming, max_files_per_trigger=1),
                               store).awaitTermination()
+        feed.start_monthly_job(feed.read_feed_stream(spark, incoming, max_files_per_trigger=1),
+                               store).awaitTermination()
         feed.start_late_quarantine(feed.read_feed_stream(spark, incoming), late).awaitTermination()
     return store, late
 
@@ -50,6 +52,7 @@ CASES = {
     "country": (feed.country_revenue, feed.STREAM_COUNTRY_REVENUE_SQL),
     "hourly": (feed.hourly_revenue, feed.STREAM_HOURLY_REVENUE_SQL),
     "rollup": (feed.customer_rollup_table, feed.STREAM_CUSTOMER_ROLLUP_SQL),
+    "monthly": (feed.monthly_revenue_table, feed.STREAM_MONTHLY_REVENUE_SQL),
 }
 
 
