@@ -481,13 +481,6 @@ STREAM_CUSTOMER_ROLLUP_SQL = "WITH " + ROLLUP_CTE.replace(
     "FROM invoice_lines)",
     """FROM (SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice,
              CustomerID, Country FROM line_feed))""") + " SELECT * FROM rollup"
-UPSERT_CUSTOMER_ROLLUP_SQL = "WITH " + ROLLUP_CTE.replace(
-    "FROM invoice_lines)",
-    """FROM (SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice,
-             CustomerID, Country FROM invoice_lines
-             UNION ALL
-             SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice,
-             CustomerID, Country FROM line_feed))""") + " SELECT * FROM rollup"
 STREAM_MONTHLY_REVENUE_SQL = "WITH " + FEED_CTE + """
 SELECT strftime(InvoiceDate, '%Y-%m') AS month, COUNT(*) AS lines,
        COUNT(DISTINCT InvoiceNo) AS invoices, COUNT(DISTINCT CustomerID) AS customers,
