@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators.cleaning import missing_columns
+from basketry.session import checkpoint_dir
 from basketry.sources import decoders, landing
 
 
@@ -33,7 +34,10 @@ def read_dataset(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     if not _exists(spark, path):
         raise FileNotFoundError(f"Dataset not found: {path}")
     files = landing.read_landing_folder(spark, path)
-    decoded = landing.decode_landing_files(files).cache()
+    # Decoded once into the shared checkpoint folder: the check below and the
+    # returned tables read that copy instead of decoding the files again.
+    checkpoint_dir(spark)
+    decoded = landing.decode_landing_files(files).checkpoint(eager=True)
     # Only the first problem file (if any) comes back to the driver.
     problem = (landing.rejected_files(decoded)
                .join(landing.file_rows(decoded).select("path", "source", "header"), "path")
