@@ -22,7 +22,7 @@ from basketry.operators.reduction import (
 from basketry.plans import features as feature_plan
 from basketry.plans import refresh, reports, segmentation
 from basketry.plans.ingest import run_ingest
-from basketry.session import scratch_path
+from basketry.session import checkpoint_dir, scratch_path
 from basketry.sources import landing, sinks
 from basketry.streaming import feed as feed_stream
 from basketry.streaming import landing as landing_stream
@@ -430,7 +430,8 @@ def scan_zip(spark, tables_dir):
     Archives that load nothing (no supported member, an unreadable member)
     are written to a report with the reason.
     """
-    decoded = landing.decode_archives(_landing(spark, tables_dir)).persist()
+    checkpoint_dir(spark)
+    decoded = landing.decode_archives(_landing(spark, tables_dir)).checkpoint(eager=True)
     sinks.write_parquet(landing.rejected_files(decoded),
                         scratch_path(spark, "archives-without-rows"))
     return landing.archive_rows(decoded)
