@@ -10,7 +10,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.llm import bpe, language_id, quality, url_filter
+from basketry.llm import (
+    bpe, decontamination, language_id, line_dedup, near_duplicates, personal_data, quality,
+    secret_scan, url_filter,
+)
 from basketry.paths import join_path
 from basketry.tables import read_table
 
@@ -43,10 +46,42 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return url_filter.judge_urls(read_table(spark, tables_dir, "pages"), SITE_RULES)
 
 
-def encoded_documents(spark: SparkSession, tables_dir: str,
-                      tokenizer_dir: str | None = None) -> DataFrame:
-    """Token counts and digests of every document's encoding and its decoding."""
+def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Documents encoded with the vocabulary of ``tokenizer_dir`` (default: ``TOKENIZER_DIR``)."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    rank_file = bpe.read_rank_file(spark, join_path(folder, VOCABULARY))
+    rank_file = bpe.read_rank_file(docs.sparkSession, join_path(folder, VOCABULARY))
+    return bpe.encode_documents(docs, rank_file)
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts and digests of every document's encoding and its decoding."""
+    return tokenized(read_table(spark, tables_dir, "documents")).drop("token_ids")
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials found in every document."""
     docs = read_table(spark, tables_dir, "documents")
-    return bpe.encode_documents(docs, rank_file).drop("token_ids")
+    return secret_scan.secret_digest(secret_scan.find_secrets(docs))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data found in every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    return personal_data.personal_data_digest(personal_data.find_personal_data(docs))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of each document that repeat an earlier line; no row where none does."""
+    return line_dedup.find_repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that each document contains."""
+    return decontamination.find_benchmark_overlaps(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs."""
+    return near_duplicates.find_near_duplicates(
+        read_table(spark, tables_dir, "documents"), near_duplicates.SketchSettings(shingle_words=2))

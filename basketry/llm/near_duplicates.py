@@ -230,7 +230,7 @@ def find_near_duplicates(docs: DataFrame, settings: SketchSettings = SketchSetti
 
     # Registers take two bytes each; a band is a slice of them.
     width = 2 * settings.band_registers
-    bands = heads.select("id", F.col("n").alias("n"), F.explode(F.transform(
+    bands = heads.select("id", F.col("n").alias("n"), F.explode_outer(F.transform(
         F.sequence(F.lit(0), F.lit(settings.bands - 1)), lambda i: F.xxhash64(
             i, F.col("registers").substr(i * width + 1, F.lit(width))))).alias("bucket"))
     leaders = (bands.groupBy("bucket").agg(F.min(F.struct("id", "n")).alias("leader"),

@@ -246,3 +246,13 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(),
     types = ["long"] * 5 + ["double"] * 2 + ["boolean"] * 2
     return source.mapInArrow(judge, ", ".join(
         [f"`{id_column}` {kind}", *(f"{n} {t}" for n, t in zip(names, types))]))
+
+
+def keep_good(docs: DataFrame, rules: QualityRules = QualityRules(), id_column: str = "doc_id",
+              text_column: str = "text", lang_column: str = "lang") -> DataFrame:
+    """The documents that pass; all columns stay.
+
+    Documents that share an id stay or go together, and those without an id go.
+    """
+    good = judge_quality(docs, rules, id_column, text_column, lang_column).filter("kept")
+    return docs.join(good.select(id_column), id_column, "left_semi").select(docs.columns)
