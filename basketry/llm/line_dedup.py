@@ -153,8 +153,9 @@ def _links(lines: DataFrame, settings: LineSettings) -> DataFrame:
 
     to_first = grouped.filter(is_close & (F.col("line.key") != F.col("first.key"))).select(
         F.col("first.key").alias("a"), F.col("line.key").alias("b"))
-    compared = _matching(_written(to_first.unionByName(pairs(grouped.filter(~is_close), grouped))
-                                  .distinct(), "line-candidates"), lines, settings)
+    compared = _matching(_written(
+        to_first.unionByName(pairs(grouped.filter(~is_close), grouped)).distinct(),
+        "line-candidates"), lines, settings)
 
     # Lines that were close to a first line by the filters only: compare them with all.
     failed = _written(compared.filter("NOT match").select(
