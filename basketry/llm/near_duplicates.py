@@ -14,9 +14,12 @@ a union is the larger register of each pair, so sketches merge.
    similarity miss each other in all of them about once in ten million.
 3. In every bucket each class is compared with the smallest one only, so a
    bucket of thousands of copies costs thousands of pairs, not millions.
-4. Buckets whose classes are then still not connected are settled exactly:
-   each class outside the bucket's first component meets all others there.
-5. A pair is first judged by its sketches: the joint likelihood of the
+4. Where classes of a bucket are then still not connected, they are compared
+   with a few others, drawn by hash.  Variants of one text, of which some are
+   too far from the smallest, are joined here.
+5. Buckets that remain divided are settled exactly: each class outside the
+   bucket's first component meets all others there.
+6. A pair is first judged by its sketches: the joint likelihood of the
    registers must not rule the wanted similarity out.  What remains is
    compared on the full shingle sets.
 """
@@ -49,6 +52,8 @@ class SketchSettings:
     base: float = 1.001
     #: Rate of the exponential variates; keeps registers of tiny sets above zero.
     rate: float = 20.0
+    #: Classes of a divided bucket that all others are compared with before the exact step.
+    samples: int = 8
 
     @property
     def registers(self) -> int:
@@ -248,22 +253,35 @@ def find_near_duplicates(docs: DataFrame, settings: SketchSettings = SketchSetti
     links = _confirmed(to_leader, sketches, docs, settings)
     groups = connected_components(links)
 
-    # Buckets that still hold several components: everyone outside the first
-    # component meets everyone of another component.
-    placed = (shared.join(groups, shared["id"] == groups["node"], "left")
-              .select("bucket", "id", "n", F.coalesce("component", "id").alias("component")))
-    mixed = (placed.groupBy("bucket").agg(F.min("component").alias("main"),
-                                          F.max("component").alias("other"))
-             .filter("main <> other").select("bucket", "main"))
-    open_rows = placed.join(mixed, "bucket")
-    outside = open_rows.filter("component <> main").select(
-        "bucket", F.col("id").alias("x"), F.col("n").alias("x_n"), F.col("component").alias("x_in"))
-    rest = (outside.join(open_rows, "bucket")
-            .filter((F.col("x_in") != F.col("component")) & sizes_fit("x_n", "n"))
-            .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
-            .join(to_leader, ["a", "b"], "left_anti"))
-    more = _confirmed(rest, sketches, docs, settings)
-    groups = connected_components(links.unionByName(more))
+    def divided() -> DataFrame:
+        """Rows of the buckets that still hold several components."""
+        placed = (shared.join(groups, shared["id"] == groups["node"], "left")
+                  .select("bucket", "id", "n", F.coalesce("component", "id").alias("component")))
+        mixed = (placed.groupBy("bucket").agg(F.min("component").alias("main"),
+                                              F.max("component").alias("other"))
+                 .filter("main <> other").select("bucket", "main"))
+        return placed.join(mixed, "bucket")
+
+    def across(some: DataFrame, everyone: DataFrame) -> DataFrame:
+        """Pairs of different components that meet in a bucket."""
+        some = some.select("bucket", F.col("id").alias("x"), F.col("n").alias("x_n"),
+                           F.col("component").alias("x_in"))
+        return (some.join(everyone, "bucket")
+                .filter((F.col("x_in") != F.col("component")) & sizes_fit("x_n", "n"))
+                .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct())
+
+    drawn = F.xxhash64("id")
+    rows = divided()
+    samples = (rows.groupBy("bucket", F.pmod(drawn, F.lit(settings.samples)).alias("draw"))
+               .agg(F.min(F.struct(drawn, "id", "n", "component")).alias("one"))
+               .select("bucket", "one.id", "one.n", "one.component"))
+    links = links.unionByName(_confirmed(across(samples, rows), sketches, docs, settings))
+    groups = connected_components(links)
+
+    rows = divided()
+    rest = across(rows.filter("component <> main"), rows).join(to_leader, ["a", "b"], "left_anti")
+    links = links.unionByName(_confirmed(rest, sketches, docs, settings))
+    groups = connected_components(links)
 
     component = (classes.join(groups, classes["first"] == groups["node"], "left")
                  .select("n", "digest", F.coalesce("component", "first").alias("component")))
