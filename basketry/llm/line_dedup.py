@@ -124,7 +124,7 @@ def _postings(lines: DataFrame, settings: LineSettings) -> DataFrame:
 
 
 def _matching(pairs: DataFrame, lines: DataFrame, settings: LineSettings) -> DataFrame:
-    """The pairs ``a, b`` of line keys with their verdict ``match`` on the full word sets."""
+    """The pairs ``a, b`` of line keys with ``match``, the verdict on the full word sets."""
     keys = _written(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "line-keys")
     words = _written(lines.join(_lookup(keys), "key").groupBy("key").agg(F.first("line").alias("line"))
                      .select("key", F.array_distinct(_words()).alias("words")), "line-words")
@@ -132,7 +132,7 @@ def _matching(pairs: DataFrame, lines: DataFrame, settings: LineSettings) -> Dat
     return _written(
         pairs.join(words.select(F.col("key").alias("a"), F.col("words").alias("a_words")), "a")
         .join(words.select(F.col("key").alias("b"), F.col("words").alias("b_words")), "b")
-        .select("a", "b", (shared >= _needed(F.size("a_words"), F.size("b_words"), settings))
+        .select(*pairs.columns, (shared >= _needed(F.size("a_words"), F.size("b_words"), settings))
                 .alias("match")), "line-pairs")
 
 
@@ -152,14 +152,15 @@ def _links(lines: DataFrame, settings: LineSettings) -> DataFrame:
             F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b"))
 
     to_first = grouped.filter(is_close & (F.col("line.key") != F.col("first.key"))).select(
-        F.col("first.key").alias("a"), F.col("line.key").alias("b"))
+        F.col("first.key").alias("a"), F.col("line.key").alias("b"), F.lit(True).alias("sole"))
+    to_all = pairs(grouped.filter(~is_close), grouped).withColumn("sole", F.lit(False))
     compared = _matching(_written(
-        to_first.unionByName(pairs(grouped.filter(~is_close), grouped)).distinct(),
+        to_first.unionByName(to_all).groupBy("a", "b").agg(F.max("sole").alias("sole")),
         "line-candidates"), lines, settings)
 
-    # Lines that were close to a first line by the filters only: compare them with all.
-    failed = _written(compared.filter("NOT match").select(
-        F.explode(F.array("a", "b")).alias("key")).distinct(), "line-rest")
+    # Lines compared with a first line alone, and in vain: compare them with all.
+    failed = _written(compared.filter("sole AND NOT match").select(F.col("b").alias("key"))
+                      .distinct(), "line-rest")
     if failed.isEmpty():
         return compared.filter("match").select("a", "b")
     again = _written(postings.join(_lookup(failed), F.col("line.key") == failed["key"], "left_semi"),
@@ -168,7 +169,7 @@ def _links(lines: DataFrame, settings: LineSettings) -> DataFrame:
     rest = pairs(again, postings.join(_lookup(words), "word", "left_semi")).distinct().join(
         compared, ["a", "b"], "left_anti")
     more = _matching(_written(rest, "line-candidates"), lines, settings)
-    return compared.unionByName(more).filter("match").select("a", "b")
+    return compared.drop("sole").unionByName(more).filter("match").select("a", "b")
 
 
 def find_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings(),
