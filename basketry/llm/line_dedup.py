@@ -120,6 +120,8 @@ def _postings(lines: DataFrame, settings: LineSettings) -> DataFrame:
                                 F.slice("words", F.lit(1), prefix).alias("rarest")).alias("sign"))
         .groupBy("key").agg(F.first("sign").alias("sign"))
         .select("key", "sign.n", "sign.bits", F.posexplode_outer("sign.rarest").alias("place", "word"))
+        # Asked for here, as the joins do, so that all uses can share one shuffle.
+        .filter("word IS NOT NULL")
         .select("word", F.struct("key", "n", "place", "bits").alias("line")))
 
 
@@ -139,7 +141,7 @@ def _matching(pairs: DataFrame, lines: DataFrame, settings: LineSettings) -> Dat
 def _links(lines: DataFrame, settings: LineSettings) -> DataFrame:
     """Matching lines ``a, b`` that connect all lines which matches connect."""
     postings = _postings(lines, settings)
-    group = Window.partitionBy("word").orderBy("line.key").rowsBetween(
+    group = Window.partitionBy("word").orderBy("line").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     grouped = postings.withColumn("first", F.first("line").over(group))
     is_close = _possible(F.col("line"), F.col("first"), settings)
