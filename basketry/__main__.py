@@ -20,6 +20,7 @@ from basketry.paths import join_path
 from basketry.plans.ingest import run_ingest
 from basketry.plans.segmentation import run_customer_features, run_segmentation
 from basketry.session import build_session
+from basketry.sources.files import read_dataset
 from basketry.sources.landing import read_landing_folder
 from basketry.sources.sinks import write_parquet
 
@@ -37,7 +38,9 @@ def main(argv: list[str] | None = None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
     for name in ("segment", "features"):
         p = sub.add_parser(name)
-        p.add_argument("--tables", required=True)
+        source = p.add_mutually_exclusive_group(required=True)
+        source.add_argument("--tables", help="folder with invoice_lines.parquet")
+        source.add_argument("--dataset", help="CSV, TSV, JSON, XLSX or ZIP files, or a folder of them")
         p.add_argument("--out", required=True)
     p = sub.add_parser("ingest")
     p.add_argument("--landing", required=True)
@@ -52,13 +55,16 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     if args.checkpoint and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(args.checkpoint)
+    if args.command in ("segment", "features"):
+        lines = (read_dataset(spark, args.dataset)[0] if args.dataset
+                 else tables.invoice_lines(spark, args.tables))
     if args.command == "segment":
-        out = run_segmentation(tables.invoice_lines(spark, args.tables), args.out)
+        out = run_segmentation(lines, args.out)
         ratios = [round(r["ratio"], 4) for r in out.explained_variance.orderBy("component").collect()]
         print(f"customers: {out.customers.count()}; explained variance: {ratios}; "
               f"cluster sizes: {list(out.fit.sizes)}")
     elif args.command == "features":
-        out = run_customer_features(tables.invoice_lines(spark, args.tables), args.out)
+        out = run_customer_features(lines, args.out)
         print(f"customers: {out.customers.count()}")
     elif args.command == "ingest":
         out = run_ingest(read_landing_folder(spark, args.landing), args.out)

@@ -55,5 +55,13 @@ def whole_days_between(start: Column | str, end: Column | str) -> Column:
     """Whole 24-hour periods from ``start`` to ``end``, rounded down.
 
     Calendar dates play no part: 23:00 to 01:00 the next day is 0 days.
+    Subtracting wall-clock times keeps the session's time zone out of it.
     """
-    return F.timestamp_diff("DAY", start, end)
+    start, end = (F.col(c) if isinstance(c, str) else c for c in (start, end))
+    return F.extract(F.lit("DAY"), end - start).cast("bigint")
+
+
+def start_of_hour(ts: Column | str) -> Column:
+    """The wall-clock hour that holds a ``timestamp_ntz`` of whole seconds, in any time zone."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return ts - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(ts), F.second(ts))

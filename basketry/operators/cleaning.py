@@ -65,19 +65,23 @@ def require_columns(df: DataFrame) -> DataFrame:
     return df
 
 
+def original_lines(df: DataFrame) -> DataFrame:
+    """The eight columns by name and type, their values as delivered."""
+    require_columns(df)
+    return df.select(*(F.col(name).cast(kind).alias(name) for name, kind in RAW_TYPES.items()))
+
+
+def comparable(name: str) -> Column:
+    """A column's value as duplicates are judged: NaN reads as null."""
+    return nan_to_null(name) if RAW_TYPES[name] == "double" else F.col(name)
+
+
 def typed_lines(df: DataFrame) -> DataFrame:
     """The eight columns by name and type, NaN read as null.
 
     Extra columns are dropped: equality of lines is judged on the eight.
     """
-    require_columns(df)
-    cols = []
-    for name, kind in RAW_TYPES.items():
-        c = F.col(name).cast(kind)
-        if kind == "double":
-            c = nan_to_null(c)
-        cols.append(c.alias(name))
-    return df.select(*cols)
+    return original_lines(df).select(*(comparable(name).alias(name) for name in RAW_TYPES))
 
 
 # ---------------------------------------------------------------- rules
@@ -124,19 +128,19 @@ def fill_description(lines: DataFrame) -> DataFrame:
 
 def drop_missing_customer(lines: DataFrame) -> DataFrame:
     """Lines that carry a customer number; repeats are kept."""
-    return typed_lines(require_columns(lines).filter(has_customer()))
+    return original_lines(require_columns(lines).filter(has_customer()))
 
 
 def drop_invalid_dates(lines: DataFrame) -> DataFrame:
     """Lines whose date parses, with the parsed wall-clock time."""
-    typed = typed_lines(lines)
+    typed = original_lines(lines)
     return (typed.withColumn("InvoiceDate", parse_invoice_date("InvoiceDate"))
             .filter(F.col("InvoiceDate").isNotNull()))
 
 
 def drop_cancellations(lines: DataFrame) -> DataFrame:
     """Lines whose invoice number, as text, does not start with ``C``."""
-    return (typed_lines(lines).withColumn("InvoiceNo", invoice_no_text("InvoiceNo"))
+    return (original_lines(lines).withColumn("InvoiceNo", invoice_no_text("InvoiceNo"))
             .filter(~F.col("InvoiceNo").startswith("C")))
 
 
@@ -253,11 +257,10 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     matched back with a join whose key includes the row id, so even a
     line repeated a very large number of times is spread over many tasks.
     """
-    typed = typed_lines(lines).withColumn("_row", F.monotonically_increasing_id())
-    firsts = (typed.groupBy(*REQUIRED_COLUMNS).agg(F.min("_row").alias("_row"))
-              .select(*[F.col(c).alias(f"_f_{c}") for c in REQUIRED_COLUMNS],
-                      F.col("_row").alias("_f_row"), F.lit(True).alias("_first")))
-    cond = [F.col(c).eqNullSafe(F.col(f"_f_{c}")) for c in REQUIRED_COLUMNS] + \
+    typed = original_lines(lines).withColumn("_row", F.monotonically_increasing_id())
+    firsts = (typed.groupBy(*(comparable(c).alias(f"_f_{c}") for c in REQUIRED_COLUMNS))
+              .agg(F.min("_row").alias("_f_row")).withColumn("_first", F.lit(True)))
+    cond = [comparable(c).eqNullSafe(F.col(f"_f_{c}")) for c in REQUIRED_COLUMNS] + \
         [F.col("_row") == F.col("_f_row")]
     # Both sides hold one row per line; a sort-merge join keeps them
     # partitioned instead of broadcasting a side as large as the input.

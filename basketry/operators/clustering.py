@@ -43,25 +43,25 @@ def _prepared(points: DataFrame, features, id_col: str, partitions: int) -> Data
     return (assembled.repartition(partitions, id_col).sortWithinPartitions(id_col))
 
 
-def partitions_for(rows: int, rows_per_partition: int = 1_000_000, most: int = 4096) -> int:
-    """A partition count that depends only on the number of points."""
-    return max(1, min(most, -(-rows // rows_per_partition)))
+class NotConverged(RuntimeError):
+    """The best fit was still moving its centres when the iterations ran out."""
 
 
 def fit_kmeans(points: DataFrame, k: int = 3, seeds=range(42, 52), max_iter: int = 300,
                tol: float = 0.0, features=SCORE_COLUMNS, id_col: str = "CustomerID",
-               partitions: int | None = None, parallelism: int | None = None) -> ClusterFit:
+               partitions: int = 8, parallelism: int | None = None) -> ClusterFit:
     """Best of one K-Means fit per seed, by within-cluster sum of squares.
 
     ``tol=0`` runs Lloyd iterations until the centres stop moving, so each
-    point's centre is the mean of its cluster (within ``max_iter``).  The
-    partition count follows from the number of points alone, so the fit
-    does not depend on how the input happened to be partitioned.
+    point's centre is the mean of its cluster; :class:`NotConverged` is raised
+    if the best fit needs more than ``max_iter``.  The seeded start depends on
+    how the points are partitioned, so ``partitions`` is fixed whatever the
+    size of the table.  Raise it for customer bases whose points (under 100
+    bytes each) outgrow the executors' memory; that is a new fit.
     """
     seeds = list(seeds)
     selected = points.select(id_col, *features)
-    parts = partitions or partitions_for(selected.count())
-    data = _prepared(selected, features, id_col, parts).cache()
+    data = _prepared(selected, features, id_col, partitions).cache()
     try:
         data.count()
 
@@ -76,6 +76,8 @@ def fit_kmeans(points: DataFrame, k: int = 3, seeds=range(42, 52), max_iter: int
     finally:
         data.unpersist()
     cost, seed, model = min(results, key=lambda r: (r[0], r[1]))
+    if model.summary.numIter >= max_iter:
+        raise NotConverged(f"K-Means with seed {seed} did not settle in {max_iter} iterations")
     sizes = tuple(int(s) for s in model.summary.clusterSizes)
     centres = tuple(tuple(float(x) for x in c) for c in model.clusterCenters())
     order = sorted(range(len(sizes)), key=lambda i: (-sizes[i], centres[i]))

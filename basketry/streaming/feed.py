@@ -38,7 +38,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketry.paths import join_path
-from basketry.functions import exact_line_total, nan_to_null, parse_invoice_date
+from basketry.functions import (
+    exact_line_total, nan_to_null, parse_invoice_date, start_of_hour,
+)
 from basketry.operators.cleaning import (
     PARSE_DATE_SQL, RAW_TYPES, REQUIRED_COLUMNS, has_customer, is_positive, not_cancelled,
     with_line_features,
@@ -208,7 +210,7 @@ def clean_feed_lines(firsts: DataFrame) -> DataFrame:
 
 def hourly_parts(clean: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
     """Lines and exact revenue per invoice hour, late lines left out."""
-    start = F.date_trunc("hour", "InvoiceDate").cast("timestamp_ntz")
+    start = start_of_hour("InvoiceDate")
     end = start + F.expr("INTERVAL 1 HOUR")
     on_time = F.col("arrived_at") <= end + F.expr(f"INTERVAL {late_after_hours} HOURS")
     return (clean.filter(on_time)
@@ -368,7 +370,7 @@ def start_late_quarantine(feed: DataFrame, tables: FeedTables,
         F.col("InvoiceNo").cast("string").alias("InvoiceNo"),
         F.col("CustomerID").cast("double").alias("CustomerID"),
         parse_invoice_date(F.col("InvoiceDate").cast("string")).alias("event_time"))
-    closes = (F.date_trunc("hour", "event_time").cast("timestamp_ntz")
+    closes = (start_of_hour("event_time")
               + F.expr(f"INTERVAL {late_after_hours + 1} HOURS"))
     late = (typed.filter(F.col("event_time").isNotNull() & (F.col("arrived_at") > closes))
             .select("feed_id", "InvoiceNo", "CustomerID", "event_time", "arrived_at",

@@ -18,3 +18,13 @@ def test_segment_command(spark, small_dir, workdir, capsys):
     assert main(["segment", "--tables", small_dir, "--out", out]) == 0
     assert "cluster sizes" in capsys.readouterr().out
     assert os.path.isdir(os.path.join(out, "clustered_customers.csv"))
+
+
+def test_segment_command_on_a_dataset_file(spark, small_dir, workdir, capsys):
+    lines = spark.read.parquet(os.path.join(small_dir, "invoice_lines.parquet"))
+    dataset = os.path.join(workdir, "lines.csv")
+    lines.toPandas().to_csv(dataset, index=False)
+    out = os.path.join(workdir, "seg")
+    assert main(["segment", "--dataset", dataset, "--out", out]) == 0
+    assert "cluster sizes" in capsys.readouterr().out
+    assert os.path.isdir(os.path.join(out, "clustered_customers.csv"))

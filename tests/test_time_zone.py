@@ -3,6 +3,7 @@
 import pytest
 
 from basketry import jobs
+from basketry.functions import start_of_hour, whole_days_between
 from basketry.operators import cleaning, rollup
 from basketry.streaming import feed
 from tests.compare import differences, duckdb_frame
@@ -27,3 +28,11 @@ def new_york(spark):
 def test_same_result_in_a_zone_with_daylight_saving(new_york, small_dir, name):
     job, sql = CASES[name]
     assert differences(job(new_york, small_dir), duckdb_frame(small_dir, sql)) == []
+
+
+def test_times_inside_the_daylight_saving_gap(new_york):
+    times = new_york.sql("""SELECT TIMESTAMP_NTZ'2023-03-11 03:00:00' AS start,
+                                   TIMESTAMP_NTZ'2023-03-12 02:30:00' AS end""")
+    row = times.select(whole_days_between("start", "end").alias("days"),
+                       start_of_hour("end").cast("string").alias("hour")).first()
+    assert (row["days"], row["hour"]) == (0, "2023-03-12 02:00:00")
