@@ -120,9 +120,11 @@ def _postings(lines: DataFrame, settings: LineSettings) -> DataFrame:
                                 F.slice("words", F.lit(1), prefix).alias("rarest")).alias("sign"))
         .groupBy("key").agg(F.first("sign").alias("sign"))
         .select("key", "sign.n", "sign.bits", F.posexplode_outer("sign.rarest").alias("place", "word"))
-        # Asked for here, as the joins do, so that all uses can share one shuffle.
+        # Nothing is null from here on.  Said so, no use of the table adds null
+        # filters of its own, and all uses share one shuffle.
         .filter("word IS NOT NULL")
-        .select("word", F.struct("key", "n", "place", "bits").alias("line")))
+        .select("word", F.struct("key", *(F.coalesce(c, F.lit(0)).alias(c)
+                                          for c in ("n", "place", "bits"))).alias("line")))
 
 
 def _matching(pairs: DataFrame, lines: DataFrame, settings: LineSettings) -> DataFrame:

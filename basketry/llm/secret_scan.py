@@ -34,7 +34,7 @@ _TOKEN = "A-Za-z0-9+/_="
 # paths or slugs, counting sequences, long repetitions, documented samples.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^([A-Za-z]{1,30}|[0-9]{1,12})([-_/=+]+([A-Za-z]{1,30}|[0-9]{1,12}))*[-_/=+]*$",
+    r"^[-_/=+]*+(?:(?:[A-Za-z]{1,30}+|[0-9]{1,12}+)(?:[-_/=+]++|$))++$",
     r"(?i)0123456789|abcdefghij|(.)\1{7}",
     r"(?i)example|sample|dummy|placeholder|changeme|your_?key",
 )
