@@ -10,8 +10,8 @@ never lose a match:
   to frequent, so few lines meet on those words;
 * length and position: the sizes, and where the shared word stands, bound
   the overlap that is still possible;
-* bits: each line's words set bits in one number.  Differing bits mean
-  differing words, and a match allows only few of those.
+* bits: every word of a line flips one of 128 bits.  Bits that differ mean
+  words that differ, and a match allows only few of those.
 
 Equal lines are collapsed first.  Where lines meet on a word, those that
 seem close to the group's first line are compared with that one alone, so
@@ -95,36 +95,42 @@ def _possible(a: Column, b: Column, settings: LineSettings) -> Column:
     shared = F.least(a["place"], b["place"]) + 1 + F.least(
         a["n"] - a["place"], b["n"] - b["place"]) - 1
     needed = _needed(a["n"], b["n"], settings)
-    return (shared >= needed) & (
-        F.bit_count(a["bits"].bitwiseXOR(b["bits"])) <= a["n"] + b["n"] - 2 * needed)
+    differing = (F.bit_count(a["bits"].bitwiseXOR(b["bits"]))
+                 + F.bit_count(a["more_bits"].bitwiseXOR(b["more_bits"])))
+    return (shared >= needed) & (differing <= a["n"] + b["n"] - 2 * needed)
 
 
 def _postings(lines: DataFrame, settings: LineSettings) -> DataFrame:
     """``word, line`` for the rarest words of each distinct line.
 
-    ``line`` is ``(key, n, place, bits)``: the number of distinct words, the
-    word's place among them and the line's bits.
+    ``line`` is ``(key, n, place, bits, more_bits)``: the number of distinct
+    words, the word's place among them and the line's bits.
     """
     classes = _frequency_classes(lines)
     # The frequency class in front makes plain sorting order words by rarity.
     ordered = F.transform(F.transform(_words(), lambda w: F.xxhash64(w)), lambda h: F.shiftleft(
         F.get(classes, F.pmod(h, F.lit(FREQUENCY_BUCKETS)).cast("int")), 52)
         .bitwiseOR(F.shiftrightunsigned(h, 12)))
-    bits = F.aggregate("words", F.lit(0).cast("bigint"), lambda done, w: done.bitwiseOR(
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), w.bitwiseAND(F.lit(63)).cast("int"))))
+
+    def bits(half: int) -> Column:
+        """64 of the bits; the seventh bit of a word's hash says which half it flips."""
+        own = F.filter("words", lambda w: w.bitwiseAND(F.lit(64)) == 64 * half)
+        return F.aggregate(own, F.lit(0).cast("bigint"), lambda done, w: done.bitwiseXOR(
+            F.call_function("shiftleft", F.lit(1).cast("bigint"), w.bitwiseAND(F.lit(63)).cast("int"))))
+
     prefix = F.col("n") - F.ceil(F.col("n") * settings.percent / 100).cast("int") + 1
     return (
         lines.select("key", F.sort_array(F.array_distinct(ordered)).alias("words"))
         .select("key", "words", F.size("words").alias("n")).filter(F.col("n") >= settings.min_words)
-        .select("key", F.struct("n", bits.alias("bits"),
+        .select("key", F.struct("n", bits(0).alias("bits"), bits(1).alias("more_bits"),
                                 F.slice("words", F.lit(1), prefix).alias("rarest")).alias("sign"))
         .groupBy("key").agg(F.first("sign").alias("sign"))
-        .select("key", "sign.n", "sign.bits", F.posexplode_outer("sign.rarest").alias("place", "word"))
+        .select("key", "sign.n", "sign.bits", "sign.more_bits", F.posexplode_outer("sign.rarest").alias("place", "word"))
         # Nothing is null from here on.  Said so, no use of the table adds null
         # filters of its own, and all uses share one shuffle.
         .filter("word IS NOT NULL")
         .select("word", F.struct("key", *(F.coalesce(c, F.lit(0)).alias(c)
-                                          for c in ("n", "place", "bits"))).alias("line")))
+                                          for c in ("n", "place", "bits", "more_bits"))).alias("line")))
 
 
 def _matching(pairs: DataFrame, lines: DataFrame, settings: LineSettings) -> DataFrame:
