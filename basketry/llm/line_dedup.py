@@ -5,23 +5,23 @@ set of its words, and two lines match when their Jaccard similarity reaches
 the wanted value.  Comparing all lines is out of the question; these filters
 never lose a match:
 
-* prefix: with the words of every line in one common order, two matching
-  lines share a word among the first few of each.  The order goes from rare
-  to frequent, so few lines meet on those words;
-* length and position: the sizes, and where the shared word stands, bound
-  the overlap that is still possible;
+* prefix: every line's words are put in one common order, from rare to
+  frequent.  Matching lines differ in so few words that somewhere near the
+  front two neighbouring words are the same in both.  Lines meet on such
+  pairs of rare words, which few other lines have;
+* length: the sizes say how many words may differ;
 * bits: every word of a line flips one of 128 bits.  Bits that differ mean
   words that differ, and a match allows only few of those.
 
-Equal lines are collapsed first.  Where lines meet on a word, those that
-seem close to the group's first line are compared with that one alone, so
-thousands of variants of one line do not form all their pairs; the others
-are compared with everyone.  A line whose comparison with the first line
-fails is compared with everyone too, which makes the result complete.  Of
-lines that matches connect, the first one in document order stays.
+Where lines meet, each is first compared with the one that meets most others,
+which in a group of variants is the text they were made from.  So thousands of
+variants of one line do not form all their pairs.  Lines which that leaves
+unconnected are then compared with all others they meet, which makes the
+result complete.  Of lines that matches connect, the first one in document
+order stays.
 
 Everything is built-in column functions.  Texts never move: what is shuffled
-are hashes of the few rarest words of each line.
+are hashes of the rare word pairs of each distinct line.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ class LineSettings:
 
     #: Lines with fewer distinct words (headings, sign-offs) are left alone.
     min_words: int = 5
-    #: Jaccard similarity in per cent.
+    #: Jaccard similarity in per cent, over 50.
     percent: int = 80
 
 
@@ -76,7 +76,7 @@ def _lookup(keys: DataFrame) -> DataFrame:
 
 def _frequency_classes(lines: DataFrame) -> Column:
     """The logarithm of each bucket's word count over all lines, as one constant array."""
-    counts = (lines.select(F.explode_outer(_words()).alias("word")).filter("word IS NOT NULL")
+    counts = (lines.select(F.explode_outer(F.split("line", " ")).alias("word"))
               .groupBy(F.pmod(F.xxhash64("word"), F.lit(FREQUENCY_BUCKETS)).alias("bucket"))
               .count().collect())  # at most one row per bucket
     classes = ["0"] * FREQUENCY_BUCKETS
@@ -90,21 +90,22 @@ def _needed(n: Column, m: Column, settings: LineSettings) -> Column:
     return F.ceil((n + m) * settings.percent / (100 + settings.percent))
 
 
-def _possible(a: Column, b: Column, settings: LineSettings) -> Column:
-    """Whether two lines that share a prefix word can still match."""
-    shared = F.least(a["place"], b["place"]) + 1 + F.least(
-        a["n"] - a["place"], b["n"] - b["place"]) - 1
-    needed = _needed(a["n"], b["n"], settings)
-    differing = (F.bit_count(a["bits"].bitwiseXOR(b["bits"]))
-                 + F.bit_count(a["more_bits"].bitwiseXOR(b["more_bits"])))
-    return (shared >= needed) & (differing <= a["n"] + b["n"] - 2 * needed)
+def _possible(a: str, b: str, settings: LineSettings) -> Column:
+    """Whether the sizes and bits of two lines (struct columns) leave a match possible."""
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    differing = sum(F.bit_count(F.col(f"{a}.{half}").bitwiseXOR(F.col(f"{b}.{half}")))
+                    for half in ("bits", "more_bits"))
+    needed = _needed(n, m, settings)
+    return (F.least(n, m) >= needed) & (differing <= n + m - 2 * needed)
 
 
-def _postings(lines: DataFrame, settings: LineSettings) -> DataFrame:
-    """``word, line`` for the rarest words of each distinct line.
+def _signed(lines: DataFrame, settings: LineSettings) -> DataFrame:
+    """``id, line_no, key, n, bits, more_bits, rarest`` of every line with enough words.
 
-    ``line`` is ``(key, n, place, bits, more_bits)``: the number of distinct
-    words, the word's place among them and the line's bits.
+    ``n`` counts the distinct words; ``rarest`` holds those in which a matching
+    line must have two neighbours in common.  With ``x`` words of its own and
+    ``y`` of the other line's before the first common neighbours, these start
+    at place ``2x + y`` at the latest, which is largest if ``y`` is 0.
     """
     classes = _frequency_classes(lines)
     # The frequency class in front makes plain sorting order words by rarity.
@@ -114,23 +115,38 @@ def _postings(lines: DataFrame, settings: LineSettings) -> DataFrame:
 
     def bits(half: int) -> Column:
         """64 of the bits; the seventh bit of a word's hash says which half it flips."""
-        own = F.filter("words", lambda w: w.bitwiseAND(F.lit(64)) == 64 * half)
-        return F.aggregate(own, F.lit(0).cast("bigint"), lambda done, w: done.bitwiseXOR(
-            F.call_function("shiftleft", F.lit(1).cast("bigint"), w.bitwiseAND(F.lit(63)).cast("int"))))
-
-    prefix = F.col("n") - F.ceil(F.col("n") * settings.percent / 100).cast("int") + 1
-    return (
-        lines.select("key", F.sort_array(F.array_distinct(ordered)).alias("words"))
-        .select("key", "words", F.size("words").alias("n")).filter(F.col("n") >= settings.min_words)
-        .select("key", F.struct("n", bits(0).alias("bits"), bits(1).alias("more_bits"),
-                                F.slice("words", F.lit(1), prefix).alias("rarest")).alias("sign"))
-        .groupBy("key").agg(F.first("sign").alias("sign"))
-        .select("key", "sign.n", "sign.bits", "sign.more_bits", F.posexplode_outer("sign.rarest").alias("place", "word"))
-        # Nothing is null from here on.  Said so, no use of the table adds null
-        # filters of its own, and all uses share one shuffle.
-        .filter("word IS NOT NULL")
-        .select("word", F.struct("key", *(F.coalesce(c, F.lit(0)).alias(c)
-                                          for c in ("n", "place", "bits", "more_bits"))).alias("line")))
+        return F.aggregate("words", F.lit(0).cast("bigint"), lambda done, w: done.bitwiseXOR(
+            F.call_function("shiftleft", F.shiftright(w, 6).bitwiseAND(F.lit(1)).bitwiseXOR(F.lit(half)),
+                            w.bitwiseAND(F.lit(63)).cast("int"))))
+
+    last = F.floor(F.col("n") * (200 - 2 * settings.percent) / 100).cast("int")
+    return _written(
+        lines.select("id", "line_no", "key", F.sort_array(F.array_distinct(ordered)).alias("words"))
+        .withColumn("n", F.size("words")).filter(F.col("n") >= settings.min_words)
+        .select("id", "line_no", "key", "n", bits(0).alias("bits"), bits(1).alias("more_bits"),
+                F.slice("words", F.lit(1), last + 2).alias("rarest")), "line-signs")
+
+
+def _meetings(signed: DataFrame) -> DataFrame:
+    """``pair, line, meets`` where distinct lines meet on a pair of neighbouring rare words.
+
+    ``line`` is ``(key, n, bits, more_bits)``; ``meets`` counts the lines that it
+    meets on all its pairs together.
+    """
+    distinct = signed.groupBy("key").agg(F.first("rarest").alias("rarest"))
+    width = F.size("rarest") - 1
+    pairs = distinct.select("key", F.explode_outer(F.arrays_zip(
+        F.slice("rarest", F.lit(1), width).alias("one"),
+        F.slice("rarest", F.lit(2), width).alias("next"))).alias("both")).select(
+            F.xxhash64("both.one", "both.next").alias("pair"), "key")
+    shared = _written(pairs.withColumn("members", F.count("*").over(Window.partitionBy("pair")))
+                      .filter("members > 1"), "line-meetings")
+    met = shared.groupBy("key").agg(F.sum("members").alias("meets"))
+    known = signed.groupBy("key").agg(*(F.max(c).alias(c) for c in ("n", "bits", "more_bits")))
+    about = met.join(known, "key").select("key", "meets", F.struct(
+        "key", "n", "bits", "more_bits").alias("line"))
+    return _written(shared.select("pair", "key").join(about, "key").select("pair", "line", "meets"),
+                    "line-groups")
 
 
 def _matching(pairs: DataFrame, lines: DataFrame, settings: LineSettings) -> DataFrame:
@@ -146,40 +162,35 @@ def _matching(pairs: DataFrame, lines: DataFrame, settings: LineSettings) -> Dat
                 .alias("match")), "line-pairs")
 
 
-def _links(lines: DataFrame, settings: LineSettings) -> DataFrame:
+def _links(lines: DataFrame, signed: DataFrame, settings: LineSettings) -> DataFrame:
     """Matching lines ``a, b`` that connect all lines which matches connect."""
-    postings = _postings(lines, settings)
-    group = Window.partitionBy("word").orderBy("line").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    grouped = postings.withColumn("first", F.first("line").over(group))
-    is_close = _possible(F.col("line"), F.col("first"), settings)
-
-    def pairs(some: DataFrame, everyone: DataFrame) -> DataFrame:
-        met = some.select("word", F.col("line").alias("x")).join(
-            everyone.select("word", F.col("line").alias("y")), "word")
-        return met.filter((F.col("x.key") != F.col("y.key"))
-                          & _possible(F.col("x"), F.col("y"), settings)).select(
-            F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b"))
-
-    to_first = grouped.filter(is_close & (F.col("line.key") != F.col("first.key"))).select(
-        F.col("first.key").alias("a"), F.col("line.key").alias("b"), F.lit(True).alias("sole"))
-    to_all = pairs(grouped.filter(~is_close), grouped).withColumn("sole", F.lit(False))
-    compared = _matching(_written(
-        to_first.unionByName(to_all).groupBy("a", "b").agg(F.max("sole").alias("sole")),
-        "line-candidates"), lines, settings)
-
-    # Lines compared with a first line alone, and in vain: compare them with all.
-    failed = _written(compared.filter("sole AND NOT match").select(F.col("b").alias("key"))
-                      .distinct(), "line-rest")
-    if failed.isEmpty():
-        return compared.filter("match").select("a", "b")
-    again = _written(postings.join(_lookup(failed), F.col("line.key") == failed["key"], "left_semi"),
-                     "line-rest-words")
-    words = _written(again.select("word").distinct(), "line-rest-groups")
-    rest = pairs(again, postings.join(_lookup(words), "word", "left_semi")).distinct().join(
-        compared, ["a", "b"], "left_anti")
+    meetings = _meetings(signed)
+    centres = meetings.groupBy("pair").agg(F.max(F.struct("meets", "line")).alias("most")).select(
+        "pair", F.col("most.line").alias("centre"))
+    to_centre = (meetings.join(centres, "pair")
+                 .filter((F.col("line.key") != F.col("centre.key"))
+                         & _possible("line", "centre", settings))
+                 .select(F.least("line.key", "centre.key").alias("a"),
+                         F.greatest("line.key", "centre.key").alias("b")).distinct())
+    compared = _matching(_written(to_centre, "line-candidates"), lines, settings)
+    links = compared.filter("match").select("a", "b")
+
+    # Lines that are still apart from the centre of a group: compare them with all there.
+    groups = connected_components(links)
+    placed = _written(
+        meetings.join(centres.select("pair", F.col("centre.key").alias("centre")), "pair")
+        .join(_lookup(groups), F.col("line.key") == groups["node"], "left")
+        .select("pair", "line", "centre", F.coalesce("component", "line.key").alias("component")),
+        "line-places")
+    main = placed.filter("line.key = centre").select("pair", F.col("component").alias("main"))
+    apart = placed.join(main, "pair").filter("component <> main").select(
+        "pair", F.col("line").alias("x"), F.col("component").alias("x_component"))
+    rest = (apart.join(placed.select("pair", F.col("line").alias("y"), "component"), "pair")
+            .filter((F.col("x_component") != F.col("component")) & _possible("x", "y", settings))
+            .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b"))
+            .distinct().join(compared, ["a", "b"], "left_anti"))
     more = _matching(_written(rest, "line-candidates"), lines, settings)
-    return compared.drop("sole").unionByName(more).filter("match").select("a", "b")
+    return links.unionByName(more.filter("match").select("a", "b"))
 
 
 def find_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings(),
@@ -196,9 +207,9 @@ def find_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()
     lines = _lines(docs.select(F.col(id_column).alias("id"),
                                F.col(text_column).cast("string").alias("content"))
                    .filter("id IS NOT NULL AND content IS NOT NULL"))
-    groups = _written(connected_components(_links(lines, settings)), "line-groups")
-    long_enough = F.size(F.array_distinct(_words())) >= settings.min_words
-    placed = (lines.filter(long_enough).select("id", "line_no", "key")
+    signed = _signed(lines, settings)
+    groups = _written(connected_components(_links(lines, signed, settings)), "line-components")
+    placed = (signed.select("id", "line_no", "key")
               .join(_lookup(groups), F.col("key") == groups["node"], "left")
               .select("id", "line_no", F.coalesce("component", "key").alias("same")))
     firsts = (placed.groupBy("same").agg(F.min(F.struct("id", "line_no")).alias("first"),
