@@ -120,11 +120,13 @@ def _signed(lines: DataFrame, settings: LineSettings) -> DataFrame:
                             w.bitwiseAND(F.lit(63)).cast("int"))))
 
     last = F.floor(F.col("n") * (200 - 2 * settings.percent) / 100).cast("int")
-    return _written(
+    signed = _written(
         lines.select("id", "line_no", "key", F.sort_array(F.array_distinct(ordered)).alias("words"))
-        .withColumn("n", F.size("words")).filter(F.col("n") >= settings.min_words)
+        .withColumn("n", F.size("words"))
         .select("id", "line_no", "key", "n", bits(0).alias("bits"), bits(1).alias("more_bits"),
                 F.slice("words", F.lit(1), last + 2).alias("rarest")), "line-signs")
+    # Filtering before the write would make Spark build the word arrays twice.
+    return signed.filter(F.col("n") >= settings.min_words)
 
 
 def _meetings(signed: DataFrame) -> DataFrame:
