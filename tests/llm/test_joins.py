@@ -87,3 +87,10 @@ def test_benchmark_passages_survive_substitutions(spark):
     assert found == {0: [0], 1: [1], 2: [], 3: [], 4: [], 5: []}
     assert sorted(r["doc_id"] for r in drop_contaminated(docs, benchmark).collect()) == [2, 3, 4, 5]
     assert find_benchmark_overlaps(docs, benchmark.limit(0)).filter("contaminated").count() == 0
+
+
+def test_no_lines_repeat_without_comparable_lines(spark):
+    docs = spark.createDataFrame([(1, None), (2, ""), (3, "too short"), (4, "too short")],
+                                 "doc_id long, text string")
+    assert find_repeated_lines(docs).count() == 0
+    assert find_repeated_lines(docs.limit(0)).count() == 0
