@@ -130,10 +130,10 @@ def _signed(lines: DataFrame, settings: LineSettings) -> DataFrame:
 
 
 def _meetings(signed: DataFrame) -> DataFrame:
-    """``pair, line, meets`` where distinct lines meet on a pair of neighbouring rare words.
+    """``pair, line, centre`` where distinct lines meet on a pair of neighbouring rare words.
 
-    ``line`` is ``(key, n, bits, more_bits)``; ``meets`` counts the lines that it
-    meets on all its pairs together.
+    Both lines are ``(key, n, bits, more_bits)``; of those that share the pair, the
+    centre is the one that meets most lines on all its pairs together.
     """
     distinct = signed.groupBy("key").agg(F.first("rarest").alias("rarest"))
     width = F.size("rarest") - 1
@@ -147,8 +147,9 @@ def _meetings(signed: DataFrame) -> DataFrame:
     known = signed.groupBy("key").agg(*(F.max(c).alias(c) for c in ("n", "bits", "more_bits")))
     about = met.join(known, "key").select("key", "meets", F.struct(
         "key", "n", "bits", "more_bits").alias("line"))
-    return _written(shared.select("pair", "key").join(about, "key").select("pair", "line", "meets"),
-                    "line-groups")
+    most = F.max(F.struct("meets", "line")).over(Window.partitionBy("pair"))
+    return _written(shared.select("pair", "key").join(about, "key").withColumn("most", most)
+                    .select("pair", "line", F.col("most.line").alias("centre")), "line-groups")
 
 
 def _matching(pairs: DataFrame, lines: DataFrame, settings: LineSettings) -> DataFrame:
@@ -167,11 +168,8 @@ def _matching(pairs: DataFrame, lines: DataFrame, settings: LineSettings) -> Dat
 def _links(lines: DataFrame, signed: DataFrame, settings: LineSettings) -> DataFrame:
     """Matching lines ``a, b`` that connect all lines which matches connect."""
     meetings = _meetings(signed)
-    centres = meetings.groupBy("pair").agg(F.max(F.struct("meets", "line")).alias("most")).select(
-        "pair", F.col("most.line").alias("centre"))
-    to_centre = (meetings.join(centres, "pair")
-                 .filter((F.col("line.key") != F.col("centre.key"))
-                         & _possible("line", "centre", settings))
+    to_centre = (meetings.filter((F.col("line.key") != F.col("centre.key"))
+                                 & _possible("line", "centre", settings))
                  .select(F.least("line.key", "centre.key").alias("a"),
                          F.greatest("line.key", "centre.key").alias("b")).distinct())
     compared = _matching(_written(to_centre, "line-candidates"), lines, settings)
@@ -179,13 +177,14 @@ def _links(lines: DataFrame, signed: DataFrame, settings: LineSettings) -> DataF
 
     # Lines that are still apart from the centre of a group: compare them with all there.
     groups = connected_components(links)
+    own = _lookup(groups.select(F.col("node").alias("own_node"), "component"))
+    central = _lookup(groups.select(F.col("node").alias("main_node"), F.col("component").alias("main")))
     placed = _written(
-        meetings.join(centres.select("pair", F.col("centre.key").alias("centre")), "pair")
-        .join(_lookup(groups), F.col("line.key") == groups["node"], "left")
-        .select("pair", "line", "centre", F.coalesce("component", "line.key").alias("component")),
-        "line-places")
-    main = placed.filter("line.key = centre").select("pair", F.col("component").alias("main"))
-    apart = placed.join(main, "pair").filter("component <> main").select(
+        meetings.join(own, F.col("line.key") == F.col("own_node"), "left")
+        .join(central, F.col("centre.key") == F.col("main_node"), "left")
+        .select("pair", "line", F.coalesce("component", "line.key").alias("component"),
+                F.coalesce("main", "centre.key").alias("main")), "line-places")
+    apart = placed.filter("component <> main").select(
         "pair", F.col("line").alias("x"), F.col("component").alias("x_component"))
     rest = (apart.join(placed.select("pair", F.col("line").alias("y"), "component"), "pair")
             .filter((F.col("x_component") != F.col("component")) & _possible("x", "y", settings))
