@@ -31,7 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.llm.components import connected_components
+from basketry.llm.components import add_links, connected_components
 from basketry.session import scratch_path
 
 #: Words are counted in so many hash buckets to order them by rarity.
@@ -165,18 +165,17 @@ def _matching(pairs: DataFrame, lines: DataFrame, settings: LineSettings) -> Dat
                 .alias("match")), "line-pairs")
 
 
-def _links(lines: DataFrame, signed: DataFrame, settings: LineSettings) -> DataFrame:
-    """Matching lines ``a, b`` that connect all lines which matches connect."""
+def _groups(lines: DataFrame, signed: DataFrame, settings: LineSettings) -> DataFrame:
+    """``node, component`` of the lines that matches connect with others."""
     meetings = _meetings(signed)
     to_centre = (meetings.filter((F.col("line.key") != F.col("centre.key"))
                                  & _possible("line", "centre", settings))
                  .select(F.least("line.key", "centre.key").alias("a"),
                          F.greatest("line.key", "centre.key").alias("b")).distinct())
     compared = _matching(_written(to_centre, "line-candidates"), lines, settings)
-    links = compared.filter("match").select("a", "b")
 
     # Lines that are still apart from the centre of a group: compare them with all there.
-    groups = connected_components(links)
+    groups = connected_components(compared.filter("match").select("a", "b"))
     own = _lookup(groups.select(F.col("node").alias("own_node"), "component"))
     central = _lookup(groups.select(F.col("node").alias("main_node"), F.col("component").alias("main")))
     placed = _written(
@@ -191,7 +190,7 @@ def _links(lines: DataFrame, signed: DataFrame, settings: LineSettings) -> DataF
             .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b"))
             .distinct().join(compared, ["a", "b"], "left_anti"))
     more = _matching(_written(rest, "line-candidates"), lines, settings)
-    return links.unionByName(more.filter("match").select("a", "b"))
+    return add_links(groups, more.filter("match").select("a", "b"))
 
 
 def find_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings(),
@@ -209,7 +208,7 @@ def find_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()
                                F.col(text_column).cast("string").alias("content"))
                    .filter("id IS NOT NULL AND content IS NOT NULL"))
     signed = _signed(lines, settings)
-    groups = _written(connected_components(_links(lines, signed, settings)), "line-components")
+    groups = _written(_groups(lines, signed, settings), "line-components")
     placed = (signed.select("id", "line_no", "key")
               .join(_lookup(groups), F.col("key") == groups["node"], "left")
               .select("id", "line_no", F.coalesce("component", "key").alias("same")))

@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.components import connected_components
+from basketry.llm.components import add_links, connected_components
 from basketry.llm.text_arrays import TextBlock, blocks, mix
 from basketry.session import scratch_path
 
@@ -250,8 +250,7 @@ def find_near_duplicates(docs: DataFrame, settings: SketchSettings = SketchSetti
 
     to_leader = (shared.filter(F.col("id") != F.col("leader.id")).filter(sizes_fit("n", "leader.n"))
                  .select(F.col("leader.id").alias("a"), F.col("id").alias("b")).distinct())
-    links = _confirmed(to_leader, sketches, docs, settings)
-    groups = connected_components(links)
+    groups = connected_components(_confirmed(to_leader, sketches, docs, settings))
 
     def divided() -> DataFrame:
         """Rows of the buckets that still hold several components."""
@@ -275,13 +274,11 @@ def find_near_duplicates(docs: DataFrame, settings: SketchSettings = SketchSetti
     samples = (rows.groupBy("bucket", F.pmod(drawn, F.lit(settings.samples)).alias("draw"))
                .agg(F.min(F.struct(drawn, "id", "n", "component")).alias("one"))
                .select("bucket", "one.id", "one.n", "one.component"))
-    links = links.unionByName(_confirmed(across(samples, rows), sketches, docs, settings))
-    groups = connected_components(links)
+    groups = add_links(groups, _confirmed(across(samples, rows), sketches, docs, settings))
 
     rows = divided()
     rest = across(rows.filter("component <> main"), rows).join(to_leader, ["a", "b"], "left_anti")
-    links = links.unionByName(_confirmed(rest, sketches, docs, settings))
-    groups = connected_components(links)
+    groups = add_links(groups, _confirmed(rest, sketches, docs, settings))
 
     component = (classes.join(groups, classes["first"] == groups["node"], "left")
                  .select("n", "digest", F.coalesce("component", "first").alias("component")))
