@@ -170,27 +170,27 @@ def customer_lifecycle(spark, tables_dir):
 
 def customer_base_summary(spark, tables_dir):
     """Customer count, mean spend and median order count."""
-    return summaries.customer_base_summary(_profiles(spark, tables_dir))
+    return summaries.customer_base_summary(customer_rollup(spark, tables_dir))
 
 
 def country_summary(spark, tables_dir):
     """Customers and revenue per dominant country."""
-    return summaries.country_summary(_profiles(spark, tables_dir))
+    return summaries.country_summary(customer_rollup(spark, tables_dir))
 
 
 def top_countries(spark, tables_dir):
     """The five countries with most customers, revenue breaking ties."""
-    return summaries.top_countries(_profiles(spark, tables_dir))
+    return summaries.top_countries(customer_rollup(spark, tables_dir))
 
 
 def leading_country(spark, tables_dir):
     """The country with the largest customer base, with its revenue."""
-    return summaries.leading_country(_profiles(spark, tables_dir))
+    return summaries.leading_country(customer_rollup(spark, tables_dir))
 
 
 def top_countries_by_customers(spark, tables_dir):
     """The ten countries with most customers, the home market flagged."""
-    return summaries.top_countries_by_customers(_profiles(spark, tables_dir))
+    return summaries.top_countries_by_customers(customer_rollup(spark, tables_dir))
 
 
 def top_customer_share(spark, tables_dir):
@@ -210,8 +210,9 @@ def highest_spend_segment(spark, tables_dir):
 
 def frequency_behavior(spark, tables_dir):
     """Rounded mean orders and recency per frequency band."""
-    banded = ranking.with_segment(_profiles(spark, tables_dir), "order_count",
-                                  "frequency_segment", ranking.FREQUENCY_LABELS)
+    customers = _profiles(spark, tables_dir).select("CustomerID", "order_count", "recency_days")
+    banded = ranking.with_quantile_band(customers, "order_count", "frequency_segment",
+                                        ranking.FREQUENCY_LABELS)
     return summaries.frequency_behavior(banded)
 
 
@@ -258,8 +259,10 @@ def hour_weekend_profile(spark, tables_dir):
 # ------------------------------------------------------------------- bands
 
 def _spend_banded(spark, d):
-    return ranking.with_segment(_profiles(spark, d), "total_spend", "spend_segment",
-                                ranking.SPEND_LABELS)
+    customers = _profiles(spark, d).select(
+        "CustomerID", "total_spend", "order_count", "dominant_country")
+    return ranking.with_quantile_band(customers, "total_spend", "spend_segment",
+                                      ranking.SPEND_LABELS)
 
 
 def spend_rank(spark, tables_dir):
@@ -289,12 +292,12 @@ def recency_segment(spark, tables_dir):
 
 def approx_median_orders(spark, tables_dir):
     """Median order count from a mergeable quantile summary."""
-    return sketches.approx_median(_profiles(spark, tables_dir))
+    return sketches.approx_median(customer_rollup(spark, tables_dir))
 
 
 def approx_spend_deciles(spark, tables_dir):
     """Spend deciles from a mergeable quantile summary."""
-    return sketches.approx_deciles(_profiles(spark, tables_dir))
+    return sketches.approx_deciles(customer_rollup(spark, tables_dir))
 
 
 def approx_customers_by_country(spark, tables_dir):

@@ -6,9 +6,9 @@
 * the customers beyond those whiskers.
 
 Scalars (min, max) are scalar subqueries; the histogram grid is
-``spark.range(bins)`` and its counts have at most ``bins`` rows, so that
-join is broadcast explicitly.  The per-band statistics have one row per
-band; those joins are left to AQE, which broadcasts after measuring.
+``spark.range(bins)`` and its counts have at most ``bins`` rows, and the
+box-plot statistics have one row per band, so those joins are broadcast
+explicitly.  Customers are never shuffled by band, of which there are few.
 """
 
 from __future__ import annotations
@@ -42,26 +42,19 @@ def spend_histogram(customers: DataFrame, bins: int = 40, value: str = "total_sp
             .orderBy("bin"))
 
 
-def _quartiles(customers: DataFrame, group: str, value: str) -> DataFrame:
-    q = F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return (customers.groupBy(group).agg(q.alias("_q"))
-            .select(group, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                    F.col("_q")[2].alias("q3")))
-
-
 def order_count_box(customers: DataFrame, group: str = "spend_segment",
                     value: str = "order_count", labels=SPEND_LABELS) -> DataFrame:
     """Quartiles and 1.5 IQR whiskers of ``value`` per group, in band order."""
-    quart = _quartiles(customers, group, value).withColumn(
-        "_iqr", F.col("q3") - F.col("q1"))
-    # One row per group: AQE broadcasts it after measuring its size.
-    reach = (customers.select(group, value).join(quart, group)
-             .groupBy(group).agg(
-                 F.min(F.when(F.col(value) >= F.col("q1") - 1.5 * F.col("_iqr"), F.col(value)))
-                 .alias("_lo"),
-                 F.max(F.when(F.col(value) <= F.col("q3") + 1.5 * F.col("_iqr"), F.col(value)))
-                 .alias("_hi")))
-    return (quart.join(reach, group)
+    # Only one row per group and distinct value reaches the few groups.
+    counted = customers.groupBy(group, value).agg(F.count(F.lit(1)).alias("_rows"))
+    q = F.percentile(value, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("_rows"))
+    quart = counted.groupBy(group).agg(q.alias("_q")).select(
+        group, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    return (counted.join(F.broadcast(quart), group)
+            .groupBy(group, "q1", "median", "q3").agg(
+                F.min(F.when(F.col(value) >= F.col("q1") - reach, F.col(value))).alias("_lo"),
+                F.max(F.when(F.col(value) <= F.col("q3") + reach, F.col(value))).alias("_hi"))
             .select(band_order(group, labels).alias("pos"), group, "q1", "median", "q3",
                     F.least(F.col("q1"), F.col("_lo").cast("double")).alias("whisker_low"),
                     F.greatest(F.col("q3"), F.col("_hi").cast("double")).alias("whisker_high"))
@@ -72,7 +65,7 @@ def order_count_outliers(customers: DataFrame, group: str = "spend_segment",
                          value: str = "order_count") -> DataFrame:
     """Rows of ``customers`` beyond their group's whiskers."""
     box = order_count_box(customers, group, value).select(group, "whisker_low", "whisker_high")
-    return (customers.join(box, group)
+    return (customers.join(F.broadcast(box), group)
             .filter((F.col(value) < F.col("whisker_low")) | (F.col(value) > F.col("whisker_high")))
             .select(group, "CustomerID", value))
 

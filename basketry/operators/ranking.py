@@ -104,12 +104,6 @@ def segment_labels(customers: DataFrame, value: str, out_col: str, labels,
                               id_col).select(id_col, out_col)
 
 
-def with_segment(customers: DataFrame, value: str, out_col: str, labels,
-                 id_col: str = "CustomerID") -> DataFrame:
-    """Adds one band column, ranking a narrow ``(id, value)`` table."""
-    return customers.join(segment_labels(customers, value, out_col, labels, id_col), id_col)
-
-
 def with_segments(customers: DataFrame, id_col: str = "CustomerID") -> DataFrame:
     """Adds spend, frequency and recency segments.
 
