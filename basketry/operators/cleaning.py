@@ -204,6 +204,10 @@ def clean_transactions(lines: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------- audits
 
+#: Copies of one rejected line that a single row is expanded to.
+COPIES_PER_BLOCK = 10_000
+
+
 def _rule_flags(typed: DataFrame) -> DataFrame:
     ts = parse_invoice_date("InvoiceDate")
     return typed.select(
@@ -252,28 +256,43 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     """Every raw line that cleaning removes, with the first rule it fails.
 
     Of each group of equal lines one copy is judged by rules 3 to 6 and
-    all other copies are ``duplicate``.  The designated copy is the one
-    with the smallest row id; it is found with a partial aggregation and
-    matched back with a join whose key includes the row id, so even a
-    line repeated a very large number of times is spread over many tasks.
+    all other copies are ``duplicate``.  Lines are grouped once with their
+    number of copies, so a line repeated very many times collapses before
+    the shuffle.  The copies are written out again in blocks of
+    ``COPIES_PER_BLOCK``, which are dealt over all tasks.
     """
-    typed = original_lines(lines).withColumn("_row", F.monotonically_increasing_id())
-    firsts = (typed.groupBy(*(comparable(c).alias(f"_f_{c}") for c in REQUIRED_COLUMNS))
-              .agg(F.min("_row").alias("_f_row")).withColumn("_first", F.lit(True)))
-    cond = [comparable(c).eqNullSafe(F.col(f"_f_{c}")) for c in REQUIRED_COLUMNS] + \
-        [F.col("_row") == F.col("_f_row")]
-    # Both sides hold one row per line; a sort-merge join keeps them
-    # partitioned instead of broadcasting a side as large as the input.
-    marked = typed.join(firsts.hint("merge"), cond, "left").select(
-        *REQUIRED_COLUMNS, F.coalesce(F.col("_first"), F.lit(False)).alias("_first"))
-    flagged = _rule_flags(marked)
-    reason = (F.when(~F.col("_first"), "duplicate")
-              .when(~F.col("_customer"), "missing_customer")
-              .when(~F.col("_date"), "invalid_date")
-              .when(~F.col("_not_cancelled"), "cancellation")
-              .when(~F.col("_positive"), "non_positive"))
-    return (flagged.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-            .select(*REQUIRED_COLUMNS, "reason"))
+    no_price, no_customer = F.isnan("UnitPrice"), F.isnan("CustomerID")
+    # Missing and NaN values are equal in a group, but each copy keeps its own.
+    kinds = {"_no_nan": ~no_price & ~no_customer, "_nan_price": no_price & ~no_customer,
+             "_nan_customer": ~no_price & no_customer, "_nan_both": no_price & no_customer}
+    keys = [comparable(c).alias(c) for c in REQUIRED_COLUMNS]
+    groups = (original_lines(lines).select(*keys, *(kind.alias(k) for k, kind in kinds.items()))
+              .groupBy(*REQUIRED_COLUMNS).agg(*(F.count_if(F.col(k)).alias(k) for k in kinds)))
+    rule = (F.when(~F.col("_customer"), "missing_customer")
+            .when(~F.col("_date"), "invalid_date")
+            .when(~F.col("_not_cancelled"), "cancellation")
+            .when(~F.col("_positive"), "non_positive"))
+
+    nan, before, parts = F.lit(float("nan")), F.lit(0), []
+    for k in kinds:
+        price = nan if k in ("_nan_price", "_nan_both") else F.col("UnitPrice")
+        customer = nan if k in ("_nan_customer", "_nan_both") else F.col("CustomerID")
+        judged = ((before == 0) & (F.col(k) > 0)).cast("bigint")
+        for reason, copies in ((rule, judged), (F.lit("duplicate"), F.col(k) - judged)):
+            parts.append(F.struct(price.alias("price"), customer.alias("customer"),
+                                  reason.alias("reason"), copies.alias("copies")))
+        before = before + F.col(k)
+    blocks = (_rule_flags(groups)
+              .withColumn("_part", F.explode(F.filter(
+                  F.array(*parts), lambda p: (p["copies"] > 0) & p["reason"].isNotNull())))
+              .withColumn("_start", F.explode(F.sequence(
+                  F.lit(0).cast("bigint"), F.col("_part.copies") - 1,
+                  F.lit(COPIES_PER_BLOCK).cast("bigint"))))
+              .repartition("InvoiceNo", "StockCode", "_start"))
+    size = F.least(F.lit(COPIES_PER_BLOCK), F.col("_part.copies") - F.col("_start")).cast("int")
+    return (blocks.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size)))
+            .withColumns({"UnitPrice": F.col("_part.price"), "CustomerID": F.col("_part.customer")})
+            .select(*REQUIRED_COLUMNS, F.col("_part.reason").alias("reason")))
 
 
 # ------------------------------------------------------- reference SQL
