@@ -45,8 +45,8 @@ MAX_BROADCAST_KEYS = 1_000_000
 class LineSettings:
     """Which lines are compared and when they match."""
 
-    #: Lines with fewer distinct words (headings, sign-offs) are left alone.
-    min_words: int = 5
+    #: Lines with fewer distinct words are left alone; blank lines have none.
+    min_words: int = 1
     #: Jaccard similarity in per cent, over 50.
     percent: int = 80
 
@@ -121,26 +121,30 @@ def _signed(lines: DataFrame, settings: LineSettings) -> DataFrame:
 
     last = F.floor(F.col("n") * (200 - 2 * settings.percent) / 100).cast("int")
     signed = _written(
-        lines.select("id", "line_no", "key", F.sort_array(F.array_distinct(ordered)).alias("words"))
-        .withColumn("n", F.size("words"))
+        lines.select("id", "line_no", "key", (~F.col("line").rlike(r"\S")).alias("blank"),
+                     F.sort_array(F.array_distinct(ordered)).alias("words"))
+        .withColumn("n", F.when(F.col("blank"), 0).otherwise(F.size("words")))
         .select("id", "line_no", "key", "n", bits(0).alias("bits"), bits(1).alias("more_bits"),
                 F.slice("words", F.lit(1), last + 2).alias("rarest")), "line-signs")
     # Filtering before the write would make Spark build the word arrays twice.
     return signed.filter(F.col("n") >= settings.min_words)
 
 
-def _meetings(signed: DataFrame) -> DataFrame:
+def _meetings(signed: DataFrame, settings: LineSettings) -> DataFrame:
     """``pair, line, centre`` where distinct lines meet on a pair of neighbouring rare words.
 
+    Lines so short that one more word is too much of a difference only match
+    lines of the same words, so they meet on all their rare words at once.
     Both lines are ``(key, n, bits, more_bits)``; of those that share the pair, the
     centre is the one that meets most lines on all its pairs together.
     """
-    distinct = signed.groupBy("key").agg(F.first("rarest").alias("rarest"))
-    width = F.size("rarest") - 1
-    pairs = distinct.select("key", F.explode_outer(F.arrays_zip(
-        F.slice("rarest", F.lit(1), width).alias("one"),
-        F.slice("rarest", F.lit(2), width).alias("next"))).alias("both")).select(
-            F.xxhash64("both.one", "both.next").alias("pair"), "key")
+    distinct = signed.groupBy("key").agg(F.first("rarest").alias("rarest"), F.first("n").alias("n"))
+    width = F.greatest(F.size("rarest") - 1, F.lit(0))
+    neighbours = F.zip_with(F.slice("rarest", F.lit(1), width), F.slice("rarest", F.lit(2), width),
+                            lambda one, following: F.xxhash64(one, following))
+    short = F.col("n") * 100 < (F.col("n") + 1) * settings.percent
+    pairs = distinct.select("key", F.explode_outer(
+        F.when(short, F.array(F.xxhash64("n", "rarest"))).otherwise(neighbours)).alias("pair"))
     shared = _written(pairs.withColumn("members", F.count("*").over(Window.partitionBy("pair")))
                       .filter("members > 1"), "line-meetings")
     met = shared.groupBy("key").agg(F.sum("members").alias("meets"))
@@ -167,7 +171,7 @@ def _matching(pairs: DataFrame, lines: DataFrame, settings: LineSettings) -> Dat
 
 def _groups(lines: DataFrame, signed: DataFrame, settings: LineSettings) -> DataFrame:
     """``node, component`` of the lines that matches connect with others."""
-    meetings = _meetings(signed)
+    meetings = _meetings(signed, settings)
     to_centre = (meetings.filter((F.col("line.key") != F.col("centre.key"))
                                  & _possible("line", "centre", settings))
                  .select(F.least("line.key", "centre.key").alias("a"),

@@ -54,13 +54,14 @@ def test_near_duplicates_equal_all_pairs(spark):
 
 
 def test_repeated_lines_equal_all_pairs(spark):
-    lines = _variants(2, 30, 14, 2) + ["short line", "short line"] * 3
+    lines = _variants(2, 30, 14, 2) + ["short line", "line short"] * 3 + [
+        "one", "one one", "four words match five", "five words match four plainly", "words match four"]
     random.Random(4).shuffle(lines)
     docs = {i: "\n".join(lines[3 * i:3 * i + 3]) for i in range(-(-len(lines) // 3))}
     table = spark.createDataFrame([*docs.items(), (900, None), (901, "")], "doc_id long, text string"
                                   ).withColumn("key", F.lit(1)).withColumn("line", F.lit(1))
     places = [(i, k, set(line.split())) for i, t in docs.items() for k, line in enumerate(t.split("\n"))]
-    sets = {n: s for n, (_, _, s) in enumerate(places) if len(s) >= 5}
+    sets = {n: s for n, (_, _, s) in enumerate(places) if s}
     wanted = {places[n][:2] for n, g in _components(sets).items() if n != g}
     got = {(r["doc_id"], k) for r in find_repeated_lines(table).collect() for k in r["repeated"]}
     assert got == wanted
@@ -90,7 +91,13 @@ def test_benchmark_passages_survive_substitutions(spark):
 
 
 def test_no_lines_repeat_without_comparable_lines(spark):
-    docs = spark.createDataFrame([(1, None), (2, ""), (3, "too short"), (4, "too short")],
+    docs = spark.createDataFrame([(1, None), (2, ""), (3, " \r\n\t\r\n\r"), (4, "once"), (5, "\r\n\r")],
                                  "doc_id long, text string")
     assert find_repeated_lines(docs).count() == 0
     assert find_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_copies_of_documents_with_short_lines_go(spark):
+    text = "Heading\n\nthis line has more than five words\nyours truly"
+    docs = spark.createDataFrame([(1, text), (2, text), (3, "Heading\nnew")], "doc_id long, text string")
+    assert {r["doc_id"]: r["text"] for r in drop_repeated_lines(docs).collect()} == {1: text, 3: "new"}
