@@ -7,7 +7,9 @@ Every long run of token characters is therefore scanned with a sliding
 window, and its Shannon entropy is compared with what the run's character
 class reaches at random.  The window's character counts are kept up to date
 as it moves -- one character enters, one leaves -- so the cost does not grow
-with the window.  An allow-list suppresses well-known harmless runs.
+with the window.  Letters alone also make up long names, so they must change
+case as names do not.  An allow-list suppresses well-known harmless runs, and
+harmless parts such as ``example`` are cut out before the rest is scanned.
 
 Everything runs as built-in column functions inside one pass over the texts.
 """
@@ -15,6 +17,7 @@ Everything runs as built-in column functions inside one pass over the texts.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,15 +33,20 @@ MIN_ASSIGNED_CHARS = 12
 
 _TOKEN = "A-Za-z0-9+/_="
 
-# Harmless runs: identifiers in UUID form, words and numbers joined into
-# paths or slugs, counting sequences, long repetitions, documented samples.
+# The start of 20 letters or more in which a single small letter stands between
+# capitals.  Names written in camel case rarely have that, random letters mostly do.
+_MIXED_LETTERS = r"(?<![A-Za-z])(?=[A-Za-z]{20})[A-Za-z]*?[A-Z][a-z][A-Z]"
+
+# Harmless runs: identifiers in UUID form, words and numbers joined into paths or slugs.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^[-_/=+]*+(?:(?:[A-Za-z]{1,30}+|[0-9]{1,12}+)(?:[-_/=+]++|$))++$",
-    r"(?i)0123456789|abcdefghij|(.)\1{7}",
-    r"(?i)example|sample|dummy|placeholder|changeme|your_?key",
+    rf"^[-_/=+]*+(?:(?:(?!{_MIXED_LETTERS})[A-Za-z]{{1,30}}+|[0-9]{{1,12}}+)(?:[-_/=+]++|$))++$",
 )
 
+# Harmless parts of runs: counting sequences, long repetitions, documented samples.
+ALLOWED_PARTS = (r"(?i)0123456789|abcdefghij|(.)\1{7,}+"
+                 r"|example|sample|dummy|placeholder|changeme|your_?key")
+
 
 @dataclass(frozen=True)
 class EntropyRule:
@@ -51,20 +59,22 @@ class EntropyRule:
 
 @dataclass(frozen=True)
 class EntropyScan:
-    """The sliding-window scan; the first class that holds a whole run applies."""
+    """The sliding-window scan; the first class whose pattern a run has applies."""
 
     window: int = 20
     classes: tuple[EntropyRule, ...] = field(default=(
         EntropyRule(r"^[0-9a-fA-F]+$", "0123456789abcdefABCDEF", 3.0),
-        EntropyRule(rf"^[{_TOKEN}-]+$",
+        EntropyRule("[0-9]",
                     "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_=-", 3.8),
+        EntropyRule(_MIXED_LETTERS, "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_=-", 3.7),
     ))
     allowed: tuple[str, ...] = ALLOWED
+    allowed_parts: str = ALLOWED_PARTS
 
     @property
     def candidates(self) -> str:
-        """Whole runs of token characters, at least a window long and with a digit."""
-        return (rf"(?<![{_TOKEN}-])(?=[A-Za-z+/_=-]*+[0-9])[{_TOKEN}-]{{{self.window},}}+")
+        """Whole runs of token characters, at least a window long."""
+        return rf"(?<![{_TOKEN}-])[{_TOKEN}-]{{{self.window},}}+"
 
 
 def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
@@ -103,14 +113,19 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
 
 
 def looks_random(run: Column, scan: EntropyScan) -> Column:
-    """Whether a run is not allow-listed and some window reaches its class's entropy."""
-    verdict = F.lit(False)
-    for rule in reversed(scan.classes):
-        verdict = F.when(run.rlike(rule.members), peak_entropy(run, rule.alphabet, scan.window)
-                         >= rule.bits).otherwise(verdict)
-    for harmless in scan.allowed:
-        verdict = F.when(run.rlike(harmless), F.lit(False)).otherwise(verdict)
-    return verdict
+    """Whether some window outside a run's harmless parts reaches its class's entropy."""
+    def harmless(text: Column) -> Column:
+        return reduce(Column.__or__, (text.rlike(pattern) for pattern in scan.allowed), F.lit(False))
+
+    def random(part: Column) -> Column:
+        verdict = F.lit(False)
+        for rule in reversed(scan.classes):
+            verdict = F.when(part.rlike(rule.members), peak_entropy(part, rule.alphabet, scan.window)
+                             >= rule.bits).otherwise(verdict)
+        return F.when((F.length(part) < scan.window) | harmless(part), F.lit(False)).otherwise(verdict)
+
+    return F.when(harmless(run), F.lit(False)).otherwise(
+        F.exists(F.split(run, scan.allowed_parts, -1), random))
 
 
 def find_secrets(docs: DataFrame, scan: EntropyScan = EntropyScan(),
