@@ -120,22 +120,28 @@ def sample_languages(labelled: DataFrame, documents_per_language: int = 60,
                      ) -> tuple[tuple[str, str], ...]:
     """A bounded sample of each language's labelled text, the same in every run.
 
-    Takes the documents with the smallest id hashes of each language and the
-    beginning of each text, as many as the two parameters say.  The choice
-    reads only ids and languages; Spark keeps the first few per partition
-    before it shuffles, so a dominant language is no hot group.
+    Takes the documents with letters that have the smallest id hashes of each
+    language, and of each text ten evenly spaced pieces of its words, as many
+    documents and characters as the two parameters say.  Spark keeps the first
+    few per partition before it shuffles, so a dominant language is no hot group.
     """
-    ids = labelled.select(F.col(id_column).alias("id"), F.col(lang_column).alias("lang")).filter(
-        "id IS NOT NULL AND lang IS NOT NULL")
+    ids = labelled.select(
+        F.col(id_column).alias("id"), F.col(lang_column).alias("lang"),
+        F.col(text_column).cast("string").rlike(r"\p{L}").alias("readable")).filter(
+            "id IS NOT NULL AND lang IS NOT NULL AND readable").select("id", "lang")
     order = Window.partitionBy("lang").orderBy(F.xxhash64(F.col("id").cast("string")), "id")
     chosen = (ids.withColumn("place", F.row_number().over(order))
               .filter(F.col("place") <= documents_per_language).select("id").distinct())
     texts = labelled.select(
         F.col(id_column).alias("id"), F.col(lang_column).cast("string").alias("lang"),
-        F.substring(F.col(text_column).cast("string"), 1, chars_per_document).alias("text"))
+        F.regexp_replace(F.col(text_column).cast("string"), r"[^\p{L}]+", " ").alias("text"))
+    piece = chars_per_document // 10
+    spread = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda i: F.substring(
+        "text", F.floor(i * (F.length("text") - piece) / 9).cast("int") + 1, F.lit(piece))), " ")
+    part = F.when(F.length("text") <= chars_per_document, F.col("text")).otherwise(spread)
     # A few dozen ids per language: small by construction.
     rows = texts.join(F.broadcast(chosen), "id").filter(
-        "lang IS NOT NULL AND text IS NOT NULL").select("lang", "id", "text").collect()
+        "lang IS NOT NULL AND text IS NOT NULL").select("lang", "id", part.alias("text")).collect()
     samples: dict[str, list[str]] = {}
     for lang, _, text in sorted(rows):
         samples.setdefault(lang, []).extend(_words(text.lower()))

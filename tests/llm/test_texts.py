@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from basketry.llm import bpe, chat, jobs, quality, url_filter
-from basketry.llm.language_id import count_phrases, suffix_automaton
+from basketry.llm.language_id import count_phrases, sample_languages, suffix_automaton
 
 ODD_TEXTS = [None, "", "   \n\t ", "a\x00b ÿ 日本語 🙂🙃", "x" * 5000, " " * 3000 + "end",
              "don't stop\r\n\r\n12345 <|endoftext|>", "aa aa aa aa\naa aa aa aa\n\n"]
@@ -25,6 +25,16 @@ def test_languages_of_held_out_documents(spark, small_dir):
     assert got["score"].between(0, 1).all()
 
 
+def test_languages_are_learnt_past_empty_texts_and_tables(spark):
+    rows = [(i, None if i % 2 else "12 | 34", "aa") for i in range(80)] + [
+        (100, "1 2 3 " * 500 + "late words", "aa"), (101, "first " + "mid " * 900 + "last", "bb")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    samples = dict(sample_languages(docs, documents_per_language=5))
+    assert samples["aa"] == " late words "
+    assert samples["bb"].startswith(" first mid") and samples["bb"].endswith(" last ")
+    assert len(samples["bb"]) < 1600
+
+
 def test_phrases_are_longest_matches():
     sample = "the cat sat on the mat"
     moves = suffix_automaton(sample)
