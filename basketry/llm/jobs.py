@@ -1,7 +1,7 @@
 """One callable per corpus job: ``job(spark, tables_dir) -> DataFrame``.
 
-``tables_dir`` is a folder holding ``documents``, ``pages``, ``benchmark``
-and ``conversations`` as Parquet.
+``tables_dir`` is a folder holding ``documents``, ``pages``, ``benchmark``,
+``embeddings`` and ``conversations`` as Parquet.
 """
 
 from __future__ import annotations
@@ -9,10 +9,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.llm import (
-    bpe, decontamination, language_id, line_dedup, near_duplicates, personal_data, quality,
-    secret_scan, url_filter,
+    bpe, decontamination, embedding_whitening, html_text, language_id, line_dedup,
+    near_duplicates, personal_data, quality, secret_scan, token_alignment, url_filter,
 )
 from basketry.paths import join_path
 from basketry.tables import read_table
@@ -26,6 +27,8 @@ SITE_RULES = {
 }
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+# The two tokenizers whose tokens are aligned with each other.
+ALIGNED_VOCABULARIES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,3 +88,27 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     return near_duplicates.find_near_duplicates(
         read_table(spark, tables_dir, "documents"), near_duplicates.SketchSettings(shingle_words=2))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    files = (bpe.read_rank_file(spark, join_path(os.environ["TOKENIZER_DIR"], name))
+             for name in ALIGNED_VOCABULARIES)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = token_alignment.align_tokenizers(read_table(spark, tables_dir, "documents"), *files)
+    return token_alignment.with_link_counts(
+        aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every crawled page."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return html_text.extract_main_text(pages).drop("html")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the 32 principal components of all embeddings, at unit variance."""
+    return embedding_whitening.whitened_components(
+        read_table(spark, tables_dir, "embeddings")).select(
+        "vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error")
