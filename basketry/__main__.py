@@ -1,6 +1,7 @@
 """Command line: run the segmentation jobs or any single query.
 
     python -m basketry segment  --tables DIR --out DIR
+    python -m basketry segment  --landing DIR --out DIR
     python -m basketry features --tables DIR --out DIR
     python -m basketry ingest   --landing DIR --out DIR
     python -m basketry query NAME --tables DIR [--out DIR] [--show N]
@@ -18,7 +19,9 @@ import sys
 from basketry import jobs, tables
 from basketry.paths import join_path
 from basketry.plans.ingest import run_ingest
-from basketry.plans.segmentation import run_customer_features, run_segmentation
+from basketry.plans.segmentation import (
+    run_customer_features, run_landing_segmentation, run_segmentation,
+)
 from basketry.session import build_session
 from basketry.sources.files import read_dataset
 from basketry.sources.landing import read_landing_folder
@@ -41,6 +44,8 @@ def main(argv: list[str] | None = None) -> int:
         source = p.add_mutually_exclusive_group(required=True)
         source.add_argument("--tables", help="folder with invoice_lines.parquet")
         source.add_argument("--dataset", help="CSV, TSV, JSON, XLSX or ZIP files, or a folder of them")
+        if name == "segment":
+            source.add_argument("--landing", help="folder of files; unreadable ones are set aside")
         p.add_argument("--out", required=True)
     p = sub.add_parser("ingest")
     p.add_argument("--landing", required=True)
@@ -55,11 +60,12 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     if args.checkpoint and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(args.checkpoint)
-    if args.command in ("segment", "features"):
+    if args.command in ("segment", "features") and (args.dataset or args.tables):
         lines = (read_dataset(spark, args.dataset)[0] if args.dataset
                  else tables.invoice_lines(spark, args.tables))
     if args.command == "segment":
-        out = run_segmentation(lines, args.out)
+        out = (run_landing_segmentation(read_landing_folder(spark, args.landing), args.out)
+               if args.landing else run_segmentation(lines, args.out))
         ratios = [round(r["ratio"], 4) for r in out.explained_variance.orderBy("component").collect()]
         print(f"customers: {out.customers.count()}; explained variance: {ratios}; "
               f"cluster sizes: {list(out.fit.sizes)}")

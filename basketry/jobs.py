@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry import tables
-from basketry.operators import cleaning, distributions, ranking, rollup, sketches, summaries
+from basketry.operators import (
+    baskets, cleaning, cluster_quality, distributions, history, ranking, rollup, settlement,
+    sketches, summaries,
+)
 from basketry.operators.clustering import fit_kmeans, with_clusters
 from basketry.operators.reduction import (
     SCALED_FEATURES, explained_variance_frame, fit_feature_model, loadings_frame, with_scaled,
     with_scores,
 )
 from basketry.plans import features as feature_plan
-from basketry.plans import refresh, reports, segmentation
+from basketry.plans import refresh, reports, scoring, segmentation
 from basketry.plans.ingest import run_ingest
 from basketry.session import checkpoint_dir, scratch_path
 from basketry.sources import landing, sinks
@@ -288,6 +291,21 @@ def recency_segment(spark, tables_dir):
                                   "recency_segment", ranking.RECENCY_LABELS)
 
 
+def segment_history(spark, tables_dir):
+    """Every customer's three bands as they stood at each month's end."""
+    return history.segment_history(_clean(spark, tables_dir))
+
+
+def net_customer_spend(spark, tables_dir):
+    """Each customer's spend with cancellations settled, and both spend bands."""
+    return settlement.net_customer_spend(_lines(spark, tables_dir))
+
+
+def product_pairs(spark, tables_dir):
+    """Products often bought together, and how strongly each suggests the other."""
+    return baskets.product_pairs(_clean(spark, tables_dir))
+
+
 # ----------------------------------------------------------- approximations
 
 def approx_median_orders(spark, tables_dir):
@@ -363,6 +381,20 @@ def cluster_profiles(spark, tables_dir):
     return summaries.cluster_profiles(_clustered(spark, tables_dir))
 
 
+def cluster_count_study(spark, tables_dir):
+    """Fit and separation of two to eight clusters of customers."""
+    return cluster_quality.cluster_count_study(_scored(spark, tables_dir).checkpoint(eager=True))
+
+
+def score_feed_customers(spark, tables_dir):
+    """Customers on new feed lines, placed by the model fitted on the stored lines."""
+    folder = scratch_path(spark, "segmentation-model")
+    lines = _lines(spark, tables_dir)
+    scoring.save_segmentation_model(lines, folder)
+    return scoring.score_touched_customers(scoring.load_segmentation_model(spark, folder), lines,
+                                           tables.line_feed(spark, tables_dir))
+
+
 # --------------------------------------------------------- end-to-end jobs
 
 def customer_features(spark, tables_dir):
@@ -462,11 +494,17 @@ def ingest_landing_files(spark, tables_dir):
     return run_ingest(_landing(spark, tables_dir), out).lines
 
 
+def segment_landing_files(spark, tables_dir):
+    """Clustered customers of all landed files together, every output written."""
+    out = scratch_path(spark, "landing-segmentation")
+    return segmentation.run_landing_segmentation(_landing(spark, tables_dir), out).clustered
+
+
 # ---------------------------------------------------------------- streaming
 
 def _run_feed(spark, tables_dir, outputs=()) -> feed_stream.FeedTables:
     store = feed_stream.FeedTables(scratch_path(spark, "feed"))
-    stream = feed_stream.read_feed_stream(spark, tables_dir, "line_feed.parquet")
+    stream = feed_stream.read_feed_stream(spark, tables.table_glob(tables_dir, "line_feed"))
     feed_stream.start_feed_job(stream, store, outputs).awaitTermination()
     return store
 
@@ -494,7 +532,7 @@ def stream_hourly_revenue(spark, tables_dir):
 def stream_customer_rollup(spark, tables_dir):
     """The live per-customer roll-up kept by the stream."""
     store = feed_stream.FeedTables(scratch_path(spark, "feed-rollup"))
-    stream = feed_stream.read_feed_stream(spark, tables_dir, "line_feed.parquet")
+    stream = feed_stream.read_feed_stream(spark, tables.table_glob(tables_dir, "line_feed"))
     feed_stream.start_rollup_job(stream, store).awaitTermination()
     return feed_stream.customer_rollup_table(spark, store)
 
@@ -502,7 +540,7 @@ def stream_customer_rollup(spark, tables_dir):
 def stream_monthly_revenue(spark, tables_dir):
     """Lines, invoices, customers and revenue per month, kept by the stream."""
     store = feed_stream.FeedTables(scratch_path(spark, "feed-monthly"))
-    stream = feed_stream.read_feed_stream(spark, tables_dir, "line_feed.parquet")
+    stream = feed_stream.read_feed_stream(spark, tables.table_glob(tables_dir, "line_feed"))
     feed_stream.start_monthly_job(stream, store).awaitTermination()
     return feed_stream.monthly_revenue_table(spark, store)
 
@@ -510,7 +548,7 @@ def stream_monthly_revenue(spark, tables_dir):
 def late_line_quarantine(spark, tables_dir):
     """Feed deliveries arriving more than 48 hours after their hour closed."""
     store = feed_stream.FeedTables(scratch_path(spark, "late"))
-    stream = feed_stream.read_feed_stream(spark, tables_dir, "line_feed.parquet")
+    stream = feed_stream.read_feed_stream(spark, tables.table_glob(tables_dir, "line_feed"))
     feed_stream.start_late_quarantine(stream, store).awaitTermination()
     return feed_stream.late_lines(spark, store)
 
@@ -518,7 +556,8 @@ def late_line_quarantine(spark, tables_dir):
 def stream_landing_ingest(spark, tables_dir):
     """Landed rows loaded file by file as files arrive, each once."""
     root = scratch_path(spark, "landing-stream")
-    stream = landing_stream.read_landing_table_stream(spark, tables_dir, "landing_files.parquet")
+    stream = landing_stream.read_landing_table_stream(
+        spark, tables.table_glob(tables_dir, "landing_files"))
     landing_stream.start_landing_ingest(stream, root).awaitTermination()
     return landing_stream.raw_lines(spark, root)
 

@@ -145,8 +145,8 @@ def drop_cancellations(lines: DataFrame) -> DataFrame:
 
 
 def keep_positive_lines(lines: DataFrame) -> DataFrame:
-    """Lines with positive quantity and price; null or NaN fails."""
-    return typed_lines(require_columns(lines).filter(is_positive()))
+    """Lines with positive quantity and price, unchanged; null or NaN fails."""
+    return original_lines(require_columns(lines).filter(is_positive()))
 
 
 def parse_invoice_dates(lines: DataFrame) -> DataFrame:
@@ -360,8 +360,8 @@ DROP_CANCELLATIONS_SQL = "WITH " + TYPED_LINES_CTE + """
 SELECT * FROM (
   SELECT COALESCE(InvoiceNo, 'nan') AS InvoiceNo, StockCode, Description, Quantity, InvoiceDate,
          UnitPrice, CustomerID, Country FROM typed) WHERE NOT starts_with(InvoiceNo, 'C')"""
-KEEP_POSITIVE_LINES_SQL = "WITH " + TYPED_LINES_CTE + \
-    f" SELECT {_RAW} FROM typed WHERE Quantity > 0 AND UnitPrice > 0"
+KEEP_POSITIVE_LINES_SQL = f"""
+SELECT {_RAW} FROM invoice_lines WHERE Quantity > 0 AND UnitPrice > 0 AND NOT isnan(UnitPrice)"""
 
 _FLAGS = """CustomerID IS NOT NULL AS c1,
   """ + PARSE_DATE_SQL.format(d="InvoiceDate") + """ IS NOT NULL AS c2,

@@ -45,7 +45,7 @@ class ClusterFit:
     centres: tuple[tuple[float, ...], ...]   # by label, the mean of its members
 
 
-def _squared_distances(points: list[np.ndarray], centre) -> np.ndarray:
+def squared_distances(points: list[np.ndarray], centre) -> np.ndarray:
     """Added up in the order of the coordinates, as :func:`nearest_centre` does."""
     total = 0.0
     for column, value in zip(points, centre):
@@ -61,7 +61,7 @@ def _hashed_uniform(ids: np.ndarray, seed: int, step: int) -> np.ndarray:
     return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)).astype(float) / 2.0 ** 53 + 2.0 ** -54
 
 
-def _columns(batch: pa.RecordBatch) -> list[np.ndarray]:
+def column_arrays(batch: pa.RecordBatch) -> list[np.ndarray]:
     return [c.to_numpy(zero_copy_only=False) for c in batch.columns]
 
 
@@ -71,13 +71,13 @@ def _next_centres(points: DataFrame, starts: dict[int, list]) -> dict[int, list]
 
     def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, *point = _columns(batch)
+            ids, *point = column_arrays(batch)
             if not len(ids):
                 continue
             rows = []
             for seed, centres in starts.items():
                 weight = np.ones(len(ids)) if not centres else np.minimum.reduce(
-                    [_squared_distances(point, c) for c in centres])
+                    [squared_distances(point, c) for c in centres])
                 with np.errstate(divide="ignore"):
                     keys = -np.log(_hashed_uniform(ids, seed, len(centres))) / weight
                 best = np.lexsort((*point[::-1], keys))[0]
@@ -103,10 +103,10 @@ def _members(points: DataFrame, fits: dict[int, list], step: float) -> dict[int,
         totals: dict[tuple[int, int], list[int]] = {}
         for batch in batches:
             for at in range(0, batch.num_rows, 1 << BLOCK_BITS):
-                _, *point = _columns(batch.slice(at, 1 << BLOCK_BITS))
+                _, *point = column_arrays(batch.slice(at, 1 << BLOCK_BITS))
                 whole = [np.rint(p / step) for p in point]
                 for fit, centres in fits.items():
-                    label = np.argmin([_squared_distances(point, c) for c in centres], axis=0)
+                    label = np.argmin([squared_distances(point, c) for c in centres], axis=0)
                     sums = [np.bincount(label, w, len(centres)) for w in (None, *whole)]
                     for c, numbers in enumerate(zip(*sums)):
                         known = totals.setdefault((fit, c), [0] * (dims + 1))

@@ -70,6 +70,33 @@ def with_global_rank(df: DataFrame, value: str, rank_col: str, id_col: str = "Cu
             .drop("_part", "_pos", "_offset"))
 
 
+def with_rank_within(df: DataFrame, group: str, value: str, rank_col: str,
+                     id_col: str = "CustomerID") -> DataFrame:
+    """Adds ``rank_col``, the rank by ``value``, then ``id_col``, within each ``group``.
+
+    Works like :func:`with_global_rank` with the group first in the order, so a
+    group spreads over as many partitions as its size asks for.  Also adds
+    ``_n``, the number of rows of the group.
+    """
+    checkpoint_dir(df.sparkSession)
+    order = [F.col(c).asc_nulls_first() for c in (group, value, id_col)]
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    positioned = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+                  .withColumn("_pos", F.monotonically_increasing_id()).checkpoint(eager=True)
+                  .withColumn("_part", F.shiftright(F.col("_pos"), POSITION_BITS)))
+    # A partition holds a slice of the order: together as many rows as partitions and groups.
+    slices = positioned.groupBy(group, "_part").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
+    whole = Window.partitionBy(group)
+    before = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select(
+        group, "_part", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_rows").over(whole).alias("_n"))
+    return (positioned.join(F.broadcast(offsets), [group, "_part"])
+            .withColumn(rank_col, F.col("_offset") + F.col("_pos") - F.col("_first") + 1)
+            .drop("_part", "_pos", "_first", "_offset"))
+
+
 def band_expr(rank_col: str, n_col: str, q: int):
     """The 1-based band of a rank for ``q`` equal-frequency bands."""
     r, n = F.col(rank_col), F.col(n_col)

@@ -27,6 +27,7 @@ from basketry.operators.clustering import ClusterFit, fit_kmeans, with_clusters
 from basketry.operators.reduction import FeatureModel, explained_variance_frame
 from basketry.paths import join_path
 from basketry.plans.features import CUSTOMER_COLUMNS, build_customer_features
+from basketry.plans.ingest import run_ingest
 from basketry.plans.reports import cluster_report_lines, insight_report_lines
 from basketry.sources.sinks import write_csv, write_parquet, write_text_lines
 
@@ -85,6 +86,18 @@ def run_segmentation(lines: DataFrame, out_dir: str, k: int = 3) -> Segmentation
     return SegmentationOutputs(customers, clustered, fit, prepared.explained_variance)
 
 
+def run_landing_segmentation(files: DataFrame, out_dir: str, k: int = 3) -> SegmentationOutputs:
+    """From landed files to clustered customers in one go.
+
+    ``files`` is a landing table or folder listing.  The ingest outputs (raw
+    lines, rejected files with their reasons, profiles) go to ``ingest`` in
+    ``out_dir``, those of :func:`run_segmentation` beside it.  Files that can't
+    be loaded are quarantined and don't stop the job.
+    """
+    ingested = run_ingest(files, join_path(out_dir, "ingest"))
+    return run_segmentation(ingested.lines, out_dir, k)
+
+
 def write_insight_reports(customers: DataFrame, out_dir: str) -> DataFrame:
     """Writes ``insight1.txt`` .. ``insight3.txt``; returns all report lines."""
     spark = customers.sparkSession

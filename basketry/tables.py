@@ -11,6 +11,11 @@ def table_path(folder: str, name: str) -> str:
     return join_path(folder, f"{name}.parquet")
 
 
+def table_glob(folder: str, name: str) -> str:
+    """A pattern for streams, which matches the table as one file and as a folder of files."""
+    return join_path(folder, f"{{{name}.parquet}}")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``."""
     return spark.read.parquet(table_path(folder, name))

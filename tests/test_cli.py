@@ -28,3 +28,16 @@ def test_segment_command_on_a_dataset_file(spark, small_dir, workdir, capsys):
     assert main(["segment", "--dataset", dataset, "--out", out]) == 0
     assert "cluster sizes" in capsys.readouterr().out
     assert os.path.isdir(os.path.join(out, "clustered_customers.csv"))
+
+
+def test_segment_command_on_a_landing_folder(spark, small_dir, workdir, capsys):
+    lines = spark.read.parquet(os.path.join(small_dir, "invoice_lines.parquet"))
+    landing = os.path.join(workdir, "landing")
+    os.mkdir(landing)
+    lines.toPandas().to_csv(os.path.join(landing, "lines.csv"), index=False)
+    with open(os.path.join(landing, "broken.zip"), "wb") as f:
+        f.write(b"PK not an archive")
+    out = os.path.join(workdir, "seg")
+    assert main(["segment", "--landing", landing, "--out", out]) == 0
+    assert "cluster sizes" in capsys.readouterr().out
+    assert spark.read.parquet(os.path.join(out, "ingest", "rejected_files.parquet")).count() == 1

@@ -35,8 +35,8 @@ def delimited(sep: str, header=REQUIRED_COLUMNS, rows=ROWS, bom=False, crlf=Fals
     return (b"\xef\xbb\xbf" + data) if bom else data
 
 
-def xlsx_bytes(header=REQUIRED_COLUMNS, rows=ROWS) -> bytes:
-    """A minimal two-sheet workbook with shared strings and a date cell."""
+def xlsx_bytes(header=REQUIRED_COLUMNS, rows=ROWS, top=1) -> bytes:
+    """A minimal two-sheet workbook with shared strings and a date cell, from row ``top`` on."""
     strings = []
 
     def sid(text):
@@ -54,9 +54,9 @@ def xlsx_bytes(header=REQUIRED_COLUMNS, rows=ROWS) -> bytes:
         return f'<c r="{ref}" t="s"><v>{sid(value)}</v></c>'
 
     letters = "ABCDEFGH"
-    xml_rows = ['<row r="1">' + "".join(
-        f'<c r="{letters[i]}1" t="s"><v>{sid(h)}</v></c>' for i, h in enumerate(header)) + "</row>"]
-    for r, row in enumerate(rows, start=2):
+    xml_rows = [f'<row r="{top}">' + "".join(
+        f'<c r="{letters[i]}{top}" t="s"><v>{sid(h)}</v></c>' for i, h in enumerate(header)) + "</row>"]
+    for r, row in enumerate(rows, start=top + 1):
         xml_rows.append(f'<row r="{r}">' + "".join(
             cell(f"{letters[i]}{r}", v, header[i]) for i, v in enumerate(row)) + "</row>")
     ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
@@ -120,6 +120,21 @@ def test_json_layouts(spark):
     assert scanned(landing.scan_reader(fs, "json")) == sorted(EXPECTED * 3)
 
 
+def test_rows_are_numbered_by_their_place_in_the_sheet(spark):
+    fs = landed(spark, {"book.xlsx": xlsx_bytes(top=3)})
+    rows = landing.scan_reader(fs, "excel").orderBy("row_no").collect()
+    assert [r["row_no"] for r in rows] == [3, 4, 5]
+
+
+def test_only_line_feeds_end_a_line(spark):
+    text = "\r\n".join([",".join(REQUIRED_COLUMNS), 'a\rb,X,"c\rd\r\ne",1,,1.5,,"\r"', "2,Y\r,,,,,,"])
+    fs = landed(spark, {"a.csv": text.encode(), "a.tsv": text.replace(",", "\t").encode()})
+    for reader in ("csv", "tsv"):
+        rows = landing.scan_reader(fs, reader).orderBy("row_no").collect()
+        assert [(r["row_no"], r["InvoiceNo"], r["StockCode"], r["Description"], r["Country"])
+                for r in rows] == [(1, "a\rb", "X", "c\rd\r\ne", "\r"), (2, "2", "Y\r", None, None)]
+
+
 def test_xlsx_first_sheet(spark):
     fs = landed(spark, {"book.xlsx": xlsx_bytes()})
     rows = landing.scan_reader(fs, "excel").orderBy("row_no").collect()

@@ -3,12 +3,14 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketry import tables
 from basketry.operators import cleaning, rollup
 from basketry.plans import refresh
-from basketry.plans.segmentation import run_segmentation
+from basketry.plans.segmentation import run_landing_segmentation, run_segmentation
 from basketry.plans.ingest import run_ingest
+from tests.test_files import delimited, landed, zip_bytes
 
 
 def _sorted_rows(df):
@@ -60,3 +62,28 @@ def test_ingest_outputs(spark, small_dir, workdir):
     for source, n in loaded.items():
         assert profile[source] == n
     assert all(not s.startswith(tuple(rejected)) for s in loaded)
+
+
+def test_landed_files_are_segmented_beside_damaged_ones(spark, small_dir, workdir):
+    """Spreading the lines over files, and files that can't be read, change nothing."""
+    names = list(cleaning.REQUIRED_COLUMNS)
+    stored = [[v or "" for v in r] for r in tables.invoice_lines(spark, small_dir).filter(
+        "CustomerID < 140000").select(*(F.col(c).cast("string") for c in names)).collect()]
+    half = len(stored) // 2
+    sound = {"a.csv": delimited(",", rows=stored[:half]),
+             "b.zip": zip_bytes([("x/b.tsv", delimited("\t", rows=stored[half - 50:]))])}
+    damaged = {"cut.zip": sound["b.zip"][:300], "notes.txt": b"hello",
+               "few.csv": delimited(",", header=names[:6], rows=[r[:6] for r in stored[:9]])}
+    out = os.path.join(workdir, "mixed")
+    got = run_landing_segmentation(landed(spark, sound | damaged), out)
+    alone = run_landing_segmentation(
+        landed(spark, {"all.csv": delimited(",", rows=stored[::-1])}), os.path.join(workdir, "one"))
+    assert _sorted_rows(got.clustered.select("CustomerID", "spend_segment", "cluster")) == \
+        _sorted_rows(alone.clustered.select("CustomerID", "spend_segment", "cluster"))
+    rejected = spark.read.parquet(os.path.join(out, "ingest", "rejected_files.parquet")).collect()
+    assert {r["path"]: r["reason"] for r in rejected} == {
+        "cut.zip": "unreadable", "notes.txt": "unsupported format", "few.csv": "missing columns"}
+    for name in ("ingest/raw_lines.parquet", "data_preprocessed.csv", "clustered_customers.csv",
+                 "insight1.txt", "insight2.txt", "insight3.txt", "clusters.txt",
+                 "explained_variance.parquet"):
+        assert os.path.isdir(os.path.join(out, name)), name

@@ -159,3 +159,22 @@ def test_replayed_batch_is_counted_once(spark, small_dir, tmp_path_factory):
                         (feed.clean_lines, feed.STREAM_CLEAN_LINES_SQL),
                         (feed.hourly_revenue, feed.STREAM_HOURLY_REVENUE_SQL)):
         assert differences(reader(spark, store), duckdb_frame(small_dir, sql)) == []
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("tables"))
+    split_feed(os.path.join(small_dir, "line_feed.parquet"), os.path.join(folder, "line_feed.parquet"), 3)
+    files = spark.read.parquet(os.path.join(small_dir, "landing_files.parquet"))
+    files.repartition(3).write.parquet(os.path.join(folder, "landing_files.parquet"))
+    for name, sql in (("dedup_deliveries", feed.STREAM_DEDUP_DELIVERIES_SQL),
+                      ("clean_lines", feed.STREAM_CLEAN_LINES_SQL),
+                      ("country_revenue", feed.STREAM_COUNTRY_REVENUE_SQL),
+                      ("hourly_revenue", feed.STREAM_HOURLY_REVENUE_SQL),
+                      ("customer_rollup", feed.STREAM_CUSTOMER_ROLLUP_SQL),
+                      ("monthly_revenue", feed.STREAM_MONTHLY_REVENUE_SQL)):
+        got = getattr(jobs, f"stream_{name}")(spark, folder)
+        assert differences(got, duckdb_frame(small_dir, sql)) == [], name
+    assert differences(jobs.late_line_quarantine(spark, folder),
+                       duckdb_frame(small_dir, feed.LATE_LINE_QUARANTINE_SQL)) == []
+    assert jobs.stream_landing_ingest(spark, folder).count() == \
+        jobs.ingest_landing_files(spark, small_dir).count()
