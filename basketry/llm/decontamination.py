@@ -8,7 +8,8 @@ passage; the words around it are then compared one by one.
 
 The benchmark's seeds are broadcast after they have been counted; beyond the
 limit the same join shuffles.  Only documents with a proposed alignment are
-read a second time.
+compared: their ids, counted as well, pick them out where they are stored, so
+the texts of all others are never shuffled.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ class SeedSettings:
     overlap_words: int = 13
     #: Share of the window's words that must agree, in per cent.
     percent: int = 80
-    #: Seeds are broadcast up to this number (about 32 bytes each).
-    max_broadcast_seeds: int = 1_000_000
+    #: Seeds and document ids are broadcast up to this number (about 32 bytes each).
+    max_broadcast_rows: int = 1_000_000
 
     @property
     def span(self) -> int:
@@ -76,6 +77,11 @@ def _agreement(words: Column, passage: Column, shift: Column, settings: SeedSett
     return F.transform(F.array(equal), best)[0]
 
 
+def _lookup(rows: DataFrame, settings: SeedSettings) -> DataFrame:
+    """A small table marked for broadcast once its rows have been counted."""
+    return F.broadcast(rows) if rows.count() <= settings.max_broadcast_rows else rows
+
+
 def find_benchmark_overlaps(docs: DataFrame, benchmark: DataFrame,
                             settings: SeedSettings = SeedSettings(),
                             id_column: str = "doc_id", text_column: str = "text",
@@ -95,15 +101,15 @@ def find_benchmark_overlaps(docs: DataFrame, benchmark: DataFrame,
     texts = docs.select(F.col(id_column).alias("id"), words_of(F.col(text_column)).alias("words"))
     items = benchmark.select(F.col(item_id_column).alias("item"),
                              words_of(F.col(item_text_column)).alias("words"))
-    wanted = _seeds(items, settings, "item").select(
-        "item", F.col("at").alias("item_at"), "seed").distinct()
-    if wanted.count() <= settings.max_broadcast_seeds:
-        wanted = F.broadcast(wanted)
+    wanted = _lookup(_seeds(items, settings, "item").select(
+        "item", F.col("at").alias("item_at"), "seed").distinct(), settings)
     path = scratch_path(spark, "alignments")
     (_seeds(texts.filter("id IS NOT NULL"), settings, "id").join(wanted, "seed")
      .select("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
      .write.parquet(path))
-    alignments = spark.read.parquet(path).join(
+    alignments = spark.read.parquet(path)
+    proposed_ids = _lookup(alignments.select("id").distinct(), settings)
+    alignments = alignments.join(
         items.select("item", F.col("words").alias("passage")), "item")
     proposed = alignments.groupBy("id").agg(
         F.collect_list(F.struct("item", "shift", "passage")).alias("alignments"))
@@ -111,10 +117,13 @@ def find_benchmark_overlaps(docs: DataFrame, benchmark: DataFrame,
         a["item"].alias("item"), _agreement(F.col("words"), a["passage"], a["shift"], settings)
         .alias("agreement"))), lambda a: a["agreement"] >= settings.percent)
     confirmed = (
-        texts.join(proposed, "id").select("id", F.explode_outer(agreeing).alias("found"))
+        texts.join(proposed_ids, "id", "left_semi").join(proposed, "id").select("id", F.explode_outer(agreeing).alias("found"))
         .filter("found IS NOT NULL")
         .groupBy("id").agg(F.array_sort(F.collect_set("found.item")).alias("items"),
                            F.max("found.agreement").alias("agreement")))
+    found_path = scratch_path(spark, "overlaps")
+    confirmed.write.parquet(found_path)
+    confirmed = _lookup(spark.read.parquet(found_path), settings)
     item_type = benchmark.schema[item_id_column].dataType.simpleString()
     return (docs.select(F.col(id_column).alias("id")).join(confirmed, "id", "left")
             .select(F.col("id").alias(id_column),
@@ -127,5 +136,5 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame,
                       text_column: str = "text") -> DataFrame:
     """The documents that contain no benchmark item; all columns stay."""
     found = find_benchmark_overlaps(docs, benchmark, settings, id_column, text_column)
-    return docs.join(found.filter("contaminated").select(id_column), id_column,
-                     "left_anti").select(docs.columns)
+    hit = _lookup(found.filter("contaminated").select(id_column).distinct(), settings)
+    return docs.join(hit, id_column, "left_anti").select(docs.columns)

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from basketry.llm import bpe, chat, jobs, quality, url_filter
-from basketry.llm.language_id import count_phrases, sample_languages, suffix_automaton
+from basketry.llm.language_id import (
+    count_phrases, identify_languages, sample_languages, suffix_automaton,
+)
 
 ODD_TEXTS = [None, "", "   \n\t ", "a\x00b ÿ 日本語 🙂🙃", "x" * 5000, " " * 3000 + "end",
              "don't stop\r\n\r\n12345 <|endoftext|>", "aa aa aa aa\naa aa aa aa\n\n"]
@@ -35,6 +37,13 @@ def test_languages_are_learnt_past_empty_texts_and_tables(spark):
     assert len(samples["bb"]) < 1600
 
 
+def test_texts_without_letters_are_undetermined(spark):
+    texts = ["½ 100", "① ②", "12:30 +-*", "_", None, "", "ça"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = identify_languages(docs, (("aa", " some words "), ("bb", " ça va ")))
+    assert [r["lang_pred"] for r in got.orderBy("doc_id").collect()] == ["und"] * 6 + ["bb"]
+
+
 def test_phrases_are_longest_matches():
     sample = "the cat sat on the mat"
     moves = suffix_automaton(sample)
