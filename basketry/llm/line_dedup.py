@@ -17,8 +17,11 @@ Where lines meet, each is first compared with the one that meets most others,
 which in a group of variants is the text they were made from.  So thousands of
 variants of one line do not form all their pairs.  Lines which that leaves
 unconnected are then compared with all others they meet, which makes the
-result complete.  Of lines that matches connect, the first one in document
-order stays.
+groups complete.
+
+A line goes only if a line before it matches.  Most comparisons have shown that
+already; a grouped line without such a match is compared with the first line of
+its group and then with all earlier ones it meets, and stays if none matches.
 
 Everything is built-in column functions.  Texts never move: what is shuffled
 are hashes of the rare word pairs of each distinct line.
@@ -32,7 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.components import add_links, connected_components
-from basketry.session import scratch_path
+from basketry.session import scratch_path, temporary_scratch
 
 #: Words are counted in so many hash buckets to order them by rarity.
 FREQUENCY_BUCKETS = 1 << 14
@@ -169,9 +172,9 @@ def _matching(pairs: DataFrame, lines: DataFrame, settings: LineSettings) -> Dat
                 .alias("match")), "line-pairs")
 
 
-def _groups(lines: DataFrame, signed: DataFrame, settings: LineSettings) -> DataFrame:
-    """``node, component`` of the lines that matches connect with others."""
-    meetings = _meetings(signed, settings)
+def _groups(lines: DataFrame, meetings: DataFrame,
+            settings: LineSettings) -> tuple[DataFrame, DataFrame]:
+    """``node, component`` of the lines that matches connect, and all pairs compared for it."""
     to_centre = (meetings.filter((F.col("line.key") != F.col("centre.key"))
                                  & _possible("line", "centre", settings))
                  .select(F.least("line.key", "centre.key").alias("a"),
@@ -194,35 +197,94 @@ def _groups(lines: DataFrame, signed: DataFrame, settings: LineSettings) -> Data
             .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b"))
             .distinct().join(compared, ["a", "b"], "left_anti"))
     more = _matching(_written(rest, "line-candidates"), lines, settings)
-    return add_links(groups, more.filter("match").select("a", "b"))
+    return (_written(add_links(groups, more.filter("match").select("a", "b")), "line-components"),
+            compared.unionByName(more))
+
+
+def _with_earlier_match(firsts: DataFrame, meetings: DataFrame, compared: DataFrame,
+                        lines: DataFrame, settings: LineSettings) -> DataFrame:
+    """The ``key`` of every grouped line that matches a different line before it.
+
+    ``firsts`` has ``key``, ``component`` and ``first``, the place where the line first occurs.
+    """
+    grouped = _written(firsts.filter("component IS NOT NULL").select("key", "component", "first"),
+                       "line-places")
+    places = _lookup(grouped.select("key", "first"))
+
+    def later_ones(pairs: DataFrame) -> DataFrame:
+        """Of each matching pair, the line that comes later."""
+        a, b = (places.select(F.col("key").alias(s), F.col("first").alias(f"{s}_first")) for s in "ab")
+        return pairs.filter("match").join(a, "a").join(b, "b").select(
+            F.when(F.col("a_first") < F.col("b_first"), F.col("b")).otherwise(F.col("a")).alias("key"))
+
+    def pair_of(one: str, other: str) -> list[Column]:
+        return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
+
+    known = _written(later_ones(compared).distinct(), "line-repeats")
+    earliest = grouped.groupBy("component").agg(F.min_by("key", "first").alias("earliest"))
+    undecided = _written(grouped.join(known, "key", "left_anti").join(earliest, "component")
+                         .filter("key <> earliest"), "line-places")
+    with_first = _matching(undecided.select(*pair_of("key", "earliest")).join(
+        compared, ["a", "b"], "left_anti"), lines, settings)
+    known = _written(known.unionByName(later_ones(with_first).distinct()), "line-repeats")
+
+    open_lines = _lookup(undecided.join(known, "key", "left_anti").select(
+        F.col("key").alias("x_key"), F.col("component").alias("x_component"),
+        F.col("first").alias("x_first")))
+    x = meetings.select("pair", F.col("line").alias("x")).join(open_lines, F.col("x.key") == F.col("x_key"))
+    y = meetings.select("pair", F.col("line").alias("y")).join(
+        _lookup(grouped), F.col("y.key") == F.col("key"))
+    earlier = (x.join(y, "pair").filter((F.col("component") == F.col("x_component"))
+                                        & (F.col("first") < F.col("x_first")) & _possible("x", "y", settings))
+               .select(*pair_of("x.key", "y.key")).distinct()
+               .join(compared.unionByName(with_first), ["a", "b"], "left_anti"))
+    return known.unionByName(later_ones(_matching(_written(earlier, "line-candidates"), lines, settings))
+                             .distinct()).distinct()
 
 
 def find_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings(),
                         id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Which lines of each document repeat an earlier line.
 
-    One row per document that has any: the id, ``repeated`` (sorted line
-    numbers from 0) and ``n_repeated``.  Lines are split at ``\\n``, words at
-    blanks, and case is ignored.  Earlier means a smaller id, or the same
-    document further up.  Null texts have no lines; rows with a null id are
-    neither compared nor reported; rows repeated under one id count as one
-    document.  Other columns are ignored.
+    One row per document that has any: the id; ``repeated``, the sorted numbers
+    (from 0) of the lines that match a line before them; ``n_repeated``; and
+    ``groups``, for each of these lines the first line of the group that matches
+    connect it with, as ``(line_no, first_id, first_line_no)``.
+
+    Lines are split at ``\\n``, words at blanks, and case is ignored.  Earlier
+    means a smaller id, or the same document further up.  Null texts have no
+    lines; rows with a null id are neither compared nor reported; rows repeated
+    under one id count as one document.  Other columns are ignored.  The result is
+    a written table; everything else that was written for it is deleted.
     """
+    spark = docs.sparkSession
+    path = scratch_path(spark, "repeated-lines")
     lines = _lines(docs.select(F.col(id_column).alias("id"),
                                F.col(text_column).cast("string").alias("content"))
                    .filter("id IS NOT NULL AND content IS NOT NULL"))
-    signed = _signed(lines, settings)
-    groups = _written(_groups(lines, signed, settings), "line-components")
-    placed = (signed.select("id", "line_no", "key")
-              .join(_lookup(groups), F.col("key") == groups["node"], "left")
-              .select("id", "line_no", F.coalesce("component", "key").alias("same")))
-    firsts = (placed.groupBy("same").agg(F.min(F.struct("id", "line_no")).alias("first"),
-                                         F.count("*").alias("n"))
-              .filter("n > 1").select("same", "first"))
-    return (placed.join(firsts, "same").filter(F.struct("id", "line_no") != F.col("first"))
-            .groupBy("id").agg(F.sort_array(F.collect_set("line_no")).alias("repeated"))
-            .select(F.col("id").alias(id_column), "repeated",
-                    F.size("repeated").cast("long").alias("n_repeated")))
+    with temporary_scratch(spark):
+        signed = _signed(lines, settings)
+        meetings = _meetings(signed, settings)
+        groups, compared = _groups(lines, meetings, settings)
+        # Every line that occurs again or belongs to a group, with its first place.
+        places = F.struct("id", "line_no")
+        firsts = _written(
+            signed.groupBy("key").agg(F.min(places).alias("first"), F.count("*").alias("n"))
+            .join(_lookup(groups.withColumnRenamed("node", "key")), "key", "left")
+            .filter("n > 1 OR component IS NOT NULL"), "line-firsts")
+        matched = _written(_with_earlier_match(firsts, meetings, compared, lines, settings)
+                           .withColumn("matched", F.lit(True)), "line-repeats")
+        origins = firsts.groupBy("component").agg(F.min("first").alias("origin"))
+        about = (firsts.join(_lookup(matched), "key", "left").join(_lookup(origins), "component", "left")
+                 .select("key", "first", "matched", F.coalesce("origin", "first").alias("origin")))
+        (signed.select("id", "line_no", "key").join(about, "key")
+         .filter((places != F.col("first")) | F.col("matched"))
+         .groupBy("id").agg(F.sort_array(F.collect_set(F.struct(
+             "line_no", F.col("origin.id").alias("first_id"),
+             F.col("origin.line_no").alias("first_line_no")))).alias("groups"))
+         .select(F.col("id").alias(id_column), F.col("groups.line_no").alias("repeated"),
+                 F.size("groups").cast("long").alias("n_repeated"), "groups").write.parquet(path))
+    return spark.read.parquet(path)
 
 
 def drop_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings(),
@@ -232,14 +294,14 @@ def drop_repeated_lines(docs: DataFrame, settings: LineSettings = LineSettings()
     A document of which no word is left repeats others altogether and goes; one
     that had no words to begin with stays as it is.
     """
-    found = find_repeated_lines(docs, settings, id_column, text_column).select(
-        F.col(id_column).alias("_id"), F.col("repeated").alias("_repeated"))
+    found_id, found = "found_id", "found_lines"
+    while {found_id, found} & set(docs.columns):
+        found_id, found = f"_{found_id}", f"_{found}"
+    repeated = find_repeated_lines(docs, settings, id_column, text_column).select(
+        F.col(id_column).alias(found_id), F.col("repeated").alias(found))
     parts = F.split(F.col(text_column), "\n", -1)
-    # Matching line numbers against a map is one look-up per line.
-    gone = F.map_from_arrays("_repeated", "_repeated")
-    rest = F.array_join(F.transform(F.array(gone), lambda g: F.filter(
-        parts, lambda _, i: ~F.map_contains_key(g, i)))[0], "\n")
-    joined = docs.join(found, docs[id_column] == found["_id"], "left").withColumn(
-        text_column, F.when(F.col("_repeated").isNull(), F.col(text_column)).otherwise(rest))
-    return joined.filter(F.col("_repeated").isNull() | F.col(text_column).rlike(r"\S")).select(
-        docs.columns)
+    rest = F.transform(F.array(parts), lambda p: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(p) - 1), F.col(found)), lambda i: F.get(p, i)), "\n"))[0]
+    joined = docs.join(_lookup(repeated), F.col(id_column) == F.col(found_id), "left").withColumn(
+        text_column, F.when(F.col(found).isNull(), F.col(text_column)).otherwise(rest))
+    return joined.filter(F.col(found).isNull() | F.col(text_column).rlike(r"\S")).select(docs.columns)

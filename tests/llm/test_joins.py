@@ -57,14 +57,21 @@ def test_repeated_lines_equal_all_pairs(spark):
     lines = _variants(2, 30, 14, 2) + ["short line", "line short"] * 3 + [
         "one", "one one", "four words match five", "five words match four plainly", "words match four"]
     random.Random(4).shuffle(lines)
+    # The second line matches nothing before it, only the third, which matches both.
+    z = [f"z{i}" for i in range(10)]
+    lines += [" ".join(z), " ".join(["x", "y", *z[2:]]), " ".join(["x", *z[1:]])]
     docs = {i: "\n".join(lines[3 * i:3 * i + 3]) for i in range(-(-len(lines) // 3))}
     table = spark.createDataFrame([*docs.items(), (900, None), (901, "")], "doc_id long, text string"
-                                  ).withColumn("key", F.lit(1)).withColumn("line", F.lit(1))
+                                  ).withColumn("key", F.lit(1)).withColumn("found_lines", F.lit(1))
     places = [(i, k, set(line.split())) for i, t in docs.items() for k, line in enumerate(t.split("\n"))]
     sets = {n: s for n, (_, _, s) in enumerate(places) if s}
-    wanted = {places[n][:2] for n, g in _components(sets).items() if n != g}
-    got = {(r["doc_id"], k) for r in find_repeated_lines(table).collect() for k in r["repeated"]}
-    assert got == wanted
+    wanted = {places[n][:2] for n in sets if any(
+        m < n and 100 * len(sets[m] & sets[n]) >= 80 * len(sets[m] | sets[n]) for m in sets)}
+    group = _components(sets)
+    assert {places[n][:2] for n, g in group.items() if n != g} > wanted  # some only match later lines
+    got = {(r["doc_id"], g["line_no"]): (g["first_id"], g["first_line_no"])
+           for r in find_repeated_lines(table).collect() for g in r["groups"]}
+    assert got == {places[n][:2]: places[g][:2] for n, g in group.items() if places[n][:2] in wanted}
     rest = {r["doc_id"]: r["text"] for r in drop_repeated_lines(table).collect()}
     for i, text in docs.items():
         left = [x for k, x in enumerate(text.split("\n")) if (i, k) not in wanted]
