@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -65,6 +68,30 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir is not set; configure a shared folder for checkpoints")
 
 
+# Paths handed out within the innermost open block of ``temporary_scratch``.
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary", default=None)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder."""
-    return join_path(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+    path = join_path(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+    if (paths := _temporary.get()) is not None:
+        paths.append(path)
+    return path
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Deletes the folders that :func:`scratch_path` hands out within the block when it ends.
+
+    What is to outlast the block is written to a path taken before it.
+    """
+    paths: list[str] = []
+    token = _temporary.set(paths)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for path in paths:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
