@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.components import add_links, connected_components
 from basketry.llm.text_arrays import TextBlock, blocks, mix
-from basketry.session import scratch_path
+from basketry.session import scratch_path, temporary_scratch
 
 
 @dataclass(frozen=True)
@@ -224,7 +224,17 @@ def find_near_duplicates(docs: DataFrame, settings: SketchSettings = SketchSetti
     Documents without words are linked with nothing.  Ids are expected to be
     unique and not null; rows repeated under one id share its outcome, and a
     null id keeps its row and is linked with nothing.  Other columns are ignored.
+    The result is a written table; what was written on the way to it is deleted.
     """
+    spark = docs.sparkSession
+    path = scratch_path(spark, "near-duplicates")
+    with temporary_scratch(spark):
+        _grouped(docs, settings, id_column, text_column).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _grouped(docs: DataFrame, settings: SketchSettings, id_column: str,
+             text_column: str) -> DataFrame:
     docs = docs.select(F.col(id_column).alias("id"),
                        F.col(text_column).cast("string").alias("text"))
     sketches = _sketches(docs, settings)
