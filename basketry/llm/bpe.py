@@ -36,8 +36,11 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-#: Entries each memo holds before it starts afresh; bounds a worker's memory.
+#: Compatible pairs that are remembered before the memo starts afresh; bounds a worker's memory.
 MEMO_ENTRIES = 400_000
+#: Encoded pieces in each of two generations.  A full one replaces the older,
+#: out of which pieces that still occur have moved by then.
+MEMO_PIECES = 130_000
 #: Longer pieces are encoded but not remembered.
 MEMO_PIECE_CHARS = 64
 
@@ -66,6 +69,7 @@ class BytePairCodec:
         self._matches.make_automaton()
         self._compatible: dict[tuple[int, int], bool] = {}
         self._known: dict[str, tuple[int, ...]] = {}
+        self._older: dict[str, tuple[int, ...]] = {}
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text; strings of special tokens are ordinary text."""
@@ -74,10 +78,11 @@ class BytePairCodec:
         for piece in self._pieces(text):
             found = known.get(piece)
             if found is None:
-                found = self._encode_piece(piece.encode("utf-8"))
+                found = self._older.pop(piece, None) or self._encode_piece(piece.encode("utf-8"))
                 if len(piece) <= MEMO_PIECE_CHARS:
-                    if len(known) >= MEMO_ENTRIES:
-                        known.clear()
+                    if len(known) >= MEMO_PIECES:
+                        self._older, self._known = known, {}
+                        known = self._known
                     known[piece] = found
             extend(found)
         return ids
