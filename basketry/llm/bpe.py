@@ -40,7 +40,7 @@ SPLIT_PATTERN = (
 MEMO_ENTRIES = 400_000
 #: Encoded pieces in each of two generations.  A full one replaces the older,
 #: out of which pieces that still occur have moved by then.
-MEMO_PIECES = 130_000
+MEMO_PIECES = 150_000
 #: Longer pieces are encoded but not remembered.
 MEMO_PIECE_CHARS = 64
 
