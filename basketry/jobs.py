@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from basketry import tables
 from basketry.operators import (
-    baskets, cleaning, cluster_quality, distributions, history, ranking, rollup, settlement,
-    sketches, summaries,
+    baskets, cleaning, cluster_quality, distributions, drift, forecast, history, products, ranking,
+    recommend, rollup, settlement, sketches, summaries,
 )
 from basketry.operators.clustering import fit_kmeans, with_clusters
 from basketry.operators.reduction import (
@@ -306,6 +306,21 @@ def product_pairs(spark, tables_dir):
     return baskets.product_pairs(_clean(spark, tables_dir))
 
 
+def product_sales(spark, tables_dir):
+    """Units, revenue, customers and cancellations of each product, with its revenue class."""
+    return products.product_sales(_lines(spark, tables_dir))
+
+
+def recommend_products(spark, tables_dir):
+    """Up to five products for each customer that match what they bought."""
+    return recommend.recommend_products(_clean(spark, tables_dir))
+
+
+def repeat_purchase_forecast(spark, tables_dir):
+    """Each customer's chance of buying again within 90 days, with a backtest."""
+    return forecast.repeat_purchase_forecast(_clean(spark, tables_dir))
+
+
 # ----------------------------------------------------------- approximations
 
 def approx_median_orders(spark, tables_dir):
@@ -395,6 +410,12 @@ def score_feed_customers(spark, tables_dir):
                                            tables.line_feed(spark, tables_dir))
 
 
+def segmentation_drift(spark, tables_dir):
+    """How far the feed's lines move each customer feature from the stored customer base."""
+    merged = refresh.all_lines(_lines(spark, tables_dir), tables.line_feed(spark, tables_dir))
+    return drift.feature_drift(_profiles(spark, tables_dir), feature_plan.customer_profiles(merged))
+
+
 # --------------------------------------------------------- end-to-end jobs
 
 def customer_features(spark, tables_dir):
