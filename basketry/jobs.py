@@ -23,7 +23,7 @@ from basketry.operators.reduction import (
     with_scores,
 )
 from basketry.plans import features as feature_plan
-from basketry.plans import refresh, reports, scoring, segmentation
+from basketry.plans import refresh, reports, rollup_store, scoring, segmentation
 from basketry.plans.ingest import run_ingest
 from basketry.session import checkpoint_dir, scratch_path
 from basketry.sources import landing, sinks
@@ -587,14 +587,10 @@ def stream_landing_ingest(spark, tables_dir):
 
 def upsert_customer_rollup(spark, tables_dir):
     """The stored roll-up after merging the feed's lines by customer."""
-    out = scratch_path(spark, "rollup-store")
     lines = _lines(spark, tables_dir)
-    stored = f"{out}/v=0"
-    sinks.write_parquet(rollup.customer_rollup(cleaning.clean_transactions(lines)), stored)
-    merged = refresh.upsert_rollup(spark.read.parquet(stored), lines,
-                                   tables.line_feed(spark, tables_dir))
-    sinks.write_parquet(merged, f"{out}/v=1")
-    return spark.read.parquet(f"{out}/v=1")
+    store = rollup_store.create_rollup_store(lines, scratch_path(spark, "rollup-store"))
+    return rollup_store.merge_new_lines(store, lines, tables.line_feed(spark, tables_dir),
+                                        scratch_path(spark, "rollup-store")).customers()
 
 
 def refresh_customer_features(spark, tables_dir):
