@@ -10,6 +10,10 @@ The benchmark's seeds are broadcast after they have been counted; beyond the
 limit the same join shuffles.  Only documents with a proposed alignment are
 compared: their ids, counted as well, pick them out where they are stored, so
 the texts of all others are never shuffled.
+
+In a short item the substituted words may hit every seed.  Items below the
+compared window are therefore also met on whole runs of words, short enough for
+one of them to be free of the substitutions that are allowed.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ class SeedSettings:
     overlap_words: int = 13
     #: Share of the window's words that must agree, in per cent.
     percent: int = 80
+    #: Items with fewer words occur by chance in ordinary texts and are not searched.
+    least_item_words: int = 4
     #: Seeds and document ids are broadcast up to this number (about 32 bytes each).
     max_broadcast_rows: int = 1_000_000
 
@@ -39,6 +45,14 @@ class SeedSettings:
     def span(self) -> int:
         return len(self.masks[0])
 
+    def run_words(self, item_words: int) -> int:
+        """Length of the runs a short item is cut into, of which every copy keeps one.
+
+        Items shorter than a seed must occur unchanged, so they are one run.
+        """
+        changed = item_words * (100 - self.percent) // 100 if item_words >= self.span else 0
+        return item_words // (changed + 1)
+
 
 def words_of(text: Column) -> Column:
     """Lower-cased runs of letters and digits."""
@@ -46,16 +60,16 @@ def words_of(text: Column) -> Column:
                                   r"[^\p{L}\p{N}]+"), "")
 
 
-def _seeds(df: DataFrame, settings: SeedSettings, *keep: str) -> DataFrame:
+def _seeds(df: DataFrame, masks: tuple[str, ...], *keep: str) -> DataFrame:
     """Every seed of every window: the kept columns, ``at`` (first word) and ``seed``."""
     def hashed(words: Column, at: Column, mask: str) -> Column:
         return F.xxhash64(F.lit(mask), *(
             F.get(words, at + k) for k, used in enumerate(mask) if used == "1"))
 
-    windows = F.size("words") - settings.span + 1
+    windows = F.size("words") - len(masks[0]) + 1
     positions = F.when(windows > 0, F.sequence(F.lit(0), windows - 1))
     hashes = F.concat(*(F.transform(positions, lambda i: hashed(F.col("words"), i, mask))
-                        for mask in settings.masks))
+                        for mask in masks))
     return (df.select(*keep, windows.alias("windows"), hashes.alias("seeds"))
             # The outer form: else Spark works out the array twice, to drop empty ones first.
             .select(*keep, "windows", F.posexplode_outer("seeds").alias("place", "seed"))
@@ -82,6 +96,15 @@ def _lookup(rows: DataFrame, settings: SeedSettings) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= settings.max_broadcast_rows else rows
 
 
+def _alignments(texts: DataFrame, items: DataFrame, masks: tuple[str, ...], settings: SeedSettings,
+                step: int = 1) -> DataFrame:
+    """``id, item, shift`` wherever a text meets a seed of an item (every ``step`` words of it)."""
+    wanted = _lookup(_seeds(items, masks, "item").filter(F.col("at") % step == 0).select(
+        "item", F.col("at").alias("item_at"), "seed").distinct(), settings)
+    return _seeds(texts, masks, "id").join(wanted, "seed").select(
+        "id", "item", (F.col("at") - F.col("item_at")).alias("shift"))
+
+
 def find_benchmark_overlaps(docs: DataFrame, benchmark: DataFrame,
                             settings: SeedSettings = SeedSettings(),
                             id_column: str = "doc_id", text_column: str = "text",
@@ -93,20 +116,25 @@ def find_benchmark_overlaps(docs: DataFrame, benchmark: DataFrame,
     items found (empty for clean documents); ``agreement``, the highest share of
     equal words in per cent, null when nothing was found; ``contaminated``.
 
-    Items shorter than a seed window are too common to prove anything and are
-    not searched, nor are null texts.  Documents repeated under one id share
+    Items with fewer words than a seed count only where they occur unchanged;
+    those below ``least_item_words`` and null texts are not searched.  Documents repeated under one id share
     their findings; a null id is never reported.  Other columns are ignored.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).alias("id"), words_of(F.col(text_column)).alias("words"))
     items = benchmark.select(F.col(item_id_column).alias("item"),
                              words_of(F.col(item_text_column)).alias("words"))
-    wanted = _lookup(_seeds(items, settings, "item").select(
-        "item", F.col("at").alias("item_at"), "seed").distinct(), settings)
+    named = texts.filter("id IS NOT NULL")
+    met = _alignments(named, items, settings.masks, settings)
+    # One pass per length of short items, if the benchmark has any.
+    lengths = items.select(F.size("words").alias("n")).distinct().filter(
+        F.col("n").between(settings.least_item_words, settings.overlap_words - 1)).collect()
+    for n in sorted(r["n"] for r in lengths):
+        run = settings.run_words(n)
+        met = met.unionByName(_alignments(named, items.filter(F.size("words") == n), ("1" * run,),
+                                          settings, step=run))
     path = scratch_path(spark, "alignments")
-    (_seeds(texts.filter("id IS NOT NULL"), settings, "id").join(wanted, "seed")
-     .select("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
-     .write.parquet(path))
+    met.distinct().write.parquet(path)
     alignments = spark.read.parquet(path)
     proposed_ids = _lookup(alignments.select("id").distinct(), settings)
     alignments = alignments.join(
@@ -117,7 +145,8 @@ def find_benchmark_overlaps(docs: DataFrame, benchmark: DataFrame,
         a["item"].alias("item"), _agreement(F.col("words"), a["passage"], a["shift"], settings)
         .alias("agreement"))), lambda a: a["agreement"] >= settings.percent)
     confirmed = (
-        texts.join(proposed_ids, "id", "left_semi").join(proposed, "id").select("id", F.explode_outer(agreeing).alias("found"))
+        texts.join(proposed_ids, "id", "left_semi").join(proposed, "id")
+        .select("id", F.explode_outer(agreeing).alias("found"))
         .filter("found IS NOT NULL")
         .groupBy("id").agg(F.array_sort(F.collect_set("found.item")).alias("items"),
                            F.max("found.agreement").alias("agreement")))

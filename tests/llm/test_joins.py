@@ -97,6 +97,32 @@ def test_benchmark_passages_survive_substitutions(spark):
     assert find_benchmark_overlaps(docs, benchmark.limit(0)).filter("contaminated").count() == 0
 
 
+def test_benchmark_items_of_every_length_equal_all_alignments(spark):
+    rnd = random.Random(9)
+    items = {n: [f"i{n}w{k}" for k in range(n)] for n in range(1, 24)}
+    texts = []
+    for n, item in items.items():
+        for changed in range(4):
+            copy = list(item)
+            for k in rnd.sample(range(n), min(changed, n)):
+                copy[k] = "other"
+            texts.append([rnd.choice(WORDS), *copy, *rnd.choices(WORDS, k=3)])
+
+    def overlaps(text: list[str], item: list[str]) -> bool:
+        n = min(len(item), 13)
+        least = 100 if len(item) < 8 else 80
+        return len(item) >= 4 and any(
+            100 * sum(text[i + k] == item[j + k] for k in range(n)) >= least * n
+            for j in range(len(item) - n + 1) for i in range(len(text) - n + 1))
+
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()],
+                                      "item_id long, text string")
+    got = {r["doc_id"]: r["items"] for r in find_benchmark_overlaps(docs, benchmark).collect()}
+    wanted = {i: [n for n, w in items.items() if overlaps(t, w)] for i, t in enumerate(texts)}
+    assert got == wanted and sum(map(len, wanted.values())) > 40
+
+
 def test_no_lines_repeat_without_comparable_lines(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, " \r\n\t\r\n\r"), (4, "once"), (5, "\r\n\r")],
                                  "doc_id long, text string")
