@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm import (
     bpe, decontamination, embedding_whitening, html_text, language_id, line_dedup,
-    near_duplicates, personal_data, quality, secret_scan, token_alignment, url_filter,
+    line_report, near_duplicates, personal_data, quality, secret_scan, token_alignment, url_filter,
 )
 from basketry.paths import join_path
 from basketry.tables import read_table
@@ -78,6 +78,11 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_dedup.find_repeated_lines(read_table(spark, tables_dir, "documents"))
 
 
+def repeated_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that repeat over all documents, with counts and rank."""
+    return line_report.repeated_line_report(read_table(spark, tables_dir, "documents"))
+
+
 def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items that each document contains."""
     return decontamination.find_benchmark_overlaps(
