@@ -29,11 +29,10 @@ BLOCK_PURCHASES = 1_000_000
 def product_similarities(bought: DataFrame) -> DataFrame:
     """``product, other, similarity`` for products with a customer in common, both ways round.
 
-    ``bought`` has ``CustomerID``, ``product`` and ``held`` (the product's customers), each
-    purchase once.  A customer with very many products is dealt out in blocks.
+    ``bought`` has each ``CustomerID`` and ``product`` once.  A customer with very
+    many products is dealt out in blocks.
     """
-    lists = bought.groupBy("CustomerID").agg(
-        F.sort_array(F.collect_list(F.struct("product", "held"))).alias("all"))
+    lists = bought.groupBy("CustomerID").agg(F.sort_array(F.collect_list("product")).alias("all"))
     blocks = lists.select("all", F.explode(F.sequence(
         F.lit(1), F.size("all"), F.lit(BLOCK_PRODUCTS))).alias("start")).repartition(
         F.xxhash64("all", "start"))
@@ -41,10 +40,13 @@ def product_similarities(bought: DataFrame) -> DataFrame:
         F.slice("all", F.col("start"), BLOCK_PRODUCTS)).alias("place", "a")).select(
         "a", F.explode(F.slice("all", F.col("start") + F.col("place") + 1, F.size("all"))).alias("b"))
     together = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("both"))
-    similarity = F.col("both") / F.sqrt(F.col("a.held").cast("double") * F.col("b.held"))
+    held = bought.groupBy("product").agg(F.count(F.lit(1)).cast("double").alias("held"))
+    for side in ("a", "b"):
+        together = together.join(held.toDF(side, f"held_{side}"), side)
+    similarity = F.col("both") / F.sqrt(F.col("held_a") * F.col("held_b"))
     return together.select(F.inline(F.array(*(
-        F.struct(F.col(f"{x}.product").alias("product"), F.col(f"{y}.product").alias("other"),
-                 similarity.alias("similarity")) for x, y in (("a", "b"), ("b", "a"))))))
+        F.struct(F.col(x).alias("product"), F.col(y).alias("other"), similarity.alias("similarity"))
+        for x, y in (("a", "b"), ("b", "a"))))))
 
 
 def _best_of_block(products: int, width: int, suggestions: int) -> Callable:
@@ -88,12 +90,11 @@ def recommend_products(clean: DataFrame, suggestions: int = 5) -> DataFrame:
     customer with anything the customer bought are never suggested.
     """
     pairs = clean.select("CustomerID", "StockCode").distinct()
-    held = pairs.groupBy("StockCode").agg(F.count(F.lit(1)).alias("held"))
     # Numbered in the order of their codes, so that ties follow the codes.
-    numbered = with_global_rank(held, "StockCode", "product", id_col="StockCode").select(
-        "StockCode", (F.col("product") - 1).alias("product"), "held").checkpoint(eager=True)
-    bought = pairs.join(numbered, "StockCode").select(
-        "CustomerID", "product", "held").checkpoint(eager=True)
+    numbered = with_global_rank(pairs.select("StockCode").distinct(), "StockCode", "product",
+                                id_col="StockCode").select(
+        "StockCode", (F.col("product") - 1).alias("product")).checkpoint(eager=True)
+    bought = pairs.join(numbered, "StockCode").select("CustomerID", "product").checkpoint(eager=True)
     products, purchases = numbered.count(), bought.count()
     width = max(1, min(products, BLOCK_CELLS // max(products, 1)))
     column_blocks, row_blocks = -(-products // width), purchases // BLOCK_PURCHASES + 1
