@@ -14,6 +14,9 @@ CSV_WRITE_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+#: Rows per CSV file.  A file is read back by one task, because quoted fields can hold line breaks.
+CSV_FILE_ROWS = 500_000
+
 CSV_READ_OPTIONS = {
     "header": "true", "sep": ",", "quote": '"', "escape": '"', "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
@@ -22,15 +25,19 @@ CSV_READ_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headed CSV, doubled inner quotes, whitespace kept, replacing ``path``."""
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    """Headed CSV, doubled inner quotes, whitespace kept, replacing ``path``.
+
+    No file holds more than ``CSV_FILE_ROWS`` rows.
+    """
+    (df.write.mode("overwrite").option("maxRecordsPerFile", CSV_FILE_ROWS)
+     .options(**CSV_WRITE_OPTIONS).csv(path))
 
 
 def read_csv_strings(spark: SparkSession, path: str, columns) -> DataFrame:
     """A headed CSV folder with every column read as text.
 
     ``multiLine`` lets quoted fields hold line breaks; it reads each file in
-    one task, and the writers here produce one file per partition.
+    one task, and :func:`write_csv` bounds a file's rows.
     """
     schema = ", ".join(f"`{c}` string" for c in columns)
     return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)

@@ -214,3 +214,12 @@ def test_csv_snapshot_round_trip(spark, workdir):
     back = sinks.read_csv_strings(spark, out, REQUIRED_COLUMNS)
     text = [F.when(F.col(c) != "", F.col(c)).alias(c) for c in REQUIRED_COLUMNS]
     assert scanned(typed_lines(back.select(*text))) == scanned(lines)
+
+
+def test_csv_files_hold_a_bounded_number_of_rows(spark, workdir, monkeypatch):
+    monkeypatch.setattr(sinks, "CSV_FILE_ROWS", 10)
+    out = os.path.join(workdir, "parts.csv")
+    sinks.write_csv(spark.range(35).select(F.concat(F.lit("two\nlines "), "id").alias("text")).coalesce(1), out)
+    assert len([name for name in os.listdir(out) if name.endswith(".csv")]) == 4
+    back = sinks.read_csv_strings(spark, out, ["text"])
+    assert sorted(r["text"] for r in back.collect()) == sorted(f"two\nlines {i}" for i in range(35))
