@@ -16,37 +16,62 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.operators.baskets import BLOCK_PRODUCTS
 from basketry.operators.cleaning import CLEAN_LINES_CTE
 from basketry.operators.ranking import with_global_rank
 
-#: Similarities that one task holds as a table of numbers (8 bytes each).
-BLOCK_CELLS = 1_000_000
+#: Pairs of products that one task holds as a table of numbers (8 bytes each).
+BLOCK_CELLS = 16_000_000
 #: Purchases per block of customers.
 BLOCK_PURCHASES = 1_000_000
+#: Numbers that are added up at a time; few enough to stay in a processor's cache.
+STEP_CELLS = 500_000
 
 
-def product_similarities(bought: DataFrame) -> DataFrame:
-    """``product, other, similarity`` for products with a customer in common, both ways round.
+def _by_customer(bought: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Customers, where the products of each start and end, and all products in that order."""
+    bought = bought.sort_values(["CustomerID", "product"])
+    customers, starts = np.unique(bought["CustomerID"].to_numpy(), return_index=True)
+    return customers, starts, np.append(starts[1:], len(bought)), bought["product"].to_numpy()
 
-    ``bought`` has each ``CustomerID`` and ``product`` once.  A customer with very
-    many products is dealt out in blocks.
+
+def _pairs_of_block(products: int, width: int) -> Callable:
+    """Counts how many customers of a block hold each product with each of a block of products."""
+
+    def count(key: tuple, bought: pd.DataFrame) -> pd.DataFrame:
+        first = key[1] * width
+        table = np.zeros((products, width), np.int32)
+        _, starts, ends, product = _by_customer(bought)
+        for start, end in zip(starts, ends):
+            own = product[start:end]
+            low, high = np.searchsorted(own, [first, first + width])
+            table[own[:, None], own[low:high] - first] += 1
+        return pd.DataFrame({"columns": key[1], "product": np.arange(products),
+                             "both": [row.tobytes() for row in table]})
+
+    return count
+
+
+def _sum_of_blocks(key: tuple, counted: pd.DataFrame) -> pd.DataFrame:
+    """Adds up what was counted for some products in all blocks of customers."""
+    sums: dict[int, np.ndarray] = {}
+    for product, both in zip(counted["product"], counted["both"]):
+        row = np.frombuffer(both, np.int32)
+        sums[product] = sums[product] + row if product in sums else row
+    return pd.DataFrame({"columns": key[0], "product": list(sums),
+                         "both": [row.tobytes() for row in sums.values()]})
+
+
+def bought_together(blocks: DataFrame, products: int, width: int) -> DataFrame:
+    """``columns, product, both``: customers who hold a product and each of a block of products.
+
+    ``blocks`` has each ``CustomerID`` and ``product`` once for every block of
+    products (``columns``), with the customer's own block (``rows``).  ``both`` holds
+    ``width`` counts of four bytes each.
     """
-    lists = bought.groupBy("CustomerID").agg(F.sort_array(F.collect_list("product")).alias("all"))
-    blocks = lists.select("all", F.explode(F.sequence(
-        F.lit(1), F.size("all"), F.lit(BLOCK_PRODUCTS))).alias("start")).repartition(
-        F.xxhash64("all", "start"))
-    pairs = blocks.select("all", "start", F.posexplode(
-        F.slice("all", F.col("start"), BLOCK_PRODUCTS)).alias("place", "a")).select(
-        "a", F.explode(F.slice("all", F.col("start") + F.col("place") + 1, F.size("all"))).alias("b"))
-    together = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("both"))
-    held = bought.groupBy("product").agg(F.count(F.lit(1)).cast("double").alias("held"))
-    for side in ("a", "b"):
-        together = together.join(held.toDF(side, f"held_{side}"), side)
-    similarity = F.col("both") / F.sqrt(F.col("held_a") * F.col("held_b"))
-    return together.select(F.inline(F.array(*(
-        F.struct(F.col(x).alias("product"), F.col(y).alias("other"), similarity.alias("similarity"))
-        for x, y in (("a", "b"), ("b", "a"))))))
+    kind = "columns int, product int, both binary"
+    counted = blocks.groupBy("rows", "columns").applyInPandas(_pairs_of_block(products, width), kind)
+    some = F.floor(F.col("product") / max(1, STEP_CELLS // (4 * width)))
+    return counted.groupBy("columns", some).applyInPandas(_sum_of_blocks, kind)
 
 
 def _best_of_block(products: int, width: int, suggestions: int) -> Callable:
@@ -54,15 +79,16 @@ def _best_of_block(products: int, width: int, suggestions: int) -> Callable:
 
     def score(key: tuple, bought: pd.DataFrame, similar: pd.DataFrame) -> pd.DataFrame:
         first = key[1] * width
+        held = np.ones(max(products, first + width))
+        held[similar["product"]] = similar["held"]
         table = np.zeros((products, width))
-        table[similar["product"], similar["other"] - first] = similar["similarity"]
-        bought = bought.sort_values(["CustomerID", "product"])
-        customers, starts = np.unique(bought["CustomerID"].to_numpy(), return_index=True)
-        product, ends = bought["product"].to_numpy(), np.append(starts[1:], len(bought))
+        for one, both in zip(similar["product"], similar["both"]):
+            table[one] = np.frombuffer(both, np.int32) / np.sqrt(held[one] * held[first:first + width])
+        customers, starts, ends, product = _by_customer(bought)
         parts, at = [], 0
         while at < len(customers):
-            # As many customers as fill a table of the same size, one at least.
-            stop = max(at + 1, int(np.searchsorted(ends, starts[at] + products, "right")))
+            # As many customers as fill one step, one at least.
+            stop = max(at + 1, int(np.searchsorted(ends, starts[at] + STEP_CELLS // width, "right")))
             rows = slice(starts[at], ends[stop - 1])
             totals = np.add.reduceat(table[product[rows]], starts[at:stop] - starts[at])
             owner = np.repeat(np.arange(stop - at), (ends - starts)[at:stop])
@@ -89,7 +115,7 @@ def recommend_products(clean: DataFrame, suggestions: int = 5) -> DataFrame:
     ``rank`` runs from 1 by score, ties by product code.  Products that share no
     customer with anything the customer bought are never suggested.
     """
-    pairs = clean.select("CustomerID", "StockCode").distinct()
+    pairs = clean.select("CustomerID", "StockCode").distinct().checkpoint(eager=True)
     # Numbered in the order of their codes, so that ties follow the codes.
     numbered = with_global_rank(pairs.select("StockCode").distinct(), "StockCode", "product",
                                 id_col="StockCode").select(
@@ -105,9 +131,9 @@ def recommend_products(clean: DataFrame, suggestions: int = 5) -> DataFrame:
     left = bought.select(
         F.pmod(F.xxhash64("CustomerID"), F.lit(row_blocks)).cast("int").alias("rows"),
         every(column_blocks).alias("columns"), "CustomerID", "product")
-    right = product_similarities(bought).select(
-        every(row_blocks).alias("rows"),
-        F.floor(F.col("other") / width).cast("int").alias("columns"), "product", "other", "similarity")
+    held = bought.groupBy("product").agg(F.count(F.lit(1)).cast("double").alias("held"))
+    right = bought_together(left, products, width).join(held, "product").select(
+        every(row_blocks).alias("rows"), "columns", "product", "held", "both")
     best = left.groupBy("rows", "columns").cogroup(right.groupBy("rows", "columns")).applyInPandas(
         _best_of_block(products, width, suggestions), "CustomerID long, product long, score double")
     order = Window.partitionBy("CustomerID").orderBy(F.col("score").desc(), "product")

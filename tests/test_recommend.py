@@ -29,3 +29,16 @@ def test_suggestions_in_small_blocks_equal_a_plain_count(spark, monkeypatch):
         assert [p for p, _ in got[c]] == best
         assert all(abs(score - scores[p]) < 2e-6 for p, score in got[c])
     assert recommend.recommend_products(clean_transactions(lines_frame(spark, rows[:0]))).count() == 0
+
+
+def test_products_bought_together_take_one_row_each(spark):
+    rnd = random.Random(5)
+    baskets = {c: rnd.sample(range(20), rnd.randint(1, 20)) for c in range(60)}
+    rows = [(c % 7, k, c, p) for c, ps in baskets.items() for p in ps for k in range(3)]
+    blocks = spark.createDataFrame(rows, "rows int, columns int, CustomerID long, product long")
+    got = recommend.bought_together(blocks, products=20, width=8).collect()
+    assert sorted((r["columns"], r["product"]) for r in got) == [(k, p) for k in range(3) for p in range(20)]
+    for r in got:
+        both = memoryview(r["both"]).cast("i").tolist()
+        assert both == [sum(r["product"] in ps and r["columns"] * 8 + i in ps for ps in baskets.values())
+                        for i in range(8)]
