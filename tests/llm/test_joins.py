@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from basketry.llm import near_duplicates
 from basketry.llm.decontamination import drop_contaminated, find_benchmark_overlaps
 from basketry.llm.line_dedup import drop_repeated_lines, find_repeated_lines
 from basketry.llm.near_duplicates import SketchSettings, drop_near_duplicates, find_near_duplicates
@@ -53,6 +54,22 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(wanted.values()))
 
 
+def test_texts_with_a_common_passage_are_ruled_out_where_they_meet(spark, monkeypatch):
+    passage = " ".join(WORDS[:60])
+    texts = [passage + "".join(f" own{i}x{k}" for k in range(30)) for i in range(120)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[7] + " end"])), "doc_id long, text string")
+    compared, confirmed = [], near_duplicates._confirmed
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return confirmed(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
+    groups = find_near_duplicates(docs, SketchSettings(shingle_words=2)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in groups} == {**{i: i for i in range(120)}, 120: 7}
+    assert sum(compared) < len(texts)
+
+
 def test_repeated_lines_equal_all_pairs(spark):
     lines = _variants(2, 30, 14, 2) + ["short line", "line short"] * 3 + [
         "one", "one one", "four words match five", "five words match four plainly", "words match four"]
