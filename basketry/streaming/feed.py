Shuffle and store each clean feed line once in stream_customer_rollup

Symptom: stream_customer_rollup shuffled every feed line twice with all eight columns, and kept every line twice in the state store.
Evidence: the lines and the order count each had a line deduplication of their own, before the cleaning rules. On 1.27 million feed lines both exchanges wrote 70 MB, out of 155 MB in all.
Fix: the cleaning rules run before the deduplication, and the order count takes its (customer, invoice) pairs straight from the clean lines, since repeated lines add no pair. The query has one stateful step less, so a roll-up started with the earlier version needs a new checkpoint folder.
Effect: at 1 GB of input CPU 920 -> 677 s, shuffle 1.95 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.22 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 3901 -> 1770 s, shuffle 11.72 -> 5.74 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.28 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 992 -> 544 s, shuffle 1.95 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.21 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -253,20 +253,22 @@ def start_feed_job(feed: DataFrame, tables: FeedTables,
 def rollup_stream(feed: DataFrame) -> DataFrame:
     """Streaming per-customer roll-up with all state in the state store.
 
-    Lines are deduplicated on the eight columns (first delivery wins; the
-    copies are equal, so which one does not matter), cleaned, and fed twice
-    into one aggregation per customer: every line for the sums, means,
-    months, country counts and dates, and each first-seen (customer,
-    invoice) pair once for the order count.  A micro-batch only touches
-    the state of its own lines, invoices and customers.
+    Lines are cleaned, deduplicated on the eight columns (the copies are
+    equal, so which one stays does not matter), and fed into one aggregation
+    per customer for the sums, means, months, country counts and dates.  The
+    order count comes from each first-seen (customer, invoice) pair.  Repeated
+    lines add no pair, so the pairs are taken from the lines as they arrive.
+    A micro-batch only touches the state of its own lines, invoices and
+    customers.
     """
     typed = normalized(feed).drop("feed_id", "arrived_at")
-    lines = typed.dropDuplicates(list(REQUIRED_COLUMNS))
-    passing = (lines.withColumn("_ts", parse_invoice_date("InvoiceDate"))
+    passing = (typed.withColumn("_ts", parse_invoice_date("InvoiceDate"))
                .filter(has_customer() & F.col("_ts").isNotNull() & not_cancelled()
                        & is_positive()))
-    clean = with_line_features(passing).withColumn("_invoice", F.lit(0))
-    invoices = clean.dropDuplicates(["CustomerID", "InvoiceNo"]).select(
+    clean = (with_line_features(passing.dropDuplicates(list(REQUIRED_COLUMNS)))
+             .withColumn("_invoice", F.lit(0)))
+    pairs = with_line_features(passing).dropDuplicates(["CustomerID", "InvoiceNo"])
+    invoices = pairs.select(
         "CustomerID", "InvoiceNo",
         *[F.lit(None).cast(clean.schema[c].dataType).alias(c)
           for c in clean.columns if c not in ("CustomerID", "InvoiceNo", "_invoice")],

@@ -6,9 +6,13 @@ import time
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 from basketry import jobs
+from basketry.operators import cleaning, rollup
 from basketry.streaming import feed, landing as landing_stream
 from tests.compare import differences, duckdb_frame
+from tests.invoices import line, lines_frame
 
 
 def split_feed(src: str, folder: str, parts: int) -> list[str]:
@@ -178,3 +182,25 @@ def test_streams_read_tables_stored_as_folders(spark, small_dir, tmp_path_factor
                        duckdb_frame(small_dir, feed.LATE_LINE_QUARANTINE_SQL)) == []
     assert jobs.stream_landing_ingest(spark, folder).count() == \
         jobs.ingest_landing_files(spark, small_dir).count()
+
+
+def test_rollup_keeps_each_clean_line_and_invoice_once(spark, workdir):
+    first = [line(1, "1", "A"), line(1, "1", "A"), line(1, "1", "B", text=None, country=None),
+             line(1, None, "A"), line(None, "2", "A"), line(2, "C3", "A")]
+    later = [first[0], first[2], line(1, "1", "C"), line(2, "4", "A", time=None),
+             line(2, None, "A", units=None), line(3, "5", "A", price=float("nan")), line(3, "5", "A")]
+    folder = os.path.join(workdir, "incoming")
+    store = feed.FeedTables(os.path.join(workdir, "store"))
+    for i, rows in enumerate((first, later)):
+        (lines_frame(spark, rows).coalesce(1)
+         .select(F.monotonically_increasing_id().alias("feed_id"),
+                 F.lit("2023-01-02").cast("timestamp_ntz").alias("arrived_at"), "*")
+         .write.mode("append").parquet(folder))
+        query = feed.start_rollup_job(feed.read_feed_stream(spark, folder), store)
+        query.awaitTermination()
+    wanted = rollup.customer_rollup(cleaning.clean_transactions(lines_frame(spark, first + later)))
+    assert differences(feed.customer_rollup_table(spark, store), wanted.toPandas()) == []
+    kept = [op.numRowsTotal for op in query.recentProgress[-1].stateOperators
+            if op.operatorName == "dedupe"]
+    # Three invoices and five lines; lines that fail the cleaning rules take no room.
+    assert sorted(kept) == [3, 5]
