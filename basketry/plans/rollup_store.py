Compare only lines of continued invoices in upsert_customer_rollup

Symptom: merging a feed in upsert_customer_rollup shuffled nearly all stored lines, even when the feed continued only a handful of stored invoices.
Evidence: the continued invoices were joined to the stored lines by a sort-merge join, so all stored lines were shuffled (188 MB of 590 MB) before the join could drop them; then all new lines were shuffled again (64 MB) to be compared with what was left.
Fix: the continued invoices are counted first. Up to 100,000 of them, about 10 MB, are broadcast, so that both the stored and the new lines are filtered where they are read and only lines of these invoices are shuffled and compared. More invoices are joined by a shuffle as before. The list of known invoices is also joined once instead of twice.
Effect: at 1 GB of input CPU 825 -> 773 s, shuffle 6.98 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.93 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4542 -> 3938 s, shuffle 49.03 -> 32.66 GB, spill 0.00 -> 0.00 GB, read 5.79 -> 5.60 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 386 -> 302 MB; with hot keys, at 1 GB of input CPU 900 -> 791 s, shuffle 6.97 -> 4.39 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.91 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -31,6 +31,9 @@ from basketry.session import checkpoint_dir
 INVOICE = ("CustomerID", "InvoiceNo")
 SUMS = ("order_count", "lines", "total_quantity", "spend", "prices", "hours", "weekend_lines")
 
+#: Invoices that are sent to every task at most, some 10 MB; more are joined by a shuffle.
+BROADCAST_INVOICES = 100_000
+
 
 @dataclass(frozen=True)
 class RollupStore:
@@ -93,6 +96,38 @@ def create_rollup_store(lines: DataFrame, folder: str) -> RollupStore:
     return store
 
 
+def _with_invoice(lines: DataFrame) -> DataFrame:
+    """The lines with the customer and invoice number that a store knows them by."""
+    return lines.withColumns({"_customer": to_customer_id("CustomerID"),
+                              "_invoice": invoice_no_text("InvoiceNo")})
+
+
+def _unstored_lines(arrived: DataFrame, stored_lines: DataFrame, continued: DataFrame) -> DataFrame:
+    """The distinct lines ``arrived`` that equal no stored line.
+
+    Only lines of the ``continued`` invoices can do so.  While these are few,
+    no other line is shuffled, neither a stored one nor a new one.
+    """
+    def of_invoices(lines: DataFrame, how: str = "left_semi") -> DataFrame:
+        return (_with_invoice(lines).join(continued, ["_customer", "_invoice"], how)
+                .select(*arrived.columns))
+
+    number = continued.count()
+    if number == 0:
+        return arrived
+    few = number <= BROADCAST_INVOICES
+    if few:
+        continued = F.broadcast(continued)
+    compared = of_invoices(arrived) if few else arrived
+    stored = of_invoices(passing_lines(stored_lines)).withColumn("_stored", F.lit(True))
+    new = (compared.withColumn("_stored", F.lit(False)).unionByName(stored)
+           .groupBy(*arrived.columns).agg(F.max("_stored").alias("_stored"))
+           .filter("NOT _stored").drop("_stored"))
+    if few:
+        new = new.unionByName(of_invoices(arrived, "left_anti"))
+    return new.checkpoint(eager=True)
+
+
 def merge_new_lines(store: RollupStore, stored_lines: DataFrame, new_lines: DataFrame,
                     folder: str) -> RollupStore:
     """The store with ``new_lines`` added, its new tables written to ``folder``.
@@ -101,21 +136,13 @@ def merge_new_lines(store: RollupStore, stored_lines: DataFrame, new_lines: Data
     in all eight columns are left out, so a batch merged twice changes nothing.
     """
     checkpoint_dir(store.spark)
-    invoice = [to_customer_id("CustomerID").alias("_customer"),
-               invoice_no_text("InvoiceNo").alias("_invoice")]
     arrived = _distinct_lines(new_lines).checkpoint(eager=True)
-    known = store.invoices().toDF("_customer", "_invoice")
-    continued = (arrived.select(*invoice).distinct()
-                 .join(known, ["_customer", "_invoice"], "left_semi").checkpoint(eager=True))
-    if not continued.isEmpty():
-        earlier = (passing_lines(stored_lines).select("*", *invoice)
-                   .join(continued, ["_customer", "_invoice"], "left_semi")
-                   .select(*arrived.columns, F.lit(True).alias("_stored")))
-        arrived = (arrived.withColumn("_stored", F.lit(False)).unionByName(earlier)
-                   .groupBy(*arrived.columns).agg(F.max("_stored").alias("_stored"))
-                   .filter("NOT _stored").drop("_stored").checkpoint(eager=True))
-    clean = with_line_features(arrived)
-    (clean.select(*INVOICE).distinct().join(store.invoices(), list(INVOICE), "left_anti")
+    known = store.invoices().toDF("_customer", "_invoice").withColumn("_known", F.lit(True))
+    invoices = (_with_invoice(arrived).select("_customer", "_invoice").distinct()
+                .join(known, ["_customer", "_invoice"], "left").checkpoint(eager=True))
+    continued = invoices.filter("_known").drop("_known")
+    clean = with_line_features(_unstored_lines(arrived, stored_lines, continued))
+    (invoices.filter("_known IS NULL").drop("_known").toDF(*INVOICE)
      .write.parquet(join_path(folder, "invoices")))
     first_seen = store.spark.read.parquet(join_path(folder, "invoices"))
     both = store.latest("customers").unionByName(_measures(clean, first_seen))
